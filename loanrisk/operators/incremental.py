@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from loanrisk.layout import FEATURE_NAMES, LOAN_KEY
-from loanrisk.functions.codes import label_from_counts
+from loanrisk.functions.codes import label_from_counts, monthly_default_flag
 from loanrisk.operators.labels import labels_from_counts, loan_flag_counts
 from loanrisk.sources.tables import VersionedTable
 
@@ -92,10 +92,13 @@ def upsert_features(
 class IncrementalLabels:
     """Labels built one delivery file at a time, resumable after a stop.
 
-    Each file's per-loan counts are written under `counts/file=<name>` and
-    then the file is recorded in the commit log.  A restart skips committed
-    files; a file whose counts were written but not committed is recomputed
-    and overwritten, so no record is lost or counted twice.
+    Each file is its own batch and its own job: a `rollup` over the file's
+    records writes per-loan counts plus one total row to the file's folder
+    under `counts/`.  The total makes the folder self-checking: a file counts
+    as committed only when its per-loan rows add up to its total, so a write
+    interrupted part-way is detected and redone.  A restart skips committed
+    files and continues with the first uncommitted one; no record is lost or
+    counted twice.
     """
 
     spark: SparkSession
@@ -105,16 +108,41 @@ class IncrementalLabels:
     def counts_path(self) -> str:
         return f"{self.root}/counts"
 
-    @property
-    def log_path(self) -> str:
-        return f"{self.root}/_committed_files"
+    def _folder(self, name: str) -> str:
+        return f"{self.counts_path}/file={_escape(name)}"
+
+    @staticmethod
+    def file_names(deliveries: DataFrame, file_column: str = "source_file") -> list[str]:
+        """Delivery file names in ascending order."""
+        rows = deliveries.select(file_column).distinct().collect()
+        return sorted(r[0] for r in rows if r[0] is not None)
 
-    def committed_files(self) -> list[str]:
+    def committed_files(self, names: list[str]) -> list[str]:
+        """Which of `names` have complete, committed counts."""
         try:
-            rows = self.spark.read.parquet(self.log_path).select("file").distinct().collect()
+            stored = self.spark.read.parquet(self.counts_path)
         except AnalysisException:
             return []
-        return sorted(r["file"] for r in rows)
+        check = stored.groupBy("file").agg(
+            F.sum(F.when(~F.col("is_total"), F.col("n_rows"))).alias("loan_rows"),
+            F.max(F.when(F.col("is_total"), F.col("n_rows"))).alias("total_rows"),
+        )
+        complete = {
+            r["file"]
+            for r in check.where(F.col("loan_rows") == F.col("total_rows")).select("file").collect()
+        }
+        return [n for n in names if _escape(n) in complete]
+
+    def _count_file(self, deliveries: DataFrame, file_column: str, name: str) -> None:
+        batch = deliveries.where(F.col(file_column) == name)
+        counts = batch.rollup(LOAN_KEY).agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.sum(monthly_default_flag()).cast("long").alias("n_flagged"),
+            F.grouping_id().alias("_g"),
+        )
+        counts.select(
+            LOAN_KEY, "n_rows", "n_flagged", (F.col("_g") == 1).alias("is_total")
+        ).write.mode("overwrite").parquet(self._folder(name))
 
     def run(
         self,
@@ -129,35 +157,31 @@ class IncrementalLabels:
         prune to its own file.  `max_files` bounds how many files this run
         processes.  Returns the files committed by this run.
         """
-        names = sorted(
-            r[0]
-            for r in deliveries.select(file_column).distinct().collect()
-            if r[0] is not None
-        )
-        done = set(self.committed_files())
+        names = self.file_names(deliveries, file_column)
+        done = set(self.committed_files(names))
         todo = [n for n in names if n not in done]
         if max_files is not None:
             todo = todo[:max_files]
         for name in todo:
-            batch = deliveries.where(F.col(file_column) == name)
-            counts = loan_flag_counts(batch)
-            counts.write.mode("overwrite").parquet(f"{self.counts_path}/file={_escape(name)}")
-            self.spark.createDataFrame([(name,)], "file string").coalesce(1).write.mode(
-                "append"
-            ).parquet(self.log_path)
+            self._count_file(deliveries, file_column, name)
         return todo
 
-    def labels(self) -> DataFrame:
-        """Labels from the counts of committed files only."""
-        committed = self.committed_files()
+    def labels(self, names: list[str]) -> DataFrame:
+        """Labels from the counts of the committed files among `names`."""
+        committed = self.committed_files(names)
         if not committed:
             return self.spark.createDataFrame(
                 [], f"{LOAN_KEY} string, label int, n_rows bigint, n_flagged bigint"
             )
-        paths = [f"{self.counts_path}/file={_escape(n)}" for n in committed]
-        counts = self.spark.read.parquet(*paths).groupBy(LOAN_KEY).agg(
-            F.sum("n_rows").cast("long").alias("n_rows"),
-            F.sum("n_flagged").cast("long").alias("n_flagged"),
+        paths = [self._folder(n) for n in committed]
+        counts = (
+            self.spark.read.parquet(*paths)
+            .where(~F.col("is_total"))
+            .groupBy(LOAN_KEY)
+            .agg(
+                F.sum("n_rows").cast("long").alias("n_rows"),
+                F.sum("n_flagged").cast("long").alias("n_flagged"),
+            )
         )
         return labels_from_counts(counts)
 

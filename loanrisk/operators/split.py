@@ -32,7 +32,7 @@ def split_hash(key: str | Column = LOAN_KEY, seed: int = SPLIT_SEED) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), k))
 
 
-def test_size(n: int, fraction: float = TEST_FRACTION) -> int:
+def held_out_count(n: int, fraction: float = TEST_FRACTION) -> int:
     """`ceil(fraction * n)` computed exactly for decimal fractions such as 0.3."""
     from decimal import ROUND_CEILING, Decimal
 
@@ -93,7 +93,7 @@ def find_split_point(
         )
         if n_loans is None:
             n_loans = sum(n for _, n in counts)
-            n_test = test_size(n_loans, fraction)
+            n_test = held_out_count(n_loans, fraction)
             if n_test == 0:
                 return SplitPoint(None, None, n_loans, 0, seed)
             rank = n_test
