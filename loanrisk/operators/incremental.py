@@ -83,7 +83,7 @@ def upsert_features(
     if existing is None:
         merged = delivery
     else:
-        kept = existing.select(*FEATURE_NAMES).join(keys.distinct(), LOAN_KEY, "left_anti")
+        kept = existing.join(keys.distinct(), LOAN_KEY, "left_anti").select(*FEATURE_NAMES)
         merged = kept.unionByName(delivery)
     return table.commit(merged)
 

@@ -67,29 +67,32 @@ def find_split_point(
     fraction: float = TEST_FRACTION,
     seed: int = SPLIT_SEED,
     key: str = LOAN_KEY,
+    stored: bool = False,
 ) -> SplitPoint:
-    """Cut point of an exact split of the distinct non-NULL values of `keys[key]`."""
-    hashed = (
-        keys.select(F.col(key).alias("k"))
-        .where(F.col("k").isNotNull())
-        .distinct()
-        .select("k", split_hash("k", seed).alias("h"))
-    )
-    # Hashed distinct keys are read once per refinement pass; store them so
-    # each pass reads a small table instead of recomputing the distinct.
-    hashed = hashed.checkpoint(eager=True)
+    """Cut point of an exact split of the distinct non-NULL values of `keys[key]`.
+
+    `keys` is read once per refinement pass.  Unless it is already a stored
+    table (`stored=True`), its distinct keys are first checkpointed to the
+    shared folder so that each pass reads a small table instead of
+    recomputing the input.
+    """
+    hashed = keys.select(F.col(key).alias("k")).where(F.col("k").isNotNull())
+    if stored:
+        count = F.count_distinct("k")
+    else:
+        hashed = hashed.distinct().checkpoint(eager=True)
+        count = F.count(F.lit(1))
+    hashed = hashed.withColumn("h", split_hash("k", seed))
 
     prefix = ""
-    rank = None  # 1-based rank of the cut inside `prefix`
-    n_loans = None
+    rank = 0  # 1-based rank of the cut inside `prefix`
+    n_loans = n_test = None
     while True:
         width = len(prefix) + _DIGITS_PER_PASS
         scope = hashed if not prefix else hashed.where(F.col("h").startswith(prefix))
         counts = sorted(
             (r["p"], int(r["n"]))
-            for r in scope.groupBy(F.substring("h", 1, width).alias("p"))
-            .agg(F.count(F.lit(1)).alias("n"))
-            .collect()
+            for r in scope.groupBy(F.substring("h", 1, width).alias("p")).agg(count.alias("n")).collect()
         )
         if n_loans is None:
             n_loans = sum(n for _, n in counts)
@@ -108,6 +111,8 @@ def find_split_point(
 
     cut = (
         hashed.where(F.col("h").startswith(prefix))
+        .select("h", "k")
+        .distinct()
         .orderBy("h", "k")
         .offset(rank - 1)
         .limit(1)

@@ -1,8 +1,8 @@
 """Training and evaluation, and the end-to-end underwriting workflow.
 
-The joined feature and label rows are stored once, partitioned by split
-side, which cuts lineage for the iterative fit and lets the train and test
-reads prune to their side.
+The joined feature and label rows are stored once, which cuts lineage for
+the iterative fit; the split's cut point then turns train and test into
+filters on that table.
 """
 
 from __future__ import annotations
@@ -11,9 +11,15 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loanrisk.layout import LOAN_KEY, SPLIT_SEED, TEST_FRACTION
+from loanrisk.layout import (
+    ORIGINATION_FIELDS,
+    ORIGINATION_MIN_FIELDS,
+    PERFORMANCE_FIELDS,
+    PERFORMANCE_MIN_FIELDS,
+    SPLIT_SEED,
+    TEST_FRACTION,
+)
 from loanrisk.operators.join import join_features_labels
 from loanrisk.operators.metrics import confusion_report
 from loanrisk.operators.model import LogisticFit, fit_logistic, predict
@@ -21,18 +27,24 @@ from loanrisk.operators.split import SplitPoint, find_split_point
 from loanrisk.plans.features import build_features
 from loanrisk.plans.labels import build_labels
 from loanrisk.sources.tables import read_features, scan_parquet
-from loanrisk.sources.text import scan_origination
+from loanrisk.sources.text import read_records
 
 
 @dataclass
 class SplitData:
-    """Joined rows stored by side, and the split's cut point."""
+    """Joined rows stored once, and the split's cut point.
+
+    A row's side follows from comparing its loan's hash with the cut point,
+    so the train and test reads are filters on the stored table.
+    """
 
     path: str
     point: SplitPoint
 
     def side(self, spark: SparkSession, side: str) -> DataFrame:
-        return spark.read.parquet(self.path).where(F.col("side") == side).drop("side")
+        rows = spark.read.parquet(self.path)
+        is_test = self.point.is_test()
+        return rows.where(is_test if side == "test" else ~is_test)
 
     def train(self, spark: SparkSession) -> DataFrame:
         return self.side(spark, "train")
@@ -48,11 +60,11 @@ def split_joined(
     fraction: float = TEST_FRACTION,
     seed: int = SPLIT_SEED,
 ) -> SplitData:
-    """Store joined rows with their side; every row of a loan lands on its loan's side."""
-    point = find_split_point(joined.select(LOAN_KEY), fraction, seed)
-    joined.withColumn("side", point.side()).write.mode("overwrite").partitionBy("side").parquet(
-        out_path
-    )
+    """Store joined rows and find the cut point; every row of a loan lands on
+    its loan's side.  Storing the rows cuts lineage for the iterative fit and
+    lets the cut point be found from the stored table."""
+    joined.write.mode("overwrite").parquet(out_path)
+    point = find_split_point(spark.read.parquet(out_path), fraction, seed, stored=True)
     return SplitData(out_path, point)
 
 
@@ -91,13 +103,9 @@ def _read_input(spark: SparkSession, path: str, kind: str, input_format: str) ->
     if input_format == "parquet":
         return scan_parquet(spark, path)
     if input_format == "text":
-        if kind == "origination":
-            return scan_origination(spark, path)
-        from loanrisk.layout import PERFORMANCE_FIELDS
-        from loanrisk.sources.text import parse_with_checks, read_lines
-
-        parsed = parse_with_checks(read_lines(spark, path), PERFORMANCE_FIELDS, 9)
-        return parsed.where(F.col("reason").isNull()).select(*[n for n, _ in PERFORMANCE_FIELDS])
+        fields = ORIGINATION_FIELDS if kind == "origination" else PERFORMANCE_FIELDS
+        minimum = ORIGINATION_MIN_FIELDS if kind == "origination" else PERFORMANCE_MIN_FIELDS
+        return read_records(spark, path, fields, minimum)
     raise ValueError(f"unknown input format {input_format!r}")
 
 

@@ -121,6 +121,18 @@ def parse_with_checks(
     return lines.select(*typed, F.col("line"), n_fields.alias("n_fields"), reason.alias("reason"))
 
 
+def read_records(
+    spark: SparkSession,
+    path: str | list[str],
+    fields: list[tuple[str, T.DataType]],
+    min_fields: int,
+) -> DataFrame:
+    """Typed records of the well-formed lines, for jobs that read text
+    directly; malformed lines are skipped (the ingest jobs keep them)."""
+    parsed = parse_with_checks(read_lines(spark, path), fields, min_fields)
+    return parsed.where(F.col("reason").isNull()).select(*[n for n, _ in fields])
+
+
 def _ingest(
     spark: SparkSession,
     path: str | list[str],
