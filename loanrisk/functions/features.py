@@ -17,6 +17,12 @@ def in_range(c: str | Column, low: float, high: float) -> Column:
     return F.coalesce(_col(c).between(low, high), F.lit(False))
 
 
+def range_filter(c: str | Column, low: float, high: float) -> Column:
+    """`low <= c <= high` as a filter predicate.  NULL already fails a filter,
+    and the plain comparison pushes down to the Parquet scan."""
+    return _col(c).between(low, high)
+
+
 def normalize_flag(c: str | Column, keep: str = "Y", fill: str = "N") -> Column:
     """Keep an exact `keep` value and replace every other value, NULL included.
 
@@ -58,5 +64,5 @@ def is_valid_loan(
     score_range: tuple[int, int] = CREDIT_SCORE_RANGE,
     dti_range: tuple[int, int] = DTI_RANGE,
 ) -> Column:
-    """Both range checks pass."""
-    return in_range(credit_score, *score_range) & in_range(dti, *dti_range)
+    """Both range checks pass, as a filter predicate (pushed to the scan)."""
+    return range_filter(credit_score, *score_range) & range_filter(dti, *dti_range)

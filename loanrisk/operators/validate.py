@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanrisk.functions.features import in_range, is_valid_loan, validation_reason
+from loanrisk.functions.features import is_valid_loan, range_filter, validation_reason
 from loanrisk.layout import CREDIT_SCORE_RANGE, DTI_RANGE
 
 OUTCOMES = ["valid", "credit_score", "dti", "credit_score,dti"]
@@ -13,7 +13,7 @@ OUTCOMES = ["valid", "credit_score", "dti", "credit_score,dti"]
 
 def filter_range(df: DataFrame, column: str, low: float, high: float) -> DataFrame:
     """Rows with `low <= column <= high`; a missing value fails."""
-    return df.where(in_range(column, low, high))
+    return df.where(range_filter(column, low, high))
 
 
 def filter_valid_loans(
