@@ -1,10 +1,14 @@
 """A changelog table fed by a streaming aggregation in update mode.
 
-Each micro-batch's updated rows are written to `batch=<id>/`, replacing that
-folder if the batch is replayed after a failure, so the table is exactly-once.
-The current value of a key is its row from the greatest batch id, found with
-a `max` over a struct led by the batch id: a partial aggregate, with no
-window and no sort.
+Each micro-batch's updated rows are written to `changes/batch=<id>/`,
+replacing that folder if the batch is replayed after a failure, so the table
+is exactly-once.  The current value of a key is its row from the greatest
+batch id, found with a `max` over a struct led by the batch id: a partial
+aggregate, with no window and no sort of the whole log.
+
+`compact` folds the log into a snapshot (`snapshots/upto=<id>/`); readers
+start from the latest snapshot and read only the batches after it, so the
+cost of a read stays bounded however long the stream runs.
 """
 
 from __future__ import annotations
@@ -13,29 +17,76 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 class ChangelogWriter:
-    """`foreachBatch` callback appending one folder per micro-batch."""
+    """`foreachBatch` callback writing one folder per micro-batch."""
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:010d}")
+        batch.write.mode("overwrite").parquet(f"{self.root}/changes/batch={batch_id:010d}")
+
+
+def _latest_snapshot(spark: SparkSession, root: str) -> tuple[int | None, DataFrame | None]:
+    try:
+        snaps = spark.read.parquet(f"{root}/snapshots")
+    except AnalysisException:
+        return None, None
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None, None
+    return int(upto), snaps.where(F.col("upto") == upto).drop("upto")
 
 
 def read_current(
     spark: SparkSession, root: str, keys: Sequence[str], schema: str | None = None
 ) -> DataFrame:
-    """Latest row per key across all written batches."""
+    """Latest row per key: the newest snapshot overlaid with later batches."""
+    root = root.rstrip("/")
+    upto, snapshot = _latest_snapshot(spark, root)
     try:
-        log = spark.read.parquet(root)
-    except Exception:
+        changes = spark.read.parquet(f"{root}/changes")
+        if upto is not None:
+            changes = changes.where(F.col("batch") > upto)
+    except AnalysisException:
+        changes = None
+    parts = []
+    if snapshot is not None:
+        parts.append(snapshot.withColumn("batch", F.lit(upto)))
+    if changes is not None:
+        parts.append(changes.withColumn("batch", F.col("batch").cast("int")))
+    if not parts:
         if schema is None:
-            raise
+            raise AnalysisException(f"no changelog at {root}")
         return spark.createDataFrame([], schema)
+    log = parts[0]
+    for p in parts[1:]:
+        log = log.unionByName(p)
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = F.max(F.struct(F.col("batch"), *[F.col(c) for c in values])).alias("_r")
     out = log.groupBy(*keys).agg(latest)
     return out.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
+
+
+def compact(spark: SparkSession, root: str, keys: Sequence[str]) -> int | None:
+    """Write the current state as a snapshot up to the last written batch.
+
+    Older folders stay in place (readers skip them); returns the batch id the
+    snapshot covers, or None when there is nothing to compact.
+    """
+    root = root.rstrip("/")
+    try:
+        last = spark.read.parquet(f"{root}/changes").agg(F.max("batch")).first()[0]
+    except AnalysisException:
+        return None
+    if last is None:
+        return None
+    upto, _ = _latest_snapshot(spark, root)
+    if upto is not None and upto >= int(last):
+        return upto
+    current = read_current(spark, root, keys)
+    current.write.mode("overwrite").parquet(f"{root}/snapshots/upto={int(last)}")
+    return int(last)

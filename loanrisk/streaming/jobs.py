@@ -22,7 +22,7 @@ from loanrisk.functions.scoring import predicted_class, probability
 from loanrisk.layout import LOAN_KEY, ORIGINATION_SCHEMA, PERFORMANCE_SCHEMA
 from loanrisk.operators.scorecards import Scorecard
 from loanrisk.plans.features import derive_features, encode_features
-from loanrisk.streaming.changelog import ChangelogWriter, read_current
+from loanrisk.streaming.changelog import ChangelogWriter, compact, read_current
 
 PERIOD = "monthly_reporting_period"
 
@@ -59,6 +59,7 @@ def run_streaming_labels(
     spark: SparkSession,
     where: StreamLocations,
     max_files_per_trigger: int | None = None,
+    compact_after: bool = True,
 ) -> None:
     """Process every available performance file into the labels changelog.
 
@@ -83,6 +84,8 @@ def run_streaming_labels(
         .start()
     )
     _run(query)
+    if compact_after:
+        compact(spark, where.output, [LOAN_KEY])
 
 
 def current_labels(spark: SparkSession, output: str) -> DataFrame:
@@ -99,6 +102,7 @@ def run_streaming_period_counts(
     spark: SparkSession,
     where: StreamLocations,
     max_files_per_trigger: int | None = None,
+    compact_after: bool = True,
 ) -> None:
     """Running record, flag and loan counts per reporting month.
 
@@ -119,6 +123,8 @@ def run_streaming_period_counts(
         .start()
     )
     _run(query)
+    if compact_after:
+        compact(spark, where.output, [PERIOD, LOAN_KEY])
 
 
 def current_period_counts(spark: SparkSession, output: str) -> DataFrame:

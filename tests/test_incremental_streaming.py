@@ -106,9 +106,11 @@ def test_streaming_labels_resume_without_double_counting(spark, tmp_path):
     where = streaming.StreamLocations(str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp"))
     _stream_files(spark, RECORDS, where.source, [[0, 1, 4, 6], [2, 5]])
     streaming.run_streaming_labels(spark, where, max_files_per_trigger=1)
+    # The second run leaves its batches uncompacted, so the read below
+    # overlays them on the first run's snapshot.
     _stream_files(spark, RECORDS, where.source, [[3, 7, 8, 9]])
-    streaming.run_streaming_labels(spark, where, max_files_per_trigger=1)
-    streaming.run_streaming_labels(spark, where)  # nothing new: no change
+    streaming.run_streaming_labels(spark, where, max_files_per_trigger=1, compact_after=False)
+    streaming.run_streaming_labels(spark, where, compact_after=False)  # nothing new
     got = {r[0]: (r[1], r[2], r[3]) for r in streaming.current_labels(spark, where.output).collect()}
     assert got == _expected(RECORDS)
 
