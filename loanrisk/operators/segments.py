@@ -39,6 +39,11 @@ def credit_band(score: str = "credit_score", width: int = 50) -> Column:
     return (F.floor(F.col(score) / width) * width).cast("int")
 
 
+def servicer(name: str = "servicer_name") -> Column:
+    """Servicer name with surrounding blanks removed and letters upper-cased."""
+    return F.upper(F.trim(F.col(name)))
+
+
 def vintage(first_payment: str = "first_payment_date") -> Column:
     """Year of first payment from a `YYYYMM` integer."""
     return F.floor(F.col(first_payment) / 100).cast("int")

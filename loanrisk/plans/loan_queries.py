@@ -8,12 +8,21 @@ from pyspark.sql import functions as F
 
 from loanrisk.layout import LOAN_KEY
 from loanrisk.operators import profile, segments
+from loanrisk.functions.codes import label_from_counts
 from loanrisk.operators.join import join_features_labels as join_rows
-from loanrisk.operators.labels import default_labels
+from loanrisk.operators.dedup import latest_per_loan_month
+from loanrisk.operators.labels import default_labels, loan_flag_counts
 from loanrisk.operators.model import model_inputs
 from loanrisk.operators.split import find_split_point
 from loanrisk.plans.features import feature_table
-from loanrisk.plans.sql_parts import FEATURE_CTES, JOINED_CTE, LABELS_CTE, SPLIT_CTE
+from loanrisk.plans.sql_parts import (
+    FEATURE_CTES,
+    FLAG_SQL,
+    JOINED_CTE,
+    LABELS_CTE,
+    LATEST_TIE_BREAK,
+    SPLIT_CTE,
+)
 from loanrisk.plans.tables import read_table
 
 
@@ -186,3 +195,55 @@ def rejected_loan_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failing origination records per reason and label."""
     labels = default_labels(_perf(spark, tables_dir))
     return segments.rejected_loan_labels(_orig(spark, tables_dir), labels)
+
+
+# --- servicers and re-sent histories ---------------------------------------
+
+SERVICER_SQL = "upper(trim(servicer_name))"
+
+DEFAULT_SHARE_BY_SERVICER_SQL = _share_sql(SERVICER_SQL, "servicer")
+
+
+def default_rate_by_servicer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default share of labelled loans per servicer.  Names are compared
+    after trimming blanks and upper-casing, since deliveries spell the same
+    servicer differently; a few servicers hold most loans, which the partial
+    aggregation absorbs."""
+    return _share(spark, tables_dir, segments.servicer(), "servicer")
+
+
+LATEST_RECORD_LABEL_CHANGES_SQL = f"""WITH {LABELS_CTE},
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY loan_sequence_number, monthly_reporting_period
+      ORDER BY {LATEST_TIE_BREAK}) AS rn
+    FROM monthly_performance) r
+  WHERE rn = 1),
+latest_labels AS (
+  SELECT loan_sequence_number, count(*) AS n_months,
+    CAST(CASE WHEN sum({FLAG_SQL}) / count(*) >= 0.5 THEN 1 ELSE 0 END AS INTEGER) AS label_latest
+  FROM latest GROUP BY loan_sequence_number)
+SELECT loan_sequence_number, l.label AS label_all, x.label_latest, c.n_rows, x.n_months
+FROM labels l JOIN latest_labels x USING (loan_sequence_number)
+JOIN counts c USING (loan_sequence_number)
+WHERE l.label <> x.label_latest"""
+
+
+def latest_record_label_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loans whose label changes when each month counts once, by its latest
+    received version, instead of every delivered copy: the effect of
+    re-sent histories on the labels."""
+    perf = _perf(spark, tables_dir)
+    every_copy = loan_flag_counts(perf).select(
+        LOAN_KEY, label_from_counts().alias("label_all"), "n_rows"
+    )
+    latest = loan_flag_counts(latest_per_loan_month(perf)).select(
+        LOAN_KEY,
+        label_from_counts().alias("label_latest"),
+        F.col("n_rows").alias("n_months"),
+    )
+    joined = every_copy.join(latest, LOAN_KEY)
+    return joined.where(F.col("label_all") != F.col("label_latest")).select(
+        LOAN_KEY, "label_all", "label_latest", "n_rows", "n_months"
+    )

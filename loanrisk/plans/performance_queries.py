@@ -5,10 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanrisk.layout import LOAN_KEY, PERFORMANCE_FIELDS
+from loanrisk.layout import LOAN_KEY
 from loanrisk.operators import dedup, labels, profile, sketches
 from loanrisk.plans import labels as label_plan
-from loanrisk.plans.sql_parts import FLAG_SQL, LABELS_CTE
+from loanrisk.plans.sql_parts import FLAG_SQL, LABELS_CTE, LATEST_TIE_BREAK
 from loanrisk.plans.tables import read_table
 from loanrisk.session import new_run_dir
 
@@ -105,22 +105,12 @@ def build_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- re-sent and late records ----------------------------------------------
 
-_LATEST_TIE_BREAK = ", ".join(
-    f"{c} DESC NULLS LAST"
-    for c in dedup.LATEST_ORDER
-    + [
-        n
-        for n, _ in PERFORMANCE_FIELDS
-        if n not in dedup.LATEST_ORDER and n not in (LOAN_KEY, PERIOD)
-    ]
-)
-
 # Latest version per loan and month; after the listed tie-breaks the remaining
 # columns decide, so even rows that tie on all of them resolve the same way.
 LATEST_LOAN_MONTH_SQL = f"""SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (
     PARTITION BY loan_sequence_number, monthly_reporting_period
-    ORDER BY {_LATEST_TIE_BREAK}) AS rn
+    ORDER BY {LATEST_TIE_BREAK}) AS rn
   FROM monthly_performance) r
 WHERE rn = 1"""
 

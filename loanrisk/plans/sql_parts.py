@@ -7,7 +7,8 @@ DuckDB and serve as independent checks of the DataFrame plans.
 
 from __future__ import annotations
 
-from loanrisk.layout import DEFAULT_CLOSING_CODES, NON_DEFAULT_STATUSES
+from loanrisk.layout import DEFAULT_CLOSING_CODES, LOAN_KEY, NON_DEFAULT_STATUSES, PERFORMANCE_FIELDS
+from loanrisk.operators.dedup import LATEST_ORDER
 
 
 def _quoted(values: list[str]) -> str:
@@ -106,3 +107,15 @@ SCORECARD_WEIGHTS_CTE = (
 )
 
 SCORE_EXPR = "c.b + " + " + ".join(f"c.w_{p} * f.{p}" for p in PREDICTOR_NAMES)
+
+# Order of versions of one loan and month, latest first: the listed
+# tie-breaks, then the remaining columns, greatest first, NULL last.
+LATEST_TIE_BREAK = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in LATEST_ORDER
+    + [
+        n
+        for n, _ in PERFORMANCE_FIELDS
+        if n not in LATEST_ORDER and n not in (LOAN_KEY, "monthly_reporting_period")
+    ]
+)

@@ -56,6 +56,8 @@ CASES = [
     (lq.loans_without_history, lq.LOANS_WITHOUT_HISTORY_SQL),
     (lq.labelled_feature_summary, lq.LABELLED_FEATURE_SUMMARY_SQL),
     (lq.rejected_loan_labels, lq.REJECTED_LOAN_LABELS_SQL),
+    (lq.default_rate_by_servicer, lq.DEFAULT_SHARE_BY_SERVICER_SQL),
+    (lq.latest_record_label_changes, lq.LATEST_RECORD_LABEL_CHANGES_SQL),
     (mq.majority_class_baseline, mq.MAJORITY_CLASS_BASELINE_SQL),
     (sq.score_with_scorecard, sq.SCORECARD_SCORES_SQL),
     (sq.scorecard_confusion_matrix, sq.SCORECARD_CONFUSION_SQL),
