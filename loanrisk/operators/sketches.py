@@ -13,7 +13,7 @@ QUANTILES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 
 def approx_distinct_loans_per_period(
-    perf: DataFrame, period: str = "monthly_reporting_period", rsd: float = 0.01
+    perf: DataFrame, period: str = "monthly_reporting_period", rsd: float = 0.02
 ) -> DataFrame:
     """Exact rows and a HyperLogLog++ estimate of distinct loans per period.
 
