@@ -16,6 +16,33 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+def cluster_conf(total_cores: int) -> dict[str, str]:
+    """Settings for a cluster with `total_cores` executor cores.
+
+    The initial shuffle partition count is generous (three per core) and
+    adaptive execution merges them towards 256 MB each after the fact, so a
+    shuffle neither spills from oversized partitions nor drowns in tiny
+    ones.  Streaming state is kept in RocksDB so per-loan state can exceed
+    executor memory.
+    """
+    return {
+        **RECOMMENDED_CONF,
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+    }
+
+
+def configure(builder: SparkSession.Builder, total_cores: int) -> SparkSession.Builder:
+    """Apply `cluster_conf(total_cores)` to a session builder."""
+    for key, value in cluster_conf(total_cores).items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by `spark.checkpoint.dir`.
 

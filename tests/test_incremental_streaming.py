@@ -127,3 +127,19 @@ def test_streaming_period_counts(spark, tmp_path):
         exp[r[1]][1] += flag
         exp[r[1]][2].add(r[0])
     assert got == {p: (n, f, len(loans)) for p, (n, f, loans) in exp.items()}
+
+
+def test_streaming_labels_with_rocksdb_state(spark, tmp_path):
+    from loanrisk.session import cluster_conf
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    spark.conf.set(key, cluster_conf(8)[key])
+    try:
+        where = streaming.StreamLocations(str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp"))
+        _stream_files(spark, RECORDS, where.source, [[0, 1, 2, 3, 4], [5, 6, 7, 8, 9]])
+        streaming.run_streaming_labels(spark, where, max_files_per_trigger=1)
+    finally:
+        spark.conf.set(key, before)
+    got = {r[0]: (r[1], r[2], r[3]) for r in streaming.current_labels(spark, where.output).collect()}
+    assert got == _expected(RECORDS)
