@@ -98,11 +98,13 @@ class IncrementalLabels:
     as committed only when its per-loan rows add up to its total, so a write
     interrupted part-way is detected and redone.  A restart skips committed
     files and continues with the first uncommitted one; no record is lost or
-    counted twice.
+    counted twice.  With `parallel_files` above 1, that many files are counted
+    by concurrent jobs.
     """
 
     spark: SparkSession
     root: str
+    parallel_files: int = 1
 
     @property
     def counts_path(self) -> str:
@@ -162,10 +164,29 @@ class IncrementalLabels:
         todo = [n for n in names if n not in done]
         if max_files is not None:
             todo = todo[:max_files]
-        for name in todo:
-            self._count_file(deliveries, file_column, name)
+        if self.parallel_files <= 1:
+            for name in todo:
+                self._count_file(deliveries, file_column, name)
+            return todo
+        # Each folder checks itself, so files may finish out of order: a stop
+        # leaves some later files committed and a restart does the rest.
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=self.parallel_files) as pool:
+            for job in [pool.submit(self._count_file, deliveries, file_column, n) for n in todo]:
+                job.result()
         return todo
 
+    def write_labels(self, names: list[str]) -> DataFrame:
+        """Store the labels of the committed files among `names`, and the
+        list of those files, under the job's folder; returns the stored labels."""
+        committed = self.committed_files(names)
+        self.spark.createDataFrame([(n,) for n in committed], "file string").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{self.root}/committed_files")
+        self.labels(names).write.mode("overwrite").parquet(f"{self.root}/labels")
+        return self.spark.read.parquet(f"{self.root}/labels")
+
     def labels(self, names: list[str]) -> DataFrame:
         """Labels from the counts of the committed files among `names`."""
         committed = self.committed_files(names)

@@ -16,6 +16,7 @@ from loanrisk.layout import (
     FEATURE_POSITIONS,
     LOAN_KEY,
     ORIGINATION_FIELDS,
+    ORIGINATION_MIN_FIELDS,
     ORIGINATION_SENTINELS,
 )
 from loanrisk.operators import profile, sketches, validate
@@ -24,7 +25,7 @@ from loanrisk.plans import features as feature_plan
 from loanrisk.plans.sql_parts import DERIVED_CTE, FEATURE_CTES, KEPT_CTE, VOCABULARY_CTE
 from loanrisk.plans.tables import read_table
 from loanrisk.session import new_run_dir
-from loanrisk.sources.tables import rename_features
+from loanrisk.sources.tables import by_position, rename_features
 
 
 def _orig(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,7 +215,8 @@ SELECT * FROM features"""
 def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored feature table, read back after the feature job writes it."""
     out = new_run_dir(spark, "build_features")
-    outputs = feature_plan.build_features(spark, _orig(spark, tables_dir), out)
+    records = by_position(_orig(spark, tables_dir), ORIGINATION_FIELDS, ORIGINATION_MIN_FIELDS)
+    outputs = feature_plan.build_features(spark, records, out)
     return outputs.features(spark)
 
 

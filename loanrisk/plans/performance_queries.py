@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanrisk.layout import LOAN_KEY
+from loanrisk.layout import LOAN_KEY, PERFORMANCE_FIELDS, PERFORMANCE_MIN_FIELDS
 from loanrisk.operators import dedup, labels, profile, sketches
 from loanrisk.plans import labels as label_plan
 from loanrisk.plans.sql_parts import FLAG_SQL, LABELS_CTE, LATEST_TIE_BREAK
 from loanrisk.plans.tables import read_table
 from loanrisk.session import new_run_dir
+from loanrisk.sources.tables import by_position
 
 PERIOD = "monthly_reporting_period"
 STATUS = "current_loan_delinquency_status"
@@ -100,7 +101,9 @@ SELECT loan_sequence_number, label FROM labels"""
 def build_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored labels table, read back after the label job writes it."""
     out = new_run_dir(spark, "build_labels")
-    return spark.read.parquet(label_plan.build_labels(spark, _perf(spark, tables_dir), out))
+    # Codes are read as text through the declared layout, so '03' stays '03'.
+    records = by_position(_perf(spark, tables_dir), PERFORMANCE_FIELDS, PERFORMANCE_MIN_FIELDS)
+    return spark.read.parquet(label_plan.build_labels(spark, records, out))
 
 
 # --- re-sent and late records ----------------------------------------------

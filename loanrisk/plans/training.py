@@ -26,7 +26,7 @@ from loanrisk.operators.model import LogisticFit, fit_logistic, predict
 from loanrisk.operators.split import SplitPoint, find_split_point
 from loanrisk.plans.features import build_features
 from loanrisk.plans.labels import build_labels
-from loanrisk.sources.tables import read_features, scan_parquet
+from loanrisk.sources.tables import by_position, read_features, scan_parquet
 from loanrisk.sources.text import read_records
 
 
@@ -100,11 +100,11 @@ def train_and_evaluate(
 
 
 def _read_input(spark: SparkSession, path: str, kind: str, input_format: str) -> DataFrame:
+    fields = ORIGINATION_FIELDS if kind == "origination" else PERFORMANCE_FIELDS
+    minimum = ORIGINATION_MIN_FIELDS if kind == "origination" else PERFORMANCE_MIN_FIELDS
     if input_format == "parquet":
-        return scan_parquet(spark, path)
+        return by_position(scan_parquet(spark, path), fields, minimum)
     if input_format == "text":
-        fields = ORIGINATION_FIELDS if kind == "origination" else PERFORMANCE_FIELDS
-        minimum = ORIGINATION_MIN_FIELDS if kind == "origination" else PERFORMANCE_MIN_FIELDS
         return read_records(spark, path, fields, minimum)
     raise ValueError(f"unknown input format {input_format!r}")
 

@@ -2,6 +2,7 @@
 
 from loanrisk.sources.tables import (
     VersionedTable,
+    by_position,
     read_features,
     rename_features,
     scan_parquet,
@@ -21,6 +22,7 @@ from loanrisk.sources.text import (
 __all__ = [
     "Ingested",
     "VersionedTable",
+    "by_position",
     "ingest_origination_files",
     "ingest_performance_files",
     "read_features",

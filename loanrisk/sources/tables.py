@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from loanrisk.layout import FEATURE_NAMES, FEATURE_POSITIONS, LOAN_KEY
@@ -21,6 +22,21 @@ def scan_parquet(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
+def by_position(df: DataFrame, fields: list[tuple[str, T.DataType]], min_fields: int | None = None) -> DataFrame:
+    """Name and type the columns of a table stored in file order by a
+    declared positional layout: column `p` becomes field `p`.
+
+    Extra trailing columns are dropped; a table narrower than `min_fields`
+    (default: the whole layout) is rejected.
+    """
+    need = len(fields) if min_fields is None else min_fields
+    if len(df.columns) < need:
+        raise ValueError(f"expected at least {need} columns in file order, found {len(df.columns)}")
+    return df.select(
+        *[F.col(f"`{c}`").cast(t).alias(name) for c, (name, t) in zip(df.columns, fields)]
+    )
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write `df` as Parquet at `path`; by default replacing earlier output."""
     df.write.mode(mode).parquet(path)
