@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from loanrisk.layout import LOAN_KEY
 from loanrisk.operators.model import fit_logistic as fit_model
 from loanrisk.operators.model import predict
-from loanrisk.plans.loan_queries import features_and_labels, joined_rows
+from loanrisk.plans.features import build_features
+from loanrisk.plans.labels import build_labels
+from loanrisk.plans.loan_queries import WITH_JOINED, features_and_labels, joined_rows
 from loanrisk.plans.sql_parts import SPLIT_CTE
-from loanrisk.plans.tables import table_path
+from loanrisk.plans.tables import read_table, table_path
 from loanrisk.plans.training import SplitData, split_joined
 from loanrisk.plans.training import train_and_evaluate as evaluate_stored
 from loanrisk.plans.training import underwriting_workflow as run_workflow
@@ -56,10 +58,6 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     The feature and label jobs store their tables first; evaluation then
     reads them back, as a separate job would.
     """
-    from loanrisk.plans.features import build_features
-    from loanrisk.plans.labels import build_labels
-    from loanrisk.plans.tables import read_table
-
     out = new_run_dir(spark, "train_and_evaluate")
     features = build_features(spark, read_table(spark, tables_dir, "loan_origination"), f"{out}/features")
     labels_path = build_labels(
@@ -92,13 +90,9 @@ SELECT CAST(m.majority_label AS INTEGER) AS majority_label, count(*) AS test_row
 FROM rows_by_side r, majority m WHERE r.side = 'test' GROUP BY m.majority_label"""
 
 
-def _majority_sql() -> str:
-    from loanrisk.plans.loan_queries import WITH_JOINED
-
-    return MAJORITY_CLASS_BASELINE_SQL_TEMPLATE.format(with_joined=WITH_JOINED, split=SPLIT_CTE)
-
-
-MAJORITY_CLASS_BASELINE_SQL = _majority_sql()
+MAJORITY_CLASS_BASELINE_SQL = MAJORITY_CLASS_BASELINE_SQL_TEMPLATE.format(
+    with_joined=WITH_JOINED, split=SPLIT_CTE
+)
 
 
 def majority_class_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
