@@ -9,7 +9,8 @@ from loanrisk.operators.labels import default_labels, loan_default_rate
 
 SCHEMA = "loan_sequence_number string, current_loan_delinquency_status string, zero_balance_code string"
 
-# (loan, status, code) per month; one space is a blank status.
+# Made-up monthly records for the test, as (loan, status, code) per month;
+# one space is a blank status.
 RECORDS = [
     ("L1", "0", None), ("L1", "1", None), ("L1", "2", "01"),
     ("L2", "0", None), ("L2", "3", None),
