@@ -15,8 +15,9 @@ COLUMNS = (
 )
 
 # Made-up origination records for the test, as (loan, score, dti, msa,
-# occupancy, ppm, property, conforming, harp); one space is a blank flag.  I and MH occur only in rejected records, and SF is
-# the most frequent value while sorting last.
+# occupancy, ppm, property, conforming, harp); one space is a blank flag.
+# I and MH occur only in rejected records, and SF is the most frequent value
+# while sorting last.
 ROWS = [
     ("L1", 301, 0, 12345, "P", "N", "SF", "Y", None),
     ("L2", 850, 65, None, "S", "Y", "CO", None, "Y"),
