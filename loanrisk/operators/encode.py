@@ -25,13 +25,28 @@ BROADCAST_VOCABULARY_LIMIT = 2_000_000
 VOCABULARY_COLUMNS = ["feature", "category", "code"]
 
 
-def fit_vocabulary(df: DataFrame, columns: Mapping[str, str] | Sequence[str]) -> DataFrame:
+def fit_vocabulary(
+    df: DataFrame,
+    columns: Mapping[str, str] | Sequence[str],
+    local_limit: int = INLINE_VOCABULARY_LIMIT,
+    rank_partitions: int | None = None,
+) -> DataFrame:
     """Vocabulary of `columns` over the rows of `df`.
 
     `columns` maps a feature name to the source column holding its text, or
     lists columns that are their own feature names.  NULL is not a category.
+
+    The distinct `(feature, category)` pairs come from one aggregate whose
+    partial step runs in every task, so a category held by most rows costs
+    one row per task.  Up to `local_limit` pairs are fetched in the same job
+    and ranked on the driver (Python orders text by code point, like Spark).
+    Beyond that the pairs are range-partitioned and stored once; per-partition
+    counts (one small row per partition and feature) give each partition's
+    starting code, and codes are numbered inside each range partition, so no
+    task ever holds more than one range partition of a column's values.
     """
     mapping = dict(columns) if isinstance(columns, Mapping) else {c: c for c in columns}
+    spark = df.sparkSession
     pairs = F.explode(
         F.array(
             *[
@@ -46,9 +61,43 @@ def fit_vocabulary(df: DataFrame, columns: Mapping[str, str] | Sequence[str]) ->
         .where(F.col("category").isNotNull())
         .distinct()
     )
-    # One window partition per feature, holding only that column's distinct values.
-    rank = F.row_number().over(Window.partitionBy("feature").orderBy("category")) - 1
-    return distinct.select("feature", "category", rank.cast("int").alias("code"))
+    head = distinct.limit(local_limit + 1).collect()
+    if len(head) <= local_limit:
+        by_feature: dict[str, list[str]] = {}
+        for row in head:
+            by_feature.setdefault(row["feature"], []).append(row["category"])
+        rows = [
+            (feature, category, code)
+            for feature, values in by_feature.items()
+            for code, category in enumerate(sorted(values))
+        ]
+        return spark.createDataFrame(rows, "feature string, category string, code int")
+    return _ranked_in_ranges(distinct, rank_partitions)
+
+
+def _ranked_in_ranges(distinct: DataFrame, n_partitions: int | None) -> DataFrame:
+    spark = distinct.sparkSession
+    n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Stored once so that the partition of every pair is fixed across the
+    # counting pass and the numbering pass.
+    ranged = (
+        distinct.repartitionByRange(n, "feature", "category")
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    counts = ranged.groupBy("_part", "feature").count().collect()
+    offsets = []
+    for feature in sorted({r["feature"] for r in counts}):
+        start = 0
+        for r in sorted((r for r in counts if r["feature"] == feature), key=lambda r: r["_part"]):
+            offsets.append((r["_part"], feature, start))
+            start += r["count"]
+    starts = spark.createDataFrame(offsets, "_part int, feature string, _start long")
+    within = F.row_number().over(Window.partitionBy("_part", "feature").orderBy("category")) - 1
+    numbered = ranged.join(F.broadcast(starts), ["_part", "feature"])
+    return numbered.select(
+        "feature", "category", (F.col("_start") + within).cast("int").alias("code")
+    )
 
 
 def apply_vocabulary(

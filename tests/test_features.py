@@ -84,3 +84,15 @@ def test_large_vocabulary_is_joined_not_inlined(spark):
     inlined = apply_vocabulary(df, vocab, ["c"])
     assert sorted(r["c"] for r in joined.collect()) == list(range(50))
     assert sorted(r["c"] for r in inlined.collect()) == list(range(50))
+
+
+def test_vocabulary_ranked_across_range_partitions(spark):
+    # Made-up category text, enough values to take the range-partitioned path.
+    values = [f"{chr(65 + i % 26)}{i:04d}" for i in range(400)] + ["é1", " a", "z"]
+    df = spark.createDataFrame([(v, v.lower()) for v in values], "a string, b string")
+    local = {(r[0], r[1]): r[2] for r in fit_vocabulary(df, ["a", "b"]).collect()}
+    ranged = {(r[0], r[1]): r[2] for r in fit_vocabulary(df, ["a", "b"], local_limit=10, rank_partitions=7).collect()}
+    expected = {("a", v): i for i, v in enumerate(sorted(set(values)))}
+    expected.update({("b", v): i for i, v in enumerate(sorted({x.lower() for x in values}))})
+    assert local == expected
+    assert ranged == expected

@@ -51,9 +51,12 @@ def test_query_plans_stay_in_the_jvm(spark, small_dir, query):
 def test_feature_and_label_jobs(spark, small_dir):
     orig = spark.read.parquet(f"{small_dir}/loan_origination.parquet")
     perf = spark.read.parquet(f"{small_dir}/monthly_performance.parquet")
-    vocab_plan = _plan(fit_vocabulary(derive_features(filter_valid_loans(orig)), ENCODED_FEATURES))
-    _assert_jvm_only(vocab_plan)
-    assert "Window" in vocab_plan
+    derived = derive_features(filter_valid_loans(orig))
+    _assert_jvm_only(_plan(fit_vocabulary(derived, ENCODED_FEATURES)))
+    # Above the local bound the codes are numbered per range partition.
+    ranged_plan = _plan(fit_vocabulary(derived, ENCODED_FEATURES, local_limit=2))
+    _assert_jvm_only(ranged_plan)
+    assert "Window" in ranged_plan
     _assert_jvm_only(_plan(feature_table(orig)))
     labels_plan = _plan(default_labels(perf))
     _assert_jvm_only(labels_plan)
