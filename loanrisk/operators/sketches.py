@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.layout import LOAN_KEY
@@ -56,16 +56,14 @@ def hot_keys(
     """
     found = df.freqItems([key], candidate_support).first()
     candidates = [c for c in (found[0] or []) if c is not None]
-    bucket = F.when(F.col(key).isin(*candidates), F.col(key)) if candidates else F.lit(None).cast("string")
-    counts = df.groupBy(bucket.alias(key)).agg(F.count(F.lit(1)).alias("n"))
-    # At most one row per candidate plus one for all other keys, so a global
-    # window over it is bounded by the sketch size.
-    total = F.sum("n").over(Window.partitionBy())
-    with_total = counts.withColumn("_total", total)
-    return with_total.where(
-        F.col(key).isNotNull() & (F.col("n") > F.col("_total") * F.lit(min_share))
-    ).select(
-        key,
-        F.col("n").alias("approx_rows"),
-        (F.col("n") / F.col("_total")).alias("share"),
-    )
+    bucket = F.when(F.col(key).isin(*candidates), F.col(key)) if candidates else F.lit(None)
+    counts = df.groupBy(bucket.cast("string").alias(key)).agg(F.count(F.lit(1)).alias("n"))
+    # One row per candidate plus one for all other keys: bounded by the sketch.
+    rows = counts.collect()
+    total = sum(r["n"] for r in rows)
+    hot = [
+        (r[key], int(r["n"]), r["n"] / total)
+        for r in rows
+        if r[key] is not None and r["n"] > total * min_share
+    ]
+    return df.sparkSession.createDataFrame(hot, f"{key} string, approx_rows bigint, share double")
