@@ -79,14 +79,12 @@ class FeatureOutputs:
 def build_features(spark: SparkSession, origination: DataFrame, out_dir: str) -> FeatureOutputs:
     """Store the feature table and its vocabulary under `out_dir`.
 
-    The vocabulary is stored first and read back to encode, so the codes in
-    the feature table are exactly the stored ones.  Both writes replace
-    earlier output.
+    The vocabulary is fitted once and stored before the features are
+    encoded with it, so the stored codes are exactly those in the feature
+    table.  Both writes replace earlier output.
     """
     derived = derive_features(filter_valid_loans(origination))
-    vocab_path = write_table(
-        fit_vocabulary(derived, ENCODED_FEATURES).coalesce(1), f"{out_dir}/vocabulary"
-    )
-    vocab = spark.read.parquet(vocab_path)
+    vocab = fit_vocabulary(derived, ENCODED_FEATURES)
+    vocab_path = write_table(vocab.coalesce(1), f"{out_dir}/vocabulary")
     features_path = sink_features(encode_features(derived, vocab), f"{out_dir}/features")
     return FeatureOutputs(features_path, vocab_path)
