@@ -12,6 +12,7 @@ from loanrisk.functions.features import (
     is_valid_loan,
     metro_indicator,
     normalize_flag,
+    range_filter,
     validation_reason,
 )
 from loanrisk.functions.periods import arrival_lag_months, is_late, period_start
@@ -32,6 +33,7 @@ __all__ = [
     "period_start",
     "predicted_class",
     "probability",
+    "range_filter",
     "threshold_label",
     "validation_reason",
 ]
