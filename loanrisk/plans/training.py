@@ -99,7 +99,9 @@ def train_and_evaluate(
     return Evaluation(spark.read.parquet(f"{out_dir}/metrics"), fit, split)
 
 
-def _read_input(spark: SparkSession, path: str, kind: str, input_format: str) -> DataFrame:
+def read_input(spark: SparkSession, path: str, kind: str, input_format: str) -> DataFrame:
+    """Origination or performance records from Parquet tables stored in file
+    order, or from pipe-delimited text, named and typed by field position."""
     fields = ORIGINATION_FIELDS if kind == "origination" else PERFORMANCE_FIELDS
     minimum = ORIGINATION_MIN_FIELDS if kind == "origination" else PERFORMANCE_MIN_FIELDS
     if input_format == "parquet":
@@ -123,8 +125,8 @@ def underwriting_workflow(
     runs them side by side; training starts only after both tables are
     complete.  Every output under `output_dir` is replaced on a rerun.
     """
-    origination = _read_input(spark, origination_path, "origination", input_format)
-    performance = _read_input(spark, performance_path, "performance", input_format)
+    origination = read_input(spark, origination_path, "origination", input_format)
+    performance = read_input(spark, performance_path, "performance", input_format)
     with ThreadPoolExecutor(max_workers=2) as pool:
         features_job = pool.submit(build_features, spark, origination, f"{output_dir}/features")
         labels_job = pool.submit(build_labels, spark, performance, f"{output_dir}/labels")

@@ -111,3 +111,17 @@ def test_report_covers_the_test_side(spark, small_dir):
     assert total == baseline["test_rows"]
     hits = sum(r["n"] for r in report if r["label"] == r["prediction"])
     assert {r["accuracy"] for r in report} == {hits / total}
+
+
+def test_command_line_jobs(spark, small_dir, tmp_path):
+    from loanrisk.cli import main
+
+    out = str(tmp_path / "cli")
+    orig, perf = table_path(small_dir, "loan_origination"), table_path(small_dir, "monthly_performance")
+    assert main(["features", orig, f"{out}/features", "--format", "parquet"], spark) == 0
+    assert main(["labels", perf, f"{out}/labels", "--format", "parquet"], spark) == 0
+    assert main(["train", f"{out}/features/features", f"{out}/labels", f"{out}/model"], spark) == 0
+    metrics = spark.read.parquet(f"{out}/model/metrics").collect()
+    assert len(metrics) == 4
+    direct = model_queries.train_and_evaluate(spark, small_dir).collect()
+    assert sorted(tuple(r) for r in metrics) == sorted(tuple(r) for r in direct)
