@@ -15,8 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Vocabularies up to this many entries are inlined into the plan as literal
-# maps.  Categorical loan codes have a handful of values.
-INLINE_VOCABULARY_LIMIT = 20_000
+# maps.  A map lookup scans its keys, so only small vocabularies (loan codes
+# have a handful of values) are inlined; larger ones go to a hash join.
+INLINE_VOCABULARY_LIMIT = 256
+# Up to this many distinct pairs are ranked on the driver when fitting.
+LOCAL_RANK_LIMIT = 20_000
 # Larger vocabularies up to this many entries are broadcast to the join; beyond
 # it the join shuffles, and adaptive execution splits the partitions of
 # frequent categories.
@@ -28,7 +31,7 @@ VOCABULARY_COLUMNS = ["feature", "category", "code"]
 def fit_vocabulary(
     df: DataFrame,
     columns: Mapping[str, str] | Sequence[str],
-    local_limit: int = INLINE_VOCABULARY_LIMIT,
+    local_limit: int = LOCAL_RANK_LIMIT,
     rank_partitions: int | None = None,
 ) -> DataFrame:
     """Vocabulary of `columns` over the rows of `df`.
