@@ -152,9 +152,10 @@ def run_streaming_scores(
     """Score arriving origination records with a scorecard.
 
     Only records passing the range checks are scored.  Codes come from a
-    vocabulary fitted beforehand; it is inlined into the plan, so each
-    micro-batch is a plain projection appended to a Parquet sink whose log
-    makes the output exactly-once across restarts.
+    vocabulary fitted beforehand: a small one is inlined into the plan, so
+    each micro-batch is a plain projection, and a larger one becomes a
+    broadcast stream-static join.  Rows are appended to a Parquet sink whose
+    log makes the output exactly-once across restarts.
     """
     records = read_stream(spark, where.source, ORIGINATION_SCHEMA, max_files_per_trigger)
     features = encode_features(derive_features(records.where(is_valid_loan())), vocabulary)
