@@ -143,3 +143,14 @@ def test_streaming_labels_with_rocksdb_state(spark, tmp_path):
         spark.conf.set(key, before)
     got = {r[0]: (r[1], r[2], r[3]) for r in streaming.current_labels(spark, where.output).collect()}
     assert got == _expected(RECORDS)
+
+
+def test_incremental_labels_with_concurrent_files(spark, tmp_path):
+    _frame(spark, RECORDS).write.partitionBy("source_file").parquet(str(tmp_path / "d"))
+    deliveries = spark.read.schema(PERFORMANCE_SCHEMA).parquet(str(tmp_path / "d"))
+    job = IncrementalLabels(spark, str(tmp_path / "labels"), parallel_files=3)
+    names = job.file_names(deliveries)
+    assert sorted(job.run(deliveries)) == ["f1", "f2", "f3"]
+    got = {r[0]: (r[1], r[2], r[3]) for r in job.write_labels(names).collect()}
+    assert got == _expected(RECORDS)
+    assert sorted(r[0] for r in spark.read.parquet(str(tmp_path / "labels" / "committed_files")).collect()) == names
