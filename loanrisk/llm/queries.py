@@ -13,6 +13,8 @@ from loanrisk.llm.exact_dedup import mark_copies
 from loanrisk.llm.folds import fold
 from loanrisk.llm.language import identify_language, learn_languages
 from loanrisk.llm.mixing import mix
+from loanrisk.llm.near_dedup import near_duplicates
+from loanrisk.llm.quality import learn_quality, quality_score
 from loanrisk.llm.url_filter import Rule, judge_urls, url_host
 
 URL_RULES = [
@@ -82,3 +84,18 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         (hit > 0).alias("contaminated"),
         F.col("found.longest").alias("longest_match"),
     )
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its group of near duplicates and whether it stays."""
+    return near_duplicates(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how likely it is good text, learned from four of five folds."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    model = learn_quality(docs, labels.filter(fold(F.col("doc_id")) != 0))
+    scored = docs.select(
+        "doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), quality_score(F.col("text"), model, spark).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
