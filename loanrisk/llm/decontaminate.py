@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanrisk.llm.suffix_sort import sort_by_depth
 from loanrisk.llm.words import PUNCTUATION, Words, words
 
 WINDOW = 10
@@ -66,7 +67,7 @@ class Items:
         return ranks
 
 
-class SuffixArray:
+class WordSuffixes:
     """Training suffixes in word order.
 
     A suffix takes part if its first `shortest` words all occur in some item;
@@ -83,32 +84,13 @@ class SuffixArray:
         fits = stop <= self.text_end
         starts = start[fits]
         starts = starts[unknown[starts + shortest] == unknown[starts]]
-        self.suffixes = self._sort(starts)
+        # A word unknown to the items ends every match, so it ends the comparison.
+        self.suffixes = sort_by_depth(starts, self.word)
 
     def word(self, at: np.ndarray, depth: int) -> np.ndarray:
         inside = at + depth < self.text_end[at]
         return np.where(inside, self.ranks[np.minimum(at + depth, len(self.ranks) - 1)], 0)
 
-    def _sort(self, starts: np.ndarray) -> np.ndarray:
-        """Order suffixes word by word; only those that are still equal go deeper.
-
-        A word unknown to the items ends every match, so it ends the comparison.
-        """
-        order, group = starts, np.zeros(len(starts), dtype=np.int64)
-        open_rows, depth = np.arange(len(starts)), 0
-        while len(open_rows):
-            word = self.word(order[open_rows], depth)
-            by = np.lexsort((word, group[open_rows]))
-            order[open_rows], word, old = order[open_rows[by]], word[by], group[open_rows]
-            new = np.concatenate([[True], (old[1:] != old[:-1]) | (word[1:] != word[:-1])])
-            first = np.flatnonzero(new)
-            # A group is named by its first row, so names keep their order.
-            group[open_rows] = open_rows[np.repeat(first, np.diff(np.append(first, len(new))))]
-            size = np.repeat(np.diff(np.append(first, len(new))), np.diff(np.append(first, len(new))))
-            open_rows = open_rows[(size > 1) & (word > 0)]
-            depth += 1
-        return order
-
     def search(self, items: Items) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """For each depth, the item suffixes that match so many words, and their ranges."""
         width = len(items.vocabulary) + 1
@@ -133,7 +115,7 @@ def _search(found: Words, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndar
     longest = np.zeros(found.last - found.first, dtype=np.int64)
     starts, lengths, names = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     if len(items.ranks) and len(found.hashes):
-        array = SuffixArray(found, items)
+        array = WordSuffixes(found, items)
         text = found.text_index()
         for depth, tests, low, high in array.search(items):
             matched = np.zeros(len(array.suffixes) + 1, dtype=np.int64)

@@ -14,6 +14,7 @@ from loanrisk.llm.folds import fold
 from loanrisk.llm.language import identify_language, learn_languages
 from loanrisk.llm.mixing import mix
 from loanrisk.llm.near_dedup import near_duplicates
+from loanrisk.llm.personal_data import KINDS, describe_spans, find_personal_data
 from loanrisk.llm.quality import learn_quality, quality_score
 from loanrisk.llm.url_filter import Rule, judge_urls, url_host
 
@@ -99,3 +100,18 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), quality_score(F.col("text"), model, spark).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: counts and places of e-mail, IP, card and phone numbers."""
+    found = find_personal_data(_table(spark, tables_dir, "documents"))
+    counts = [
+        F.size(F.filter("plain", lambda s: s["kind"] == F.lit(kind))).cast("long").alias(f"n_{name}")
+        for kind, name in enumerate(KINDS)
+    ]
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *counts,
+        F.sha2(describe_spans(F.col("plain")), 256).alias("base_sha256"),
+        describe_spans(F.col("spans")).alias("spans"),
+    )
