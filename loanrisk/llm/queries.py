@@ -16,6 +16,7 @@ from loanrisk.llm.mixing import mix
 from loanrisk.llm.near_dedup import near_duplicates
 from loanrisk.llm.personal_data import KINDS, describe_spans, find_personal_data
 from loanrisk.llm.quality import learn_quality, quality_score
+from loanrisk.llm.repeated_text import remove_repeated_text
 from loanrisk.llm.url_filter import Rule, judge_urls, url_host
 
 URL_RULES = [
@@ -115,3 +116,11 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(describe_spans(F.col("plain")), 256).alias("base_sha256"),
         describe_spans(F.col("spans")).alias("spans"),
     )
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how much of it repeats earlier text, and a digest of the rest."""
+    left = remove_repeated_text(_table(spark, tables_dir, "documents"))
+    return left.select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
