@@ -61,7 +61,7 @@ def mix(
 ) -> DataFrame:
     """How often the mix takes each document.
 
-    Returns one row per input row: `id`, `source`, `size` (words),
+    Returns one row per input row: `id`, `digest` (a hash of the text), `source`, `size` (words),
     `source_size`, `target` (words the mix wants of the source), `repeats` (0 to
     `max_repeats`), `taken` (`size * repeats`) and `finish` (virtual time of the
     first reading).  The order is fixed by a hash of the id, so reruns agree.
@@ -75,6 +75,7 @@ def mix(
             docs[f"`{source_column}`"].cast("string").alias("source"),
             word_count(docs[f"`{text_column}`"]).alias("size"),
             F.xxhash64(docs[f"`{id_column}`"].cast("string"), F.lit("mix")).alias("place"),
+            F.xxhash64(docs[f"`{text_column}`"]).alias("digest"),
         ),
         "mixing",
     ).withColumn("slot", F.pmod(F.shiftright("place", 20), F.lit(SLOTS)).cast("int"))
@@ -99,6 +100,7 @@ def mix(
             "r.source",
             "size",
             "place",
+            "digest",
             "source_size",
             "target",
             (F.col("earlier") + F.sum("size").over(in_slot.rowsBetween(Window.unboundedPreceding, 0))).alias("upto"),
@@ -111,6 +113,7 @@ def mix(
     repeats = sum((F.when(t, 1).otherwise(0) for t in taken_in), F.lit(0))
     return queue.select(
         "id",
+        "digest",
         "source",
         "size",
         "source_size",

@@ -12,6 +12,7 @@ from loanrisk.llm.decontaminate import covered_words, find_benchmark_text
 from loanrisk.llm.exact_dedup import mark_copies
 from loanrisk.llm.folds import fold
 from loanrisk.llm.language import identify_language, learn_languages
+from loanrisk.llm.language_model import score_texts
 from loanrisk.llm.mixing import mix
 from loanrisk.llm.near_dedup import near_duplicates
 from loanrisk.llm.personal_data import KINDS, describe_spans, find_personal_data
@@ -124,3 +125,18 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return left.select(
         F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a language model of four of five folds."""
+    docs = _table(spark, tables_dir, "documents")
+    scored = score_texts(docs, docs.filter(fold(F.col("doc_id")) != 1))
+    return scored.select(
+        F.col("id").alias("doc_id"),
+        (fold(F.col("id")) == 1).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        "score",
+    )

@@ -82,12 +82,14 @@ def text_slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
 class Words:
     """Words of the texts `first`..`last` of a batch.
 
-    `bounds[i]:bounds[i + 1]` are the words of text `first + i`.
+    `bounds[i]:bounds[i + 1]` are the words of text `first + i`.  `endings` holds
+    each word's last two bytes (one, if it has no more) as a number.
     """
 
     first: int
     last: int
     hashes: np.ndarray
+    endings: np.ndarray
     bounds: np.ndarray
 
     @property
@@ -116,7 +118,7 @@ def _pieces(data: np.ndarray, start: int, end: int, separators: np.ndarray) -> I
 
 
 def _hash_piece(data, lo, hi, text_starts, separators):
-    """Start positions and hashes of the words in data[lo:hi]."""
+    """Start positions, hashes and endings of the words in data[lo:hi]."""
     raw = data[lo:hi]
     inside = ~separators[raw]
     begins = inside.copy()
@@ -130,7 +132,9 @@ def _hash_piece(data, lo, hi, text_starts, separators):
     powers, inverse = _power_tables(len(raw) + 1)
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[raw] * powers[: len(raw)], out=sums[1:])
-    return begin + lo, mix((sums[end] - sums[begin]) * inverse[begin])
+    last = _LOWER[raw[end - 1]].astype(np.uint16)
+    one_before = np.where(end - begin > 1, _LOWER[raw[end - 2]], 0).astype(np.uint16)
+    return begin + lo, mix((sums[end] - sums[begin]) * inverse[begin]), last | (one_before << np.uint16(8))
 
 
 def words(column: pa.Array, separators: np.ndarray = WHITESPACE) -> Iterator[Words]:
@@ -145,4 +149,5 @@ def words(column: pa.Array, separators: np.ndarray = WHITESPACE) -> Iterator[Wor
         found = [_hash_piece(data, lo, hi, starts, separators) for lo, hi in pieces if hi > lo]
         begin = np.concatenate([f[0] for f in found]) if found else np.zeros(0, np.int64)
         hashes = np.concatenate([f[1] for f in found]) if found else np.zeros(0, np.uint64)
-        yield Words(first, last, hashes, np.searchsorted(begin, starts))
+        endings = np.concatenate([f[2] for f in found]) if found else np.zeros(0, np.uint16)
+        yield Words(first, last, hashes, endings, np.searchsorted(begin, starts))
