@@ -31,12 +31,12 @@ from loanrisk.llm.words import mix, text_bytes, text_slices
 LENGTH = 100
 _ANCHOR = 24
 _WINDOW = LENGTH - _ANCHOR + 1
-_PLACE_BITS = 22
+_PLACE_BITS = 20
 _PIECE = (1 << _PLACE_BITS) - LENGTH
 _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
 # Bytes of segments sorted together, unless one anchor has more.
-_SORTED_BYTES = 4 << 20
+_SORTED_BYTES = 2 << 20
 # An anchor with more different segments is split by the strings around it.
 MOST_SEGMENTS = 20_000
 
