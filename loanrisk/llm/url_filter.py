@@ -76,7 +76,7 @@ class BloomFilter:
     @staticmethod
     def _positions(key: Column, seed: int, bits: int) -> Column:
         first, step = F.xxhash64(key, F.lit(seed)), F.xxhash64(F.lit(seed), key)
-        return F.array(*[F.pmod(first + i * F.shiftright(step, 8), F.lit(bits)) for i in range(HASHES)])
+        return F.array(*[F.pmod(F.shiftright(first, 8) + i * F.shiftright(step, 8), F.lit(bits)) for i in range(HASHES)])
 
     @classmethod
     def of(cls, keys: DataFrame, count: int, seed: int) -> BloomFilter:
