@@ -19,8 +19,8 @@ SIMILARITY_PERCENT = 75
 BAND_ROWS = 3
 # Sets that agree in fewer components are far below the threshold (more than 4 deviations).
 LEAST_AGREEING = COMPONENTS // 2
-# Later members of a bucket that agree so well with a leader are compared with it alone.
-CLOSE = 56
+# Members of a bucket that agree in so many components are taken for similar until verified.
+CLOSE = 54
 FIRST_LEADERS = 16
 # Buckets with more members are first searched in pieces of about this size.
 PIECE_ROWS = 20_000
@@ -73,24 +73,36 @@ def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 class _Leaders:
-    """Members of one bucket that later members are compared with."""
+    """Members of one bucket that later members are compared with, in clusters.
+
+    A new member needs one link to a cluster that it is close to, and is compared
+    with every leader outside it that may be similar.  The first members all lead;
+    later ones only where no leader is close.
+    """
 
     def __init__(self, bucket: tuple[int, int]) -> None:
         self.bucket, self.count = bucket, 0
-        self.ids = np.zeros(FIRST_LEADERS, np.int64)
+        self.ids, self.clusters = np.zeros(FIRST_LEADERS, np.int64), np.zeros(FIRST_LEADERS, np.int64)
         self.signatures = np.zeros((FIRST_LEADERS, COMPONENTS), np.uint8)
 
     def add(self, member: int, signature: np.ndarray) -> np.ndarray:
         """The leaders to compare a new member with.  It may become one itself."""
         agreeing = (self.signatures[: self.count] == signature).sum(axis=1)
-        if self.count >= FIRST_LEADERS and agreeing.max() >= CLOSE:
-            return self.ids[[int(agreeing.argmax())]]
-        partners = self.ids[: self.count][agreeing >= LEAST_AGREEING]
-        if self.count == len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.signatures = np.concatenate([self.signatures, np.zeros_like(self.signatures)])
-        self.ids[self.count], self.signatures[self.count] = member, signature
-        self.count += 1
+        clusters = self.clusters[: self.count]
+        near, own = np.flatnonzero(agreeing >= CLOSE), self.count
+        if len(near):
+            joined, first = np.unique(clusters[near], return_index=True)
+            own, near = int(joined[0]), near[first]
+            clusters[np.isin(clusters, joined)] = own
+        others = np.flatnonzero((agreeing >= LEAST_AGREEING) & (clusters != own))
+        partners = self.ids[np.concatenate([near, others])]
+        if self.count < FIRST_LEADERS or not len(near):
+            if self.count == len(self.ids):
+                self.ids, self.clusters = np.tile(self.ids, 2), np.tile(self.clusters, 2)
+                self.signatures = np.tile(self.signatures, (2, 1))
+            self.ids[self.count], self.clusters[self.count] = member, own
+            self.signatures[self.count] = signature
+            self.count += 1
         return partners
 
 
