@@ -26,5 +26,5 @@ def probability(score: Column) -> Column:
 
 
 def predicted_class(score: Column) -> Column:
-    """1 when the linear score is above 0 (probability above one half)."""
-    return F.when(score > 0, 1).otherwise(0).cast("int")
+    """1 when the linear score is above 0 (probability above one half), NULL without a score."""
+    return F.when(score > 0, 1).when(score.isNotNull(), 0).cast("int")

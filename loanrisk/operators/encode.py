@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 INLINE_VOCABULARY_LIMIT = 256
 # Up to this many distinct pairs are ranked on the driver when fitting.
 LOCAL_RANK_LIMIT = 20_000
-# Larger vocabularies up to this many entries are broadcast to the join; beyond
-# it the join shuffles, and adaptive execution splits the partitions of
-# frequent categories.
-BROADCAST_VOCABULARY_LIMIT = 2_000_000
 
 VOCABULARY_COLUMNS = ["feature", "category", "code"]
 
@@ -136,16 +132,13 @@ def apply_vocabulary(
                 col_name, F.try_element_at(lookup, F.col(col_name).cast("string")).cast("int")
             )
         return out
-    # A left join keyed on the category: a few categories hold most rows, so
-    # the vocabulary side is broadcast whenever its checked size allows.
-    small_enough = vocab.count() <= BROADCAST_VOCABULARY_LIMIT
+    # The planner broadcasts the vocabulary if its bytes allow; else adaptive
+    # execution splits the partitions of frequent categories.
     out = df
     for feature, col_name in mapping.items():
         codes = vocab.where(F.col("feature") == feature).select(
             F.col("category").alias("_category"), F.col("code").alias("_code")
         )
-        if small_enough:
-            codes = F.broadcast(codes)
         out = (
             out.join(codes, F.col(col_name).cast("string") == F.col("_category"), "left")
             .withColumn(col_name, F.col("_code").cast("int"))

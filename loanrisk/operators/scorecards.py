@@ -2,10 +2,9 @@
 
 A scorecard is a list of `(term, weight)` rows: the `intercept` and weights of
 named features; a feature it does not list contributes nothing.  Scorecards
-form a small catalogue, so they are read to the driver behind a size check
-and turned into column expressions: scoring every loan with every scorecard
-is then one generator in the feature scan, with no join.  A catalogue larger
-than the check is scored in chunks of that size.
+form a catalogue of fixed size, so they are read to the driver and turned into column expressions: scoring every loan with every scorecard
+is then one generator in the feature scan, with no join.  Many scorecards are
+scored in chunks.
 """
 
 from __future__ import annotations
@@ -33,20 +32,15 @@ class Scorecard:
         return linear_score(dict(self.weights), self.intercept)
 
 
-def load_scorecards(
-    scorecards: DataFrame, ids: Sequence[str] | None = None, max_terms: int = 100_000
-) -> list[Scorecard]:
+def load_scorecards(scorecards: DataFrame, ids: Sequence[str] | None = None) -> list[Scorecard]:
     """Read scorecard rows (`scorecard_id, term, weight`) into `Scorecard`s.
 
-    The catalogue is bounded: more than `max_terms` rows raises rather than
-    pulling an unbounded table to the driver.
+    The catalogue lists what people have published; it doesn't grow with the loans.
     """
     rows_df = scorecards.select("scorecard_id", "term", "weight")
     if ids is not None:
         rows_df = rows_df.where(F.col("scorecard_id").isin(*ids))
-    rows = rows_df.distinct().limit(max_terms + 1).collect()
-    if len(rows) > max_terms:
-        raise ValueError(f"scorecard catalogue holds more than {max_terms} terms")
+    rows = rows_df.distinct().collect()
     cards: dict[str, dict[str, float]] = {}
     for r in rows:
         cards.setdefault(r["scorecard_id"], {})[r["term"]] = float(r["weight"])
@@ -82,13 +76,3 @@ def score_with_scorecards(
     return out.withColumns(
         {"probability": probability(F.col("score")), "prediction": predicted_class(F.col("score"))}
     )
-
-
-def score_with_scorecard(
-    features: DataFrame, card: Scorecard, keep: Sequence[str] = (LOAN_KEY,)
-) -> DataFrame:
-    """Score every row with one scorecard (no generator, one projection)."""
-    score = card.score()
-    return features.select(*keep, score.alias("score")).withColumns(
-        {"probability": probability(F.col("score")), "prediction": predicted_class(F.col("score"))}
-    )

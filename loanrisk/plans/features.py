@@ -85,6 +85,6 @@ def build_features(spark: SparkSession, origination: DataFrame, out_dir: str) ->
     """
     derived = derive_features(filter_valid_loans(origination))
     vocab = fit_vocabulary(derived, ENCODED_FEATURES)
-    vocab_path = write_table(vocab.coalesce(1), f"{out_dir}/vocabulary")
+    vocab_path = write_table(vocab, f"{out_dir}/vocabulary")
     features_path = sink_features(encode_features(derived, vocab), f"{out_dir}/features")
     return FeatureOutputs(features_path, vocab_path)

@@ -107,7 +107,7 @@ def read_input(spark: SparkSession, path: str, kind: str, input_format: str) ->
     if input_format == "parquet":
         return by_position(scan_parquet(spark, path), fields, minimum)
     if input_format == "text":
-        return read_records(spark, path, fields, minimum)
+        return read_records(spark, path, fields)
     raise ValueError(f"unknown input format {input_format!r}")
 
 

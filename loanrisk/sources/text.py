@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanrisk.layout import (
+    LOAN_KEY,
     ORIGINATION_FIELDS,
     ORIGINATION_MIN_FIELDS,
     PERFORMANCE_FIELDS,
@@ -47,8 +48,12 @@ def _typed(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.TimestampType):
         return F.try_to_timestamp(text, F.lit(RECEIVED_AT_FORMAT))
     if isinstance(dtype, T.TimestampNTZType):
-        # Wall-clock text parsed in the session zone and read back in it.
-        return F.try_to_timestamp(text, F.lit(RECEIVED_AT_FORMAT)).cast("timestamp_ntz")
+        # Wall-clock time has no zone; going through the session's would shift hours it skips.
+        return text.try_cast(dtype)
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        # Whole numbers may be written as 700.0; a real fraction does not parse.
+        number = text.try_cast("decimal(38,9)")
+        return F.when(number == F.floor(number), number.try_cast(dtype))
     return text.try_cast(dtype)
 
 
@@ -125,12 +130,16 @@ def read_records(
     spark: SparkSession,
     path: str | list[str],
     fields: list[tuple[str, T.DataType]],
-    min_fields: int,
 ) -> DataFrame:
-    """Typed records of the well-formed lines, for jobs that read text
-    directly; malformed lines are skipped (the ingest jobs keep them)."""
-    parsed = parse_with_checks(read_lines(spark, path), fields, min_fields)
-    return parsed.where(F.col("reason").isNull()).select(*[n for n, _ in fields])
+    """Typed records of all lines, for jobs that read text directly.
+
+    A field that is missing or does not parse is NULL and costs nothing else of
+    its line; the jobs' own checks then judge the fields that they use.  Lines
+    without a loan key are no records.  The ingest jobs store such faults with
+    their reasons.
+    """
+    typed = [_typed(_field(i), t).alias(name) for i, (name, t) in enumerate(fields)]
+    return read_lines(spark, path).select(*typed).where(F.col(LOAN_KEY).isNotNull())
 
 
 def _ingest(

@@ -6,13 +6,16 @@ is exactly-once.  The current value of a key is its row from the greatest
 batch id, found with a `max` over a struct led by the batch id: a partial
 aggregate, with no window and no sort of the whole log.
 
-`compact` folds the log into a snapshot (`snapshots/upto=<id>/`); readers
+`compact` folds the log into a snapshot and, once that is complete, notes its
+folder in `snapshot-log`.  Readers know snapshots from that log alone, so one
+that was cut off while being written is never read.  They
 start from the latest snapshot and read only the batches after it, so the
 cost of a read stays bounded however long the stream runs.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,13 +35,13 @@ class ChangelogWriter:
 
 def _latest_snapshot(spark: SparkSession, root: str) -> tuple[int | None, DataFrame | None]:
     try:
-        snaps = spark.read.parquet(f"{root}/snapshots")
+        log = spark.read.schema("upto int, folder string").parquet(f"{root}/snapshot-log")
     except AnalysisException:
         return None, None
-    upto = snaps.agg(F.max("upto")).first()[0]
-    if upto is None:
+    newest = log.agg(F.max(F.struct("upto", "folder")).alias("s")).first()["s"]
+    if newest is None:
         return None, None
-    return int(upto), snaps.where(F.col("upto") == upto).drop("upto")
+    return newest["upto"], spark.read.parquet(f"{root}/snapshots/{newest['folder']}")
 
 
 def read_current(
@@ -88,5 +91,8 @@ def compact(spark: SparkSession, root: str, keys: Sequence[str]) -> int | None:
     if upto is not None and upto >= int(last):
         return upto
     current = read_current(spark, root, keys)
-    current.write.mode("overwrite").parquet(f"{root}/snapshots/upto={int(last)}")
+    folder = uuid.uuid4().hex
+    current.write.parquet(f"{root}/snapshots/{folder}")
+    entry = spark.createDataFrame([(int(last), folder)], "upto int, folder string")
+    entry.coalesce(1).write.mode("append").parquet(f"{root}/snapshot-log")
     return int(last)

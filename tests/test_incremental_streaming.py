@@ -154,3 +154,16 @@ def test_incremental_labels_with_concurrent_files(spark, tmp_path):
     got = {r[0]: (r[1], r[2], r[3]) for r in job.write_labels(names).collect()}
     assert got == _expected(RECORDS)
     assert sorted(r[0] for r in spark.read.parquet(str(tmp_path / "labels" / "committed_files")).collect()) == names
+
+
+def test_half_written_snapshot_is_ignored(spark, scratch):
+    """Only snapshots noted as complete are read, so none of the loans is lost."""
+    from loanrisk.streaming.changelog import ChangelogWriter, compact, read_current
+
+    loans = spark.createDataFrame([("A", 1), ("B", 2), ("C", 3)], "loan string, n int")
+    ChangelogWriter(scratch)(loans, 0)
+    loans.limit(1).write.parquet(f"{scratch}/snapshots/cut-off")
+    assert read_current(spark, scratch, ["loan"]).count() == 3
+    assert compact(spark, scratch, ["loan"]) == 0
+    ChangelogWriter(scratch)(loans.limit(1).selectExpr("loan", "9 AS n"), 1)
+    assert sorted(map(tuple, read_current(spark, scratch, ["loan"]).collect())) == [("A", 9), ("B", 2), ("C", 3)]

@@ -68,3 +68,42 @@ def test_versioned_table_commits(spark, tmp_path):
     assert t.latest_version() == 1
     assert [r["x"] for r in t.read().collect()] == [2]
     assert [r["x"] for r in t.read(0).collect()] == [1]
+
+
+def test_text_jobs_keep_every_record(spark, scratch):
+    """Unused or unusual fields cost nothing but themselves; the lines are made up."""
+    from loanrisk.operators.labels import default_labels
+    from loanrisk.plans.training import read_input
+
+    lines = [
+        "A|201001|1.0|0|x|||||||||",
+        "A|201002|0.0|0|3||||03||||12.5|extra|more",
+        "B|201001.0|oops|5|1",
+    ]
+    path = f"{scratch}/perf.txt"
+    with open(path, "w") as f:
+        f.write("\n".join([*lines, ""]))
+    records = read_input(spark, path, "performance", "text")
+    assert records.count() == 3
+    assert sorted(tuple(r) for r in default_labels(records).collect()) == [("A", 1), ("B", 1)]
+
+    fields = ["700.0", "201001", "N", "203001", "1", "000.5", "1", "P", "80", "36.5"] + [""] * 9 + ["C"]
+    with open(f"{scratch}/orig.txt", "w") as f:
+        f.write("|".join(fields) + "\n")
+    row = read_input(spark, f"{scratch}/orig.txt", "origination", "text").first()
+    assert (row["credit_score"], row["mi_pct"], row["original_dti"]) == (700, None, None)
+
+
+def test_arrival_times_keep_their_wall_clock(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from loanrisk.sources.text import _typed
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        text = spark.createDataFrame([("2010-03-14 02:30:00.000000",)], "t string")
+        assert str(text.select(_typed(F.col("t"), T.TimestampNTZType())).first()[0]) == "2010-03-14 02:30:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
