@@ -7,6 +7,8 @@ rather than by re-reading the history.
 
 from __future__ import annotations
 
+import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from loanrisk.layout import FEATURE_NAMES, LOAN_KEY
-from loanrisk.functions.codes import label_from_counts, monthly_default_flag
+from loanrisk.functions.codes import label_from_counts
 from loanrisk.operators.labels import labels_from_counts, loan_flag_counts
 from loanrisk.sources.tables import VersionedTable
 
@@ -51,17 +53,21 @@ def merge_counts(existing: DataFrame | None, delivery: DataFrame) -> DataFrame:
     return merged.withColumn("label", label_from_counts())
 
 
-def upsert_labels(table: VersionedTable, delivery: DataFrame) -> int:
+def upsert_labels(table: VersionedTable, delivery: DataFrame, delivery_id: str | None = None) -> int:
     """Merge a delivery of monthly records into a versioned labels table.
 
     The merged table becomes the next committed version; the previous one
-    stays readable until the commit completes.
+    stays readable until the commit completes.  The version is stored with
+    `delivery_id`, so merging the same delivery again, for instance when a job
+    is retried, changes nothing.  Returns the version that holds the delivery.
     """
-    existing = table.read()
-    merged = merge_counts(existing, delivery).select(
+    merged_before = table.version_of(delivery_id) if delivery_id is not None else None
+    if merged_before is not None:
+        return merged_before
+    merged = merge_counts(table.read(), delivery).select(
         LOAN_KEY, "label", "n_rows", "n_flagged", "touched"
     )
-    return table.commit(merged)
+    return table.commit(merged, delivery_id)
 
 
 def upsert_features(
@@ -92,14 +98,13 @@ def upsert_features(
 class IncrementalLabels:
     """Labels built one delivery file at a time, resumable after a stop.
 
-    Each file is its own batch and its own job: a `rollup` over the file's
-    records writes per-loan counts plus one total row to the file's folder
-    under `counts/`.  The total makes the folder self-checking: a file counts
-    as committed only when its per-loan rows add up to its total, so a write
-    interrupted part-way is detected and redone.  A restart skips committed
-    files and continues with the first uncommitted one; no record is lost or
-    counted twice.  With `parallel_files` above 1, that many files are counted
-    by concurrent jobs.
+    Each file is its own batch: its per-loan counts are written to its folder
+    under `counts/`, and only then is the file noted in `committed_files`.  A
+    file that is not noted there does not count, so a write interrupted
+    part-way is redone by the next run and no record is lost or counted twice.
+    With `parallel_files` above 1, that many files are counted at once; they
+    are still committed in order.  Records without a file name form a batch of
+    their own, the last one.
     """
 
     spark: SparkSession
@@ -107,51 +112,40 @@ class IncrementalLabels:
     parallel_files: int = 1
 
     @property
-    def counts_path(self) -> str:
-        return f"{self.root}/counts"
+    def log_path(self) -> str:
+        return f"{self.root}/committed_files"
 
-    def _folder(self, name: str) -> str:
-        return f"{self.counts_path}/file={_escape(name)}"
+    def _folder(self, name: str | None) -> str:
+        return f"{self.root}/counts/{_escape(name)}"
 
     @staticmethod
-    def file_names(deliveries: DataFrame, file_column: str = "source_file") -> list[str]:
-        """Delivery file names in ascending order."""
+    def file_names(deliveries: DataFrame, file_column: str = "source_file") -> list[str | None]:
+        """Delivery file names in ascending order; None, if any, comes last."""
         rows = deliveries.select(file_column).distinct().collect()
-        return sorted(r[0] for r in rows if r[0] is not None)
+        return sorted((r[0] for r in rows), key=lambda n: (n is None, n or ""))
 
-    def committed_files(self, names: list[str]) -> list[str]:
-        """Which of `names` have complete, committed counts."""
+    def committed_files(self) -> set[str | None]:
+        """Files whose counts are complete."""
         try:
-            stored = self.spark.read.parquet(self.counts_path)
+            log = self.spark.read.schema("file string").parquet(self.log_path)
         except AnalysisException:
-            return []
-        check = stored.groupBy("file").agg(
-            F.sum(F.when(~F.col("is_total"), F.col("n_rows"))).alias("loan_rows"),
-            F.max(F.when(F.col("is_total"), F.col("n_rows"))).alias("total_rows"),
-        )
-        complete = {
-            r["file"]
-            for r in check.where(F.col("loan_rows") == F.col("total_rows")).select("file").collect()
-        }
-        return [n for n in names if _escape(n) in complete]
-
-    def _count_file(self, deliveries: DataFrame, file_column: str, name: str) -> None:
-        batch = deliveries.where(F.col(file_column) == name)
-        counts = batch.rollup(LOAN_KEY).agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.sum(monthly_default_flag()).cast("long").alias("n_flagged"),
-            F.grouping_id().alias("_g"),
-        )
-        counts.select(
-            LOAN_KEY, "n_rows", "n_flagged", (F.col("_g") == 1).alias("is_total")
-        ).write.mode("overwrite").parquet(self._folder(name))
+            return set()
+        return {r[0] for r in log.collect()}
+
+    def _commit(self, names: list[str | None]) -> None:
+        files = F.explode(F.array(*[F.lit(n).cast("string") for n in names])).alias("file")
+        self.spark.range(1, numPartitions=1).select(files).write.mode("append").parquet(self.log_path)
+
+    def _count_file(self, deliveries: DataFrame, file_column: str, name: str | None) -> None:
+        batch = deliveries.where(F.col(file_column).isNull() if name is None else F.col(file_column) == name)
+        loan_flag_counts(batch).select(LOAN_KEY, *COUNT_COLUMNS).write.mode("overwrite").parquet(self._folder(name))
 
     def run(
         self,
         deliveries: DataFrame,
         file_column: str = "source_file",
         max_files: int | None = None,
-    ) -> list[str]:
+    ) -> list[str | None]:
         """Process uncommitted delivery files in ascending name order.
 
         `deliveries` holds the records of all files with their file name in
@@ -159,45 +153,38 @@ class IncrementalLabels:
         prune to its own file.  `max_files` bounds how many files this run
         processes.  Returns the files committed by this run.
         """
-        names = self.file_names(deliveries, file_column)
-        done = set(self.committed_files(names))
-        todo = [n for n in names if n not in done]
+        done = self.committed_files()
+        todo = [n for n in self.file_names(deliveries, file_column) if n not in done]
         if max_files is not None:
             todo = todo[:max_files]
-        if self.parallel_files <= 1:
-            for name in todo:
-                self._count_file(deliveries, file_column, name)
-            return todo
-        # Each folder checks itself, so files may finish out of order: a stop
-        # leaves some later files committed and a restart does the rest.
-        from concurrent.futures import ThreadPoolExecutor
-
         with ThreadPoolExecutor(max_workers=self.parallel_files) as pool:
-            for job in [pool.submit(self._count_file, deliveries, file_column, n) for n in todo]:
-                job.result()
+            jobs = [pool.submit(self._count_file, deliveries, file_column, n) for n in todo]
+            try:
+                start = 0
+                while start < len(todo):
+                    jobs[start].result()
+                    # Files that finished meanwhile share one entry in the log.
+                    end = start + 1
+                    while end < len(todo) and jobs[end].done() and jobs[end].exception() is None:
+                        end += 1
+                    self._commit(todo[start:end])
+                    start = end
+            except BaseException:
+                pool.shutdown(wait=False, cancel_futures=True)
+                raise
         return todo
 
-    def write_labels(self, names: list[str]) -> DataFrame:
-        """Store the labels of the committed files among `names`, and the
-        list of those files, under the job's folder; returns the stored labels."""
-        committed = self.committed_files(names)
-        self.spark.createDataFrame([(n,) for n in committed], "file string").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{self.root}/committed_files")
-        self.labels(names).write.mode("overwrite").parquet(f"{self.root}/labels")
-        return self.spark.read.parquet(f"{self.root}/labels")
-
-    def labels(self, names: list[str]) -> DataFrame:
-        """Labels from the counts of the committed files among `names`."""
-        committed = self.committed_files(names)
+    def labels(self) -> DataFrame:
+        """Labels from the counts of all committed files."""
+        committed = self.committed_files()
         if not committed:
             return self.spark.createDataFrame(
                 [], f"{LOAN_KEY} string, label int, n_rows bigint, n_flagged bigint"
             )
-        paths = [self._folder(n) for n in committed]
+        schema = f"{LOAN_KEY} string, n_rows bigint, n_flagged bigint"
         counts = (
-            self.spark.read.parquet(*paths)
-            .where(~F.col("is_total"))
+            self.spark.read.schema(schema)
+            .parquet(*[self._folder(n) for n in committed])
             .groupBy(LOAN_KEY)
             .agg(
                 F.sum("n_rows").cast("long").alias("n_rows"),
@@ -206,11 +193,16 @@ class IncrementalLabels:
         )
         return labels_from_counts(counts)
 
+    def write_labels(self) -> DataFrame:
+        """Store the labels of all committed files; returns the stored labels."""
+        self.labels().write.mode("overwrite").parquet(f"{self.root}/labels")
+        return self.spark.read.parquet(f"{self.root}/labels")
+
 
-def _escape(name: str) -> str:
+def _escape(name: str | None) -> str:
     """A file name made safe as a single path segment; a digest of the
     original name keeps distinct names apart."""
-    import hashlib
-
-    safe = "".join(c if c.isalnum() or c in "._-" else "_" for c in name)
-    return f"{safe}-{hashlib.sha1(name.encode()).hexdigest()[:10]}"
+    if name is None:
+        return "unnamed"
+    safe = "".join(c if c.isalnum() or c in ".-" else "-" for c in name)
+    return f"file-{safe}-{hashlib.sha1(name.encode()).hexdigest()[:10]}"

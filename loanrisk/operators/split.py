@@ -127,8 +127,11 @@ def split_sides(
     seed: int = SPLIT_SEED,
     key: str = LOAN_KEY,
 ) -> DataFrame:
-    """One row per distinct key with its `side`, `'test'` or `'train'`."""
-    point = find_split_point(keys, fraction, seed, key)
-    return keys.select(key).where(F.col(key).isNotNull()).distinct().select(
-        key, point.side(key).alias("side")
-    )
+    """One row per distinct key with its `side`, `'test'` or `'train'`.
+
+    The distinct keys are stored once; the cut point and the result both come
+    from there, so whatever computes `keys` runs once.
+    """
+    stored = keys.select(key).where(F.col(key).isNotNull()).distinct().checkpoint(eager=True)
+    point = find_split_point(stored, fraction, seed, key, stored=True)
+    return stored.select(key, point.side(key).alias("side"))

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.functions.features import metro_indicator, normalize_flag
 from loanrisk.layout import ENCODED_FEATURES, FEATURE_NAMES, FEATURE_POSITIONS, LOAN_KEY
 from loanrisk.operators.encode import apply_vocabulary, fit_vocabulary
+from loanrisk.operators.segments import vintage
 from loanrisk.operators.validate import filter_valid_loans
 from loanrisk.sources.tables import sink_features, write_table
 
@@ -28,8 +29,9 @@ def project_origination(positional: DataFrame) -> DataFrame:
     return positional.select(*[F.col(f"`{p}`") for p in FEATURE_POSITIONS])
 
 
-def derive_features(valid: DataFrame) -> DataFrame:
-    """Business-named features before encoding; flags reduced to `Y`/`N`."""
+def derive_features(valid: DataFrame, *extra: Column) -> DataFrame:
+    """Business-named features before encoding; flags reduced to `Y`/`N`.
+    `extra` columns are taken from the same record."""
     return valid.select(
         F.col("credit_score"),
         metro_indicator("msa").alias("metro_area"),
@@ -43,6 +45,7 @@ def derive_features(valid: DataFrame) -> DataFrame:
         F.col(LOAN_KEY),
         normalize_flag("super_conforming_flag").alias("conforming_flag"),
         normalize_flag("harp_indicator").alias("harp_indicator"),
+        *extra,
     )
 
 
@@ -64,6 +67,13 @@ def feature_table(origination: DataFrame, vocabulary: DataFrame | None = None) -
     return encode_features(derived, vocab)
 
 
+def features_by_vintage(origination: DataFrame) -> DataFrame:
+    """The feature table with each record's `vintage`, its year of first payment."""
+    derived = derive_features(filter_valid_loans(origination), vintage().alias("vintage"))
+    vocab = fit_vocabulary(derived, ENCODED_FEATURES)
+    return apply_vocabulary(derived, vocab, ENCODED_FEATURES).select(*FEATURE_NAMES, "vintage")
+
+
 @dataclass
 class FeatureOutputs:
     features_path: str

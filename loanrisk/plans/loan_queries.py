@@ -13,8 +13,8 @@ from loanrisk.operators.join import join_features_labels as join_rows
 from loanrisk.operators.dedup import latest_per_loan_month
 from loanrisk.operators.labels import default_labels, loan_flag_counts
 from loanrisk.operators.model import model_inputs
-from loanrisk.operators.split import find_split_point
-from loanrisk.plans.features import feature_table
+from loanrisk.operators.split import split_sides
+from loanrisk.plans.features import feature_table, features_by_vintage
 from loanrisk.plans.sql_parts import (
     FEATURE_CTES,
     FLAG_SQL,
@@ -45,6 +45,11 @@ def joined_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return join_rows(features, labels)
 
 
+def joined_rows_by_vintage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feature rows with their loan's label and their record's vintage."""
+    return join_rows(features_by_vintage(_orig(spark, tables_dir)), default_labels(_perf(spark, tables_dir)))
+
+
 WITH_JOINED = f"WITH {FEATURE_CTES},\n{LABELS_CTE},\n{JOINED_CTE}"
 
 JOINED_FEATURES_LABELS_SQL = f"""{WITH_JOINED}
@@ -78,10 +83,7 @@ SELECT loan_sequence_number, side FROM sides"""
 
 def split_train_test(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Side of each distinct joined loan: exactly ceil(0.3 n) loans are 'test'."""
-    joined = joined_rows(spark, tables_dir)
-    keys = joined.select(LOAN_KEY).distinct()
-    point = find_split_point(keys)
-    return keys.select(LOAN_KEY, point.side().alias("side"))
+    return split_sides(joined_rows(spark, tables_dir))
 
 
 LABEL_BALANCE_SQL = f"""WITH {FEATURE_CTES},

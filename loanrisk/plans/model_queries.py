@@ -7,15 +7,16 @@ reference SQL; the tests compare them with an independent Newton solution.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanrisk.layout import LOAN_KEY
+from loanrisk.operators.grouped_model import fit_per_group
 from loanrisk.operators.model import fit_logistic as fit_model
 from loanrisk.operators.model import predict
 from loanrisk.plans.features import build_features
 from loanrisk.plans.labels import build_labels
-from loanrisk.plans.loan_queries import WITH_JOINED, features_and_labels, joined_rows
+from loanrisk.plans.loan_queries import WITH_JOINED, features_and_labels, joined_rows, joined_rows_by_vintage
 from loanrisk.plans.sql_parts import SPLIT_CTE
 from loanrisk.plans.tables import read_table, table_path
 from loanrisk.plans.training import SplitData, split_joined
@@ -108,3 +109,13 @@ def majority_class_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("test_rows"),
         F.avg((F.col("label") == majority).cast("double")).alias("accuracy"),
     )
+
+
+def model_coefficient_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of the model fitted per year of first payment, each beside the
+    weight of the latest earlier year that has one."""
+    path = f"{new_run_dir(spark, 'model_coefficient_drift')}/rows"
+    joined_rows_by_vintage(spark, tables_dir).write.parquet(path)
+    weights = fit_per_group(spark.read.parquet(path), "vintage")
+    earlier = Window.partitionBy("term").orderBy("vintage").rowsBetween(Window.unboundedPreceding, -1)
+    return weights.withColumn("previous_weight", F.last("weight", ignorenulls=True).over(earlier))

@@ -10,8 +10,15 @@ from loanrisk.layout import LOAN_KEY
 from loanrisk.operators import metrics
 from loanrisk.operators.join import join_features_labels
 from loanrisk.operators.scorecards import load_scorecards, score_with_scorecards
-from loanrisk.plans.loan_queries import WITH_JOINED, features_and_labels
-from loanrisk.plans.sql_parts import FEATURE_CTES, SCORE_EXPR, SCORECARD_WEIGHTS_CTE
+from loanrisk.plans.loan_queries import WITH_JOINED, features_and_labels, joined_rows_by_vintage
+from loanrisk.plans.sql_parts import (
+    FEATURE_CTES,
+    JOINED_CTE,
+    LABELS_CTE,
+    SCORE_EXPR,
+    SCORECARD_WEIGHTS_CTE,
+    VINTAGE_FEATURE_CTES,
+)
 from loanrisk.plans.tables import read_table
 
 
@@ -94,3 +101,26 @@ FROM c"""
 def scorecard_precision_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall on defaults of each scorecard."""
     return metrics.precision_recall(_scored_joined(spark, tables_dir), by=["scorecard_id"])
+
+
+SCORECARD_ACCURACY_BY_VINTAGE_SQL = f"""WITH {VINTAGE_FEATURE_CTES},
+{LABELS_CTE},
+{JOINED_CTE},
+{SCORECARD_WEIGHTS_CTE}
+SELECT c.scorecard_id, f.vintage, count(*) AS n_rows,
+  avg(CASE WHEN (CASE WHEN {SCORE_EXPR} > 0 THEN 1 ELSE 0 END) = f.label THEN 1.0 ELSE 0.0 END) AS accuracy,
+  avg(CASE WHEN f.label = 0 THEN 1.0 ELSE 0.0 END) AS all_zero_accuracy
+FROM joined f CROSS JOIN cards c
+GROUP BY c.scorecard_id, f.vintage"""
+
+
+def scorecard_by_vintage_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of each scorecard per year of first payment, to see which one
+    holds up on later loans."""
+    rows = joined_rows_by_vintage(spark, tables_dir)
+    scored = score_with_scorecards(rows, _cards(spark, tables_dir), keep=("vintage", "label"))
+    return scored.groupBy("scorecard_id", "vintage").agg(
+        F.count("*").alias("n_rows"),
+        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
+        F.avg((F.col("label") == 0).cast("double")).alias("all_zero_accuracy"),
+    )

@@ -28,15 +28,19 @@ KEPT_CTE = (
 )
 
 # Business-named features of the kept records, before encoding.
-DERIVED_CTE = """derived AS (
+def _derived_cte(extra: str = "") -> str:
+    return f"""derived AS (
   SELECT credit_score,
          CAST(CASE WHEN msa > 0 THEN 1 ELSE 0 END AS INTEGER) AS metro_area,
          occupancy_status, original_cltv AS cltv, original_dti AS dti, original_ltv AS upb,
          original_interest_rate, ppm_flag AS ppm, property_type, loan_sequence_number,
          CASE WHEN super_conforming_flag = 'Y' THEN 'Y' ELSE 'N' END AS conforming_flag,
-         CASE WHEN harp_indicator = 'Y' THEN 'Y' ELSE 'N' END AS harp_indicator
+         CASE WHEN harp_indicator = 'Y' THEN 'Y' ELSE 'N' END AS harp_indicator{extra}
   FROM kept)"""
 
+
+DERIVED_CTE = _derived_cte()
+
 # Code of each category: zero-based rank among a column's distinct values.
 VOCABULARY_CTE = """vocabulary AS (
   SELECT feature, category,
@@ -49,10 +53,11 @@ VOCABULARY_CTE = """vocabulary AS (
   WHERE category IS NOT NULL)"""
 
 # The stored feature table.
-FEATURES_CTE = """features AS (
+def _features_cte(extra: str = "") -> str:
+    return f"""features AS (
   SELECT d.credit_score, d.metro_area, v1.code AS occupancy_status, d.cltv, d.dti, d.upb,
          d.original_interest_rate, v2.code AS ppm, v3.code AS property_type,
-         d.loan_sequence_number, v4.code AS conforming_flag, v5.code AS harp_indicator
+         d.loan_sequence_number, v4.code AS conforming_flag, v5.code AS harp_indicator{extra}
   FROM derived d
   LEFT JOIN vocabulary v1 ON v1.feature = 'occupancy_status' AND v1.category = d.occupancy_status
   LEFT JOIN vocabulary v2 ON v2.feature = 'ppm' AND v2.category = d.ppm
@@ -60,8 +65,21 @@ FEATURES_CTE = """features AS (
   LEFT JOIN vocabulary v4 ON v4.feature = 'conforming_flag' AND v4.category = d.conforming_flag
   LEFT JOIN vocabulary v5 ON v5.feature = 'harp_indicator' AND v5.category = d.harp_indicator)"""
 
+
+FEATURES_CTE = _features_cte()
+
 FEATURE_CTES = ",\n".join([KEPT_CTE, DERIVED_CTE, VOCABULARY_CTE, FEATURES_CTE])
 
+# The same with the year of first payment of each feature row's own record.
+VINTAGE_FEATURE_CTES = ",\n".join(
+    [
+        KEPT_CTE,
+        _derived_cte(", CAST(first_payment_date // 100 AS INTEGER) AS vintage"),
+        VOCABULARY_CTE,
+        _features_cte(", d.vintage"),
+    ]
+)
+
 # Per-loan record and flag counts, and the label.
 LABELS_CTE = f"""counts AS (
   SELECT loan_sequence_number, count(*) AS n_rows, sum({FLAG_SQL}) AS n_flagged

@@ -89,24 +89,34 @@ class VersionedTable:
     def _snapshot_path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
 
-    def latest_version(self) -> int | None:
+    def _log(self) -> DataFrame | None:
         try:
-            row = self.spark.read.parquet(self.log_path).agg(F.max("version")).first()
+            return self.spark.read.schema("version int, source string").parquet(self.log_path)
         except AnalysisException:
             return None
-        return None if row is None or row[0] is None else int(row[0])
+
+    def latest_version(self) -> int | None:
+        log = self._log()
+        return None if log is None else log.agg(F.max("version")).first()[0]
+
+    def version_of(self, source: str) -> int | None:
+        """The version committed with this `source`; None if there is none."""
+        log = self._log()
+        return None if log is None else log.where(F.col("source") == source).agg(F.min("version")).first()[0]
 
     def read(self, version: int | None = None) -> DataFrame | None:
         """The given or latest committed snapshot; None before the first commit."""
         v = self.latest_version() if version is None else version
         return None if v is None else self.spark.read.parquet(self._snapshot_path(v))
 
-    def commit(self, df: DataFrame) -> int:
-        """Store `df` as the next snapshot and make it current."""
+    def commit(self, df: DataFrame, source: str | None = None) -> int:
+        """Store `df` as the next snapshot and make it current.
+
+        `source` names what the snapshot added, for `version_of`.
+        """
         current = self.latest_version()
         version = 0 if current is None else current + 1
         df.write.mode("overwrite").parquet(self._snapshot_path(version))
-        self.spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode(
-            "append"
-        ).parquet(self.log_path)
+        entry = self.spark.createDataFrame([(version, source)], "version int, source string")
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
         return version

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from loanrisk.functions.codes import label_from_counts, monthly_default_flag
 from loanrisk.functions.features import is_valid_loan
@@ -98,48 +99,68 @@ def current_labels(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def run_streaming_period_counts(
-    spark: SparkSession,
-    where: StreamLocations,
-    max_files_per_trigger: int | None = None,
-    compact_after: bool = True,
-) -> None:
-    """Running record, flag and loan counts per reporting month.
+@dataclass
+class PeriodCountsWriter:
+    """`foreachBatch` callback adding one micro-batch to the counts per month.
 
-    Distinct loans cannot be counted exactly by a per-month counter, so the
-    state is kept per (month, loan); the per-month totals are rolled up from
-    the changelog when read.
+    The pairs of month and loan seen so far are kept as a table sorted by month,
+    so a batch is compared only with the months it has records of.  Its new
+    pairs and its counts go to folders of their own, which a replay of the
+    batch replaces; it looks only at pairs of earlier batches.
     """
+
+    root: str
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        touched = batch.groupBy(PERIOD, LOAN_KEY).agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.sum(monthly_default_flag()).cast("long").alias("n_flagged"),
+        ).persist()
+        months = [r[0] for r in touched.select(PERIOD).distinct().collect()]
+        new = touched.select(PERIOD, LOAN_KEY).where(F.col(LOAN_KEY).isNotNull())
+        if batch_id > 0:
+            seen = spark.read.schema(f"{PERIOD} int, {LOAN_KEY} string, batch int").parquet(f"{self.root}/pairs")
+            seen = seen.where(F.col("batch") < batch_id).where(F.col(PERIOD).isin(months) | F.col(PERIOD).isNull())
+            same = new[PERIOD].eqNullSafe(seen[PERIOD]) & (new[LOAN_KEY] == seen[LOAN_KEY])
+            new = new.join(seen, same, "left_anti")
+        pairs = f"{self.root}/pairs/batch={batch_id}"
+        new.repartitionByRange(PERIOD, LOAN_KEY).sortWithinPartitions(PERIOD).write.mode("overwrite").parquet(pairs)
+        added = spark.read.schema(f"{PERIOD} int, {LOAN_KEY} string").parquet(pairs)
+        none = F.lit(0).cast("long")
+        counts = touched.select(PERIOD, "n_rows", "n_flagged", none.alias("n_loans")).unionByName(
+            added.select(PERIOD, none.alias("n_rows"), none.alias("n_flagged"), F.lit(1).cast("long").alias("n_loans"))
+        )
+        _total_per_period(counts).write.mode("overwrite").parquet(f"{self.root}/counts/batch={batch_id}")
+        touched.unpersist()
+
+
+def _total_per_period(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(PERIOD).agg(*[F.sum(c).alias(c) for c in ("n_rows", "n_flagged", "n_loans")])
+
+
+def run_streaming_period_counts(
+    spark: SparkSession, where: StreamLocations, max_files_per_trigger: int | None = None
+) -> None:
+    """Running record, flag and loan counts per reporting month."""
     records = read_stream(spark, where.source, PERFORMANCE_SCHEMA, max_files_per_trigger)
-    counts = records.groupBy(PERIOD, LOAN_KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(monthly_default_flag()).cast("long").alias("n_flagged"),
-    )
     query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(ChangelogWriter(where.output))
+        records.writeStream.foreachBatch(PeriodCountsWriter(where.output))
         .option("checkpointLocation", where.checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    if compact_after:
-        compact(spark, where.output, [PERIOD, LOAN_KEY])
 
 
 def current_period_counts(spark: SparkSession, output: str) -> DataFrame:
     """Per reporting month: records, flagged records and distinct loans so far."""
-    per_loan = read_current(
-        spark,
-        output,
-        [PERIOD, LOAN_KEY],
-        f"{PERIOD} int, {LOAN_KEY} string, n_rows bigint, n_flagged bigint",
-    )
-    return per_loan.groupBy(PERIOD).agg(
-        F.sum("n_rows").cast("long").alias("n_rows"),
-        F.sum("n_flagged").cast("long").alias("n_flagged"),
-        F.count(F.lit(1)).alias("n_loans"),
-    )
+    schema = f"{PERIOD} int, n_rows bigint, n_flagged bigint, n_loans bigint"
+    try:
+        counts = spark.read.schema(schema).parquet(f"{output}/counts")
+    except AnalysisException:
+        counts = spark.createDataFrame([], schema)
+    return _total_per_period(counts)
 
 
 def run_streaming_scores(

@@ -54,20 +54,33 @@ def test_incremental_labels_survive_a_restart(spark, tmp_path):
     _frame(spark, RECORDS).write.partitionBy("source_file").parquet(str(tmp_path / "d"))
     deliveries = spark.read.schema(PERFORMANCE_SCHEMA).parquet(str(tmp_path / "d"))
     job = IncrementalLabels(spark, str(tmp_path / "labels"))
-    names = job.file_names(deliveries)
     assert job.run(deliveries, max_files=1) == ["f1"]
-    # An interrupted write of the next file: part of its counts, no total row.
-    partial = spark.createDataFrame(
-        [("A", 1, 1, False)], "loan_sequence_number string, n_rows bigint, n_flagged bigint, is_total boolean"
-    )
+    # A write of the next file that stopped before the file was committed.
+    partial = spark.createDataFrame([("A", 1, 1)], "loan_sequence_number string, n_rows bigint, n_flagged bigint")
     partial.write.mode("overwrite").parquet(job._folder("f2"))
-    assert job.committed_files(names) == ["f1"]
+    assert job.committed_files() == {"f1"}
     assert job.run(deliveries) == ["f2", "f3"]
     assert job.run(deliveries) == []
-    got = {r[0]: (r[1], r[2], r[3]) for r in job.labels(names).collect()}
+    got = {r[0]: (r[1], r[2], r[3]) for r in job.labels().collect()}
     assert got == _expected(RECORDS)
 
 
+def test_records_without_a_file_name_are_counted(spark, scratch):
+    records = [r[:12] + (None if r[12] == "f2" else r[12], r[13]) for r in RECORDS]
+    job = IncrementalLabels(spark, scratch)
+    assert job.run(_frame(spark, records)) == ["f1", "f3", None]
+    assert job.run(_frame(spark, records)) == []
+    assert {r[0]: (r[1], r[2], r[3]) for r in job.labels().collect()} == _expected(RECORDS)
+
+
+def test_merging_a_delivery_again_changes_nothing(spark, scratch):
+    table = VersionedTable(spark, scratch)
+    assert upsert_labels(table, _frame(spark, RECORDS[:5]), "may") == 0
+    assert upsert_labels(table, _frame(spark, RECORDS[5:]), "june") == 1
+    assert upsert_labels(table, _frame(spark, RECORDS[:5]), "may") == 0
+    assert {r[0]: (r[1], r[2], r[3]) for r in table.read().collect()} == _expected(RECORDS)
+
+
 def test_upsert_labels_updates_touched_and_keeps_others(spark, tmp_path):
     df = _frame(spark, RECORDS)
     cutoff = F.lit("2010-03-15 00:00:00").cast("timestamp_ntz")
@@ -116,9 +129,14 @@ def test_streaming_labels_resume_without_double_counting(spark, tmp_path):
 
 
 def test_streaming_period_counts(spark, tmp_path):
+    """Repeated and late records, a restart and a replayed batch count once."""
     where = streaming.StreamLocations(str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp"))
-    _stream_files(spark, RECORDS, where.source, [[0, 1, 2], [3, 4, 5, 6], [7, 8, 9]])
-    streaming.run_streaming_period_counts(spark, where, max_files_per_trigger=2)
+    _stream_files(spark, RECORDS, where.source, [[0, 1, 2], [3, 4, 5, 6]])
+    streaming.run_streaming_period_counts(spark, where, max_files_per_trigger=1)
+    _stream_files(spark, RECORDS, where.source, [[7, 8, 9]])
+    streaming.run_streaming_period_counts(spark, where)
+    streaming.run_streaming_period_counts(spark, where)  # nothing new
+    streaming.PeriodCountsWriter(where.output)(_frame(spark, RECORDS[7:]), 2)
     got = {r[0]: (r[1], r[2], r[3]) for r in streaming.current_period_counts(spark, where.output).collect()}
     exp = defaultdict(lambda: [0, 0, set()])
     for r in RECORDS:
@@ -149,11 +167,10 @@ def test_incremental_labels_with_concurrent_files(spark, tmp_path):
     _frame(spark, RECORDS).write.partitionBy("source_file").parquet(str(tmp_path / "d"))
     deliveries = spark.read.schema(PERFORMANCE_SCHEMA).parquet(str(tmp_path / "d"))
     job = IncrementalLabels(spark, str(tmp_path / "labels"), parallel_files=3)
-    names = job.file_names(deliveries)
-    assert sorted(job.run(deliveries)) == ["f1", "f2", "f3"]
-    got = {r[0]: (r[1], r[2], r[3]) for r in job.write_labels(names).collect()}
+    assert job.run(deliveries) == ["f1", "f2", "f3"]
+    got = {r[0]: (r[1], r[2], r[3]) for r in job.write_labels().collect()}
     assert got == _expected(RECORDS)
-    assert sorted(r[0] for r in spark.read.parquet(str(tmp_path / "labels" / "committed_files")).collect()) == names
+    assert job.committed_files() == {"f1", "f2", "f3"}
 
 
 def test_half_written_snapshot_is_ignored(spark, scratch):

@@ -62,6 +62,7 @@ CASES = [
     (sq.score_with_scorecard, sq.SCORECARD_SCORES_SQL),
     (sq.scorecard_confusion_matrix, sq.SCORECARD_CONFUSION_SQL),
     (sq.scorecard_accuracy, sq.SCORECARD_ACCURACY_SQL),
+    (sq.scorecard_by_vintage_accuracy, sq.SCORECARD_ACCURACY_BY_VINTAGE_SQL),
     (sq.scorecard_precision_recall, sq.SCORECARD_PRECISION_RECALL_SQL),
 ]
 

@@ -136,3 +136,30 @@ def test_precision_recall_null_on_zero_denominator(spark):
     row = metrics.precision_recall(df).first()
     assert (row["tp"], row["fp"], row["fn"]) == (0, 0, 1)
     assert row["precision"] is None and row["recall"] == 0.0
+
+
+def test_weights_per_vintage_match_newton_solution(spark, small_dir):
+    from loanrisk.plans.loan_queries import joined_rows_by_vintage
+    from loanrisk.plans.model_queries import model_coefficient_drift
+
+    rows = joined_rows_by_vintage(spark, small_dir).toPandas()
+    got = {(r["vintage"], r["term"]): r for r in model_coefficient_drift(spark, small_dir).collect()}
+    terms = ["intercept", *PREDICTORS]
+    assert len(got) == rows["vintage"].nunique() * len(terms)
+    previous = dict.fromkeys(terms)
+    for vintage, part in sorted(rows.groupby("vintage")):
+        x, y = part[PREDICTORS].to_numpy(float), part["label"].to_numpy(float)
+        for i, term in enumerate(terms):
+            row = got[vintage, term]
+            assert row["n_rows"] == len(part)
+            assert row["previous_weight"] == previous[term]
+            if len(set(y)) < 2:
+                assert row["weight"] is None
+            else:
+                previous[term] = row["weight"]
+        if len(set(y)) == 2:
+            weights = np.array([got[vintage, t]["weight"] for t in terms])
+            xa = np.column_stack([np.ones(len(x)), x])
+            slope = xa.T @ (1 / (1 + np.exp(-(xa @ weights))) - y) + np.r_[0, weights[1:]]
+            assert np.abs(slope).max() < 1e-4 * np.abs(xa).sum(axis=0).max()
+            assert np.abs(slope[0]) < 1e-5
