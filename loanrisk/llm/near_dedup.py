@@ -19,13 +19,17 @@ SIMILARITY_PERCENT = 75
 BAND_ROWS = 3
 # Sets that agree in fewer components are far below the threshold (more than 4 deviations).
 LEAST_AGREEING = COMPONENTS // 2
-# Members of a bucket that agree in so many components are taken for similar until verified.
+# The smallest hashes of a set are a random sample of it; smaller sets are sampled whole.
+SAMPLE = 256
+DEVIATIONS = 4.5
+_WHOLE = 2**32 - 1
+# A member is close to a leader that it agrees with in so many components.
 CLOSE = 54
 FIRST_LEADERS = 16
 # Buckets with more members are first searched in pieces of about this size.
 PIECE_ROWS = 20_000
 
-_SUMMARY = "id long, n_shingles long, set_low long, set_high long, signature binary, buckets array<long>"
+_SUMMARY = "id long, n_shingles long, set_low long, set_high long, signature binary, sample binary, buckets array<long>"
 
 
 def _row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -43,6 +47,7 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Equal sets have equal sums of two independent hashes of their elements.
             low = _row_sums(sets * np.uint64(0xD6E8FEB86659FD93) ^ (sets >> np.uint64(29)), bounds)
             high = _row_sums((sets ^ np.uint64(0x5851F42D4C957F2D)) * (sets | np.uint64(1)), bounds)
+            tops = (sets >> np.uint64(32)).astype(np.uint32)
             small = np.ascontiguousarray((values ^ (values >> np.uint64(23))).astype(np.uint8))
             yield pa.RecordBatch.from_arrays(
                 [
@@ -51,11 +56,12 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(low.view(np.int64)),
                     pa.array(high.view(np.int64)),
                     pa.array([row.tobytes() for row in small], pa.binary()),
+                    pa.array([tops[lo : min(lo + SAMPLE, hi)].tobytes() for lo, hi in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary()),
                     pa.ListArray.from_arrays(
                         pa.array(np.arange(len(sizes) + 1) * buckets.shape[1], pa.int32()), pa.array(buckets.ravel())
                     ),
                 ],
-                ["id", "n_shingles", "set_low", "set_high", "signature", "buckets"],
+                ["id", "n_shingles", "set_low", "set_high", "signature", "sample", "buckets"],
             )
 
 
@@ -72,37 +78,84 @@ def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             )
 
 
-class _Leaders:
-    """Members of one bucket that later members are compared with, in clusters.
+class _Bucket:
+    """Members of one bucket, in clusters of those that are surely linked.
 
-    A new member needs one link to a cluster that it is close to, and is compared
-    with every leader outside it that may be similar.  The first members all lead;
-    later ones only where no leader is close.
+    A new member needs one link to each cluster that it belongs with, so members
+    of the same cluster are not compared again.  Some members also lead: the first
+    ones, and later ones that no leader is close to.
     """
 
     def __init__(self, bucket: tuple[int, int]) -> None:
         self.bucket, self.count = bucket, 0
         self.ids, self.clusters = np.zeros(FIRST_LEADERS, np.int64), np.zeros(FIRST_LEADERS, np.int64)
+        self.leads, self.cuts = np.zeros(FIRST_LEADERS, bool), np.zeros(FIRST_LEADERS, np.uint32)
+        self.sizes = np.zeros(FIRST_LEADERS, np.int64)
         self.signatures = np.zeros((FIRST_LEADERS, COMPONENTS), np.uint8)
-
-    def add(self, member: int, signature: np.ndarray) -> np.ndarray:
-        """The leaders to compare a new member with.  It may become one itself."""
-        agreeing = (self.signatures[: self.count] == signature).sum(axis=1)
-        clusters = self.clusters[: self.count]
-        near, own = np.flatnonzero(agreeing >= CLOSE), self.count
-        if len(near):
-            joined, first = np.unique(clusters[near], return_index=True)
-            own, near = int(joined[0]), near[first]
+        self.samples: list[np.ndarray] = []
+
+    def leaders(self) -> np.ndarray:
+        return self.ids[: self.count][self.leads[: self.count]]
+
+    def _similarity(self, sample: np.ndarray, cut: int, others: np.ndarray, common) -> tuple[np.ndarray, np.ndarray]:
+        """Similarity to other members, and how far it may be off (0 where samples are whole sets).
+
+        `common` tells which values are in `sample`.
+        """
+        values = np.concatenate([self.samples[i] for i in others])
+        starts = np.cumsum(self.sizes[others]) - self.sizes[others]
+        cuts, within = self.cuts[others], values <= cut
+        shared = np.add.reduceat(common(values) & within, starts, dtype=np.int32)
+        sampled = np.add.reduceat(within, starts, dtype=np.int32) + np.searchsorted(sample, cuts, side="right")
+        either = np.maximum(sampled - shared, 1)
+        whole = (cuts == _WHOLE) & (cut == _WHOLE)
+        return shared / either, np.where(whole, 0, DEVIATIONS * np.sqrt(0.75 * 0.25 / either))
+
+    def _possible(self, sample: np.ndarray, cut: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The other members that may be similar, and the least similarity that each surely has."""
+        least = SIMILARITY_PERCENT / 100
+        marks = np.zeros(1 << 16, bool)
+        marks[sample & 0xFFFF] = True
+        # A quick look that can only find too many common values leaves few members for the exact one.
+        for common in (
+            lambda values: marks[values & 0xFFFF],
+            lambda values: sample[np.minimum(np.searchsorted(sample, values), len(sample) - 1)] == values,
+        ):
+            if not len(others):
+                return others, np.zeros(0)
+            similarity, error = self._similarity(sample, cut, others, common)
+            near = similarity + error >= least
+            others, surely = others[near], (similarity - error)[near]
+        return others, surely
+
+    def add(self, member: int, signature: np.ndarray, sample: np.ndarray, cut: int) -> list[int]:
+        """Add a member and return those to verify it with."""
+        n = own = self.count
+        agreeing = (self.signatures[:n] == signature).sum(axis=1)
+        clusters, partners = self.clusters[:n], []
+        alike = np.flatnonzero(agreeing >= LEAST_AGREEING)
+        alike = alike[np.argsort(-agreeing[alike], kind="stable")]
+        # The most promising member of each cluster first, then all of the clusters left.
+        for others in (alike[np.unique(clusters[alike], return_index=True)[1]], alike):
+            others = others[clusters[others] != own]
+            if not len(others):
+                break
+            possible, surely = self._possible(sample, cut, others)
+            sure = possible[np.argsort(-surely, kind="stable")][: np.count_nonzero(surely >= SIMILARITY_PERCENT / 100)]
+            joined, first = np.unique(clusters[sure], return_index=True)
+            partners += self.ids[sure[first]].tolist()
             clusters[np.isin(clusters, joined)] = own
-        others = np.flatnonzero((agreeing >= LEAST_AGREEING) & (clusters != own))
-        partners = self.ids[np.concatenate([near, others])]
-        if self.count < FIRST_LEADERS or not len(near):
-            if self.count == len(self.ids):
-                self.ids, self.clusters = np.tile(self.ids, 2), np.tile(self.clusters, 2)
-                self.signatures = np.tile(self.signatures, (2, 1))
-            self.ids[self.count], self.clusters[self.count] = member, own
-            self.signatures[self.count] = signature
-            self.count += 1
+        else:
+            partners += self.ids[possible[clusters[possible] != own]].tolist()
+        if n == len(self.ids):
+            for name in ("ids", "clusters", "leads", "cuts", "sizes", "signatures"):
+                values = getattr(self, name)
+                setattr(self, name, np.concatenate([values, np.zeros_like(values)]))
+        self.leads[n] = n < FIRST_LEADERS or not (agreeing[self.leads[:n]] >= CLOSE).any()
+        self.ids[n], self.clusters[n], self.cuts[n], self.signatures[n] = member, own, cut, signature
+        self.sizes[n] = len(sample)
+        self.samples.append(sample)
+        self.count += 1
         return partners
 
 
@@ -112,34 +165,35 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     A piece of a larger bucket also gives its leaders (rows without `b`), to be
     compared with those of the other pieces.
     """
-    leaders = None
+    found = None
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("bucket", pa.int64())])
 
     def batch_of(rows: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
 
     def last_leaders() -> list[tuple]:
-        if leaders is None or leaders.bucket[1] < 0:
+        if found is None or found.bucket[1] < 0:
             return []
-        return [(int(i), None, leaders.bucket[0]) for i in leaders.ids[: leaders.count]]
+        return [(int(i), None, found.bucket[0]) for i in found.leaders()]
 
     for batch in batches:
         out: list[tuple] = []
-        buckets, pieces, ids = (batch.column(i).to_pylist() for i in range(3))
-        for bucket, piece, member, signature in zip(buckets, pieces, ids, batch.column(3).to_pylist(), strict=True):
-            if leaders is None or leaders.bucket != (bucket, piece):
+        for bucket, piece, member, n_shingles, signature, sample in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            if found is None or found.bucket != (bucket, piece):
                 out += last_leaders()
-                leaders = _Leaders((bucket, piece))
-            partners = leaders.add(member, np.frombuffer(signature, np.uint8))
-            out += [(min(member, int(p)), max(member, int(p)), bucket) for p in partners if p != member]
+                found = _Bucket((bucket, piece))
+            values = np.frombuffer(sample, np.uint32)
+            cut = _WHOLE if n_shingles <= SAMPLE else int(values[-1])
+            partners = found.add(member, np.frombuffer(signature, np.uint8), values, cut)
+            out += [(min(member, p), max(member, p), bucket) for p in partners if p != member]
         yield batch_of(out)
     yield batch_of(last_leaders())
 
 
 def _search_buckets(members: DataFrame) -> DataFrame:
-    """Run `_candidates` over (bucket, piece, id, signature)."""
+    """Run `_candidates` over members with their signatures and samples."""
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = members.select("bucket", "piece", "id", "signature").repartition(partitions, "bucket", "piece")
+    dealt = members.select("bucket", "piece", "id", "n_shingles", "signature", "sample").repartition(partitions, "bucket", "piece")
     ordered = dealt.sortWithinPartitions("bucket", "piece", F.xxhash64("id"), "id")
     return ordered.mapInArrow(_candidates, "a long, b long, bucket long")
 
@@ -166,8 +220,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     null id, which are all kept.
 
     Documents with equal sets are one class, represented by its smallest id.
-    Classes that share a band of their signatures are candidates, and each
-    candidate pair is verified on its full sets before it links.
+    Classes that share a band of their signatures are candidates.  Samples of their
+    sets rule out most pairs and those that would only link a cluster once more;
+    each pair left is verified on its full sets before it links.
     """
     source = docs.select(docs[f"`{id_column}`"].cast("long").alias("id"), docs[f"`{text_column}`"].alias("text"))
     summary = store(source.mapInArrow(_summarise, _SUMMARY), "near-dedup")
@@ -186,7 +241,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .withColumn("piece", F.when(pieces > 1, F.pmod(F.xxhash64("id", F.lit("piece")), pieces)).otherwise(-1).cast("int"))
         .select("bucket", "piece", "id")
     )
-    sketches = unique.select("id", "signature")
+    sketches = unique.select("id", "n_shingles", "signature", "sample")
     found = store(_search_buckets(members.join(sketches, "id")), "near-dedup")
     pairs = found.filter("b is not null").select("a", "b")
     between = found.filter("b is null").select("bucket", F.lit(-1).alias("piece"), F.col("a").alias("id"))
