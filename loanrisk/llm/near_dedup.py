@@ -20,7 +20,7 @@ BAND_ROWS = 3
 # Sets that agree in fewer components are far below the threshold (more than 4 deviations).
 LEAST_AGREEING = COMPONENTS // 2
 # The smallest hashes of a set are a random sample of it; smaller sets are sampled whole.
-SAMPLE = 256
+SAMPLE = 1024
 DEVIATIONS = 4.5
 _WHOLE = 2**32 - 1
 # A member is close to a leader that it agrees with in so many components.

@@ -137,17 +137,16 @@ def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-@pytest.mark.parametrize("sample", [256, 40])
-def test_large_group_around_the_threshold(spark, monkeypatch, sample):
-    """Variants of one text whose pairs lie on both sides of the threshold, also where samples are partial."""
-    monkeypatch.setattr(near_dedup, "SAMPLE", sample)
+@pytest.mark.parametrize("length", [120, near_dedup.SAMPLE * 3 // 2])
+def test_large_group_around_the_threshold(spark, length):
+    """Variants of one text whose pairs lie on both sides of the threshold; samples of the longer ones are partial."""
     draw = random.Random(4)
-    base = [f"w{i}" for i in range(120)]
+    base = [f"w{i}" for i in range(length)]
     rows = []
     for i in range(150):
         text = list(base)
-        for _ in range(draw.randint(0, 6)):
-            text[draw.randrange(120)] = f"x{draw.randrange(10**6)}"
+        for _ in range(draw.randint(0, length // 20)):
+            text[draw.randrange(length)] = f"x{draw.randrange(10**6)}"
         rows.append((i, " ".join(text), "en", "a", 0, ""))
     frame = spark.createDataFrame([(r[0], r[1]) for r in rows], "doc_id long, text string")
     want = _components(rows)
