@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.llm.components import connected_components
 from loanrisk.llm.storage import store
-from loanrisk.llm.superminhash import COMPONENTS, SHINGLE, bands, shingle_sets, signatures
+from loanrisk.llm.superminhash import COMPONENTS, bands, shingle_sets, signatures
 from loanrisk.llm.words import words
 
 SIMILARITY_PERCENT = 75
