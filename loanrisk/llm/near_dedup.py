@@ -23,11 +23,9 @@ LEAST_AGREEING = COMPONENTS // 2
 SAMPLE = 1024
 DEVIATIONS = 4.5
 _WHOLE = 2**32 - 1
-# A member is close to a leader that it agrees with in so many components.
-CLOSE = 54
-FIRST_LEADERS = 16
-# Buckets with more members are first searched in pieces of about this size.
+# Larger buckets are cut into halves of such a piece, and any two halves are searched together.
 PIECE_ROWS = 20_000
+_ROOM = 16
 
 _SUMMARY = "id long, n_shingles long, set_low long, set_high long, signature binary, sample binary, buckets array<long>"
 
@@ -79,24 +77,20 @@ def _shingle_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 class _Bucket:
-    """Members of one bucket, in clusters of those that are surely linked.
+    """Members of one bucket, or of two halves of it, in clusters of those that are surely linked.
 
-    A new member needs one link to each cluster that it belongs with, so members
-    of the same cluster are not compared again.  Some members also lead: the first
-    ones, and later ones that no leader is close to.
+    A member needs one link to each cluster that it belongs with, so members of
+    the same cluster are not compared again.
     """
 
-    def __init__(self, bucket: tuple[int, int]) -> None:
-        self.bucket, self.count = bucket, 0
-        self.ids, self.clusters = np.zeros(FIRST_LEADERS, np.int64), np.zeros(FIRST_LEADERS, np.int64)
-        self.leads, self.cuts = np.zeros(FIRST_LEADERS, bool), np.zeros(FIRST_LEADERS, np.uint32)
-        self.sizes = np.zeros(FIRST_LEADERS, np.int64)
-        self.signatures = np.zeros((FIRST_LEADERS, COMPONENTS), np.uint8)
+    def __init__(self, key: tuple[int, int, int]) -> None:
+        self.key, self.count = key, 0
+        self.ids, self.clusters = np.zeros(_ROOM, np.int64), np.zeros(_ROOM, np.int64)
+        self.halves, self.cuts = np.zeros(_ROOM, np.int32), np.zeros(_ROOM, np.uint32)
+        self.sizes = np.zeros(_ROOM, np.int64)
+        self.signatures = np.zeros((_ROOM, COMPONENTS), np.uint8)
         self.samples: list[np.ndarray] = []
 
-    def leaders(self) -> np.ndarray:
-        return self.ids[: self.count][self.leads[: self.count]]
-
     def _similarity(self, sample: np.ndarray, cut: int, others: np.ndarray, common) -> tuple[np.ndarray, np.ndarray]:
         """Similarity to other members, and how far it may be off (0 where samples are whole sets).
 
@@ -128,13 +122,14 @@ class _Bucket:
             others, surely = others[near], (similarity - error)[near]
         return others, surely
 
-    def add(self, member: int, signature: np.ndarray, sample: np.ndarray, cut: int) -> list[int]:
-        """Add a member and return those to verify it with."""
-        n = own = self.count
-        agreeing = (self.signatures[:n] == signature).sum(axis=1)
-        clusters, partners = self.clusters[:n], []
+    def _link(self, n: int, lo: int, hi: int) -> list[int]:
+        """Link member `n` to those from `lo` up to `hi`, and return the ones to verify it with."""
+        agreeing = (self.signatures[lo:hi] == self.signatures[n]).sum(axis=1)
+        clusters, partners = self.clusters[: self.count], []
+        own, sample, cut = clusters[n], self.samples[n], int(self.cuts[n])
         alike = np.flatnonzero(agreeing >= LEAST_AGREEING)
-        alike = alike[np.argsort(-agreeing[alike], kind="stable")]
+        alike = lo + alike[np.argsort(-agreeing[alike], kind="stable")]
+        alike = alike[clusters[alike] != own]
         # The most promising member of each cluster first, then all of the clusters left.
         for others in (alike[np.unique(clusters[alike], return_index=True)[1]], alike):
             others = others[clusters[others] != own]
@@ -147,55 +142,80 @@ class _Bucket:
             clusters[np.isin(clusters, joined)] = own
         else:
             partners += self.ids[possible[clusters[possible] != own]].tolist()
+        return partners
+
+    def add(self, member: int, half: int, signature: np.ndarray, sample: np.ndarray, cut: int) -> list[int]:
+        """Add a member and return those of its half to verify it with."""
+        n = self.count
         if n == len(self.ids):
-            for name in ("ids", "clusters", "leads", "cuts", "sizes", "signatures"):
+            for name in ("ids", "clusters", "halves", "cuts", "sizes", "signatures"):
                 values = getattr(self, name)
                 setattr(self, name, np.concatenate([values, np.zeros_like(values)]))
-        self.leads[n] = n < FIRST_LEADERS or not (agreeing[self.leads[:n]] >= CLOSE).any()
-        self.ids[n], self.clusters[n], self.cuts[n], self.signatures[n] = member, own, cut, signature
+        self.ids[n], self.clusters[n], self.halves[n], self.cuts[n], self.signatures[n] = member, n, half, cut, signature
         self.sizes[n] = len(sample)
         self.samples.append(sample)
         self.count += 1
-        return partners
+        return self._link(n, int(np.searchsorted(self.halves[:n], half)), n)
 
+    def between(self) -> Iterator[tuple[int, list[int]]]:
+        """Each member of the second half, with those of the first to verify it with."""
+        second = int(np.searchsorted(self.halves[: self.count], self.halves[0], side="right")) if self.count else 0
+        for n in range(second, self.count):
+            yield int(self.ids[n]), self._link(n, 0, second)
 
-def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs to verify, from members sorted by bucket and piece.
 
-    A piece of a larger bucket also gives its leaders (rows without `b`), to be
-    compared with those of the other pieces.
-    """
+def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs to verify, from members sorted by bucket, pair of halves and half."""
     found = None
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("bucket", pa.int64())])
 
-    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([dict(zip(schema.names, r, strict=True)) for r in rows], schema)
-
-    def last_leaders() -> list[tuple]:
-        if found is None or found.bucket[1] < 0:
-            return []
-        return [(int(i), None, found.bucket[0]) for i in found.leaders()]
+    def batch_of(rows: list[tuple[int, list[int]]]) -> pa.RecordBatch:
+        pairs = [(min(m, p), max(m, p)) for m, partners in rows for p in partners if p != m]
+        low, high = zip(*pairs, strict=True) if pairs else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(low, pa.int64()), pa.array(high, pa.int64())], ["a", "b"])
 
     for batch in batches:
-        out: list[tuple] = []
-        for bucket, piece, member, n_shingles, signature, sample in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            if found is None or found.bucket != (bucket, piece):
-                out += last_leaders()
-                found = _Bucket((bucket, piece))
+        out: list[tuple[int, list[int]]] = []
+        for bucket, piece, other, half, member, n_shingles, signature, sample in zip(
+            *(c.to_pylist() for c in batch.columns), strict=True
+        ):
+            if found is None or found.key != (bucket, piece, other):
+                if found is not None:
+                    out += found.between()
+                found = _Bucket((bucket, piece, other))
             values = np.frombuffer(sample, np.uint32)
             cut = _WHOLE if n_shingles <= SAMPLE else int(values[-1])
-            partners = found.add(member, np.frombuffer(signature, np.uint8), values, cut)
-            out += [(min(member, p), max(member, p), bucket) for p in partners if p != member]
+            out.append((member, found.add(member, half, np.frombuffer(signature, np.uint8), values, cut)))
         yield batch_of(out)
-    yield batch_of(last_leaders())
+    if found is not None:
+        yield batch_of(list(found.between()))
+
+
+def _pair_halves(entries: DataFrame) -> DataFrame:
+    """Deal the members of each bucket to groups of at most about PIECE_ROWS.
+
+    Any two members of a bucket meet in a group.  A large bucket is cut into
+    halves of a piece by a hash of the id, and each pair of halves (`piece`,
+    `other`) is a group.
+    """
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
+    halves = F.when(F.col("members") > PIECE_ROWS, F.ceil(2 * F.col("members") / PIECE_ROWS)).otherwise(1).cast("int")
+    dealt = entries.join(shared, "bucket").select("bucket", "id", halves.alias("halves"))
+    dealt = dealt.withColumn("half", F.pmod(F.xxhash64("id", F.lit("half")), F.col("halves")).cast("int"))
+    others = F.when(F.col("halves") == 1, F.array(F.lit(0))).otherwise(
+        F.array_remove(F.sequence(F.lit(0), F.col("halves") - 1), F.col("half"))
+    )
+    return dealt.select("bucket", "id", "half", F.explode(others).alias("with")).select(
+        "bucket", F.least("half", "with").alias("piece"), F.greatest("half", "with").alias("other"), "half", "id"
+    )
 
 
 def _search_buckets(members: DataFrame) -> DataFrame:
     """Run `_candidates` over members with their signatures and samples."""
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = members.select("bucket", "piece", "id", "n_shingles", "signature", "sample").repartition(partitions, "bucket", "piece")
-    ordered = dealt.sortWithinPartitions("bucket", "piece", F.xxhash64("id"), "id")
-    return ordered.mapInArrow(_candidates, "a long, b long, bucket long")
+    group = ["bucket", "piece", "other"]
+    dealt = members.select(*group, "half", "id", "n_shingles", "signature", "sample").repartition(partitions, *group)
+    ordered = dealt.sortWithinPartitions(*group, "half", F.xxhash64("id"), "id")
+    return ordered.mapInArrow(_candidates, "a long, b long")
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,20 +254,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     unique = named.join(first, ["id", "set_low", "set_high", "n_shingles"])
 
     entries = unique.select(F.explode("buckets").alias("bucket"), "id")
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    pieces = F.ceil(F.col("members") / PIECE_ROWS).cast("int")
-    members = (
-        entries.join(shared, "bucket")
-        .withColumn("piece", F.when(pieces > 1, F.pmod(F.xxhash64("id", F.lit("piece")), pieces)).otherwise(-1).cast("int"))
-        .select("bucket", "piece", "id")
-    )
     sketches = unique.select("id", "n_shingles", "signature", "sample")
-    found = store(_search_buckets(members.join(sketches, "id")), "near-dedup")
-    pairs = found.filter("b is not null").select("a", "b")
-    between = found.filter("b is null").select("bucket", F.lit(-1).alias("piece"), F.col("a").alias("id"))
-    if not between.isEmpty():
-        pairs = pairs.union(_search_buckets(between.join(sketches, "id")).select("a", "b"))
-    pairs = store(pairs.distinct(), "near-dedup")
+    pairs = store(_search_buckets(_pair_halves(entries).join(sketches, "id")).distinct(), "near-dedup")
 
     involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = store(source.join(involved, "id", "left_semi").mapInArrow(_shingle_lists, "id long, shingles array<long>"), "near-dedup")

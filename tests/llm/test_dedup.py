@@ -64,7 +64,7 @@ def _components(rows):
 
 @pytest.mark.parametrize("piece_rows", [20_000, 8])
 def test_near_duplicates(spark, monkeypatch, piece_rows):
-    """With small pieces, large buckets are searched in two steps."""
+    """With small pieces, large buckets are searched in pairs of halves."""
     monkeypatch.setattr(near_dedup, "PIECE_ROWS", piece_rows)
     draw = random.Random(9)
     rows = odd_rows()
@@ -137,9 +137,11 @@ def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+@pytest.mark.parametrize("piece_rows", [20_000, 30])
 @pytest.mark.parametrize("length", [120, near_dedup.SAMPLE * 3 // 2])
-def test_large_group_around_the_threshold(spark, length):
+def test_large_group_around_the_threshold(spark, monkeypatch, length, piece_rows):
     """Variants of one text whose pairs lie on both sides of the threshold; samples of the longer ones are partial."""
+    monkeypatch.setattr(near_dedup, "PIECE_ROWS", piece_rows)
     draw = random.Random(4)
     base = [f"w{i}" for i in range(length)]
     rows = []
