@@ -154,3 +154,21 @@ def test_large_group_around_the_threshold(spark, monkeypatch, length, piece_rows
     want = _components(rows)
     assert 1 < len(set(want.values())) < 150
     assert {r["id"]: r["component_id"] for r in near_duplicates(frame).collect()} == want
+
+
+def test_pages_on_one_template_are_searched_in_bounded_groups(spark, monkeypatch):
+    """Pages that share half of their text share buckets, but hardly any are near copies."""
+    monkeypatch.setattr(near_dedup, "PIECE_ROWS", 40)
+    search, largest = near_dedup._search_buckets, []
+
+    def measured(members):
+        keys = [c for c in ("bucket", "piece", "other") if c in members.columns]
+        largest.append(members.groupBy(keys).count().agg({"count": "max"}).first()[0])
+        return search(members)
+
+    monkeypatch.setattr(near_dedup, "_search_buckets", measured)
+    template = " ".join(f"t{i}" for i in range(200))
+    rows = [(i, f"{template} " + " ".join(f"p{i}x{k}" for k in range(70))) for i in range(300)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r["kept"] for r in got)
+    assert max(largest) <= 2 * 40
