@@ -19,6 +19,8 @@ DICTIONARY_BYTES = 16 * 1024
 EXCERPT_CHARS = 1000
 SAMPLE_PER_LANGUAGE = 32
 LEVEL = 6
+# A dictionary mostly helps at the start, so texts are compressed in pieces of its size.
+PIECE_BYTES = DICTIONARY_BYTES
 UNKNOWN = "und"
 
 _LETTER = re.compile(r"[^\W\d_]")
@@ -78,7 +80,8 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
     """A struct of `language` and `margin` for each text.
 
     `margin` is the share of bytes that the best dictionary saves over the
-    second best, from 0 to 1.  A text that is null or has no letter gets
+    second best, from 0 to 1.  Long texts are compressed in pieces, each with the
+    whole dictionary, so that the margin does not shrink with length.  A text that is null or has no letter gets
     `und` and 0; so does every text when no language was learned.  With a
     single language the margin is 1.
     """
@@ -94,7 +97,8 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
                 margins.append(0.0)
                 continue
             data = content.lower().encode()
-            sizes = sorted((len(c.compress(data)), language) for language, c in compressors.items())
+            pieces = [data[k : k + PIECE_BYTES] for k in range(0, len(data), PIECE_BYTES)]
+            sizes = sorted((sum(len(c.compress(p)) for p in pieces), language) for language, c in compressors.items())
             languages.append(sizes[0][1])
             margins.append(1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0)
         return pa.StructArray.from_arrays(

@@ -86,6 +86,20 @@ def test_languages_held_out(spark):
     assert {r[0]["language"] for r in docs.limit(5).select(identify_language(F.col("text"), nothing)).collect()} == {"und"}
 
 
+def test_long_texts_keep_their_margin(spark):
+    """A text of some megabytes is as clearly in its language as a short one."""
+    draw = random.Random(6)
+    words = {c: ["".join(draw.choices(letters, k=draw.randint(3, 9))) for _ in range(500)] for c, letters in {"aa": "abcdefghij", "bb": "efghijklmn"}.items()}
+    rows = [(i, " ".join(draw.choices(words[c], k=200)), c) for i in range(40) for c in words]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = [(c, n, " ".join(draw.choices(words[c], k=n))) for c in words for n in (1000, 400_000)]
+    found = identify_language(F.col("text"), model).alias("f")
+    got = {(r["lang"], r["n"]): r["f"] for r in spark.createDataFrame(texts, "lang string, n long, text string").select("lang", "n", found).collect()}
+    for c in words:
+        assert got[c, 1000]["language"] == got[c, 400_000]["language"] == c
+        assert got[c, 400_000]["margin"] > got[c, 1000]["margin"] / 4
+
+
 @pytest.mark.parametrize("frequent", [1 << 16, 5])
 def test_word_counts_and_scores(spark, frequent):
     """Counts that are sent to tasks and counts that are joined give the same."""
