@@ -10,7 +10,9 @@ is narrowed without losing a match:
    anchor; together they are a segment of about 135 bytes.
 2. Of segments with equal content, all but the earliest are repeated.
 3. The earliest ones that share an anchor but not their content are sorted into
-   suffix arrays, where equal 100-byte strings are neighbours.
+   suffix arrays, where equal 100-byte strings are neighbours.  Where an anchor
+   has very many of them, the first place of each string is looked up by its
+   digest instead, so that no task gathers the places of a common string.
 """
 
 from __future__ import annotations
@@ -37,7 +39,7 @@ _BASE = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
 # Bytes of segments sorted together, unless one anchor has more.
 _SORTED_BYTES = 2 << 20
-# An anchor with more different segments is split by the strings around it.
+# The strings of an anchor with more different segments are compared by digest.
 MOST_SEGMENTS = 20_000
 
 _OCCURRENCES = "anchor long, content long, id long, start long, strings int, repeated boolean"
@@ -187,36 +189,49 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the segments wanted from each text.
-
-    Where an anchor has very many segments, each string goes out on its own, under
-    its own hash.
-    """
+    """The bytes of the segments wanted from each text."""
     unpack = zstandard.ZstdDecompressor()
     for batch in batches:
         keys, ids, starts, strings, contents = [], [], [], [], []
         for owner, packed, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
             text = unpack.decompress(packed.as_buffer())
             for segment in wanted:
-                lo, count = segment["start"], segment["strings"]
-                if segment["split"]:
-                    parts = [(lo + k, 1) for k in range(count)]
-                else:
-                    parts = [(lo, count)]
-                for start, n in parts:
-                    content = text[start : start + n + LENGTH - 1]
-                    own = int.from_bytes(hashlib.blake2b(content, digest_size=8).digest(), "little", signed=True)
-                    keys.append(own if segment["split"] else segment["anchor"])
-                    ids.append(owner)
-                    starts.append(start)
-                    strings.append(n)
-                    contents.append(content)
+                start, count = segment["start"], segment["strings"]
+                keys.append(segment["anchor"])
+                ids.append(owner)
+                starts.append(start)
+                strings.append(count)
+                contents.append(text[start : start + count + LENGTH - 1])
         yield pa.RecordBatch.from_arrays(
             [pa.array(keys, pa.int64()), pa.array(ids, pa.int64()), pa.array(starts, pa.int64()), pa.array(strings, pa.int32()), pa.array(contents, pa.binary())],
             ["anchor", "id", "start", "strings", "bytes"],
         )
 
 
+def _digest_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The digest and place of every string in the segments wanted from each text."""
+    unpack = zstandard.ZstdDecompressor()
+    for batch in batches:
+        for owner, packed, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), strict=True):
+            text = unpack.decompress(packed.as_buffer())
+            starts = [s["start"] + k for s in wanted for k in range(s["strings"]) if s["start"] + k + LENGTH <= len(text)]
+            digests = b"".join(hashlib.blake2b(text[k : k + LENGTH], digest_size=16).digest() for k in starts)
+            low, high = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(low), pa.array(high), pa.array([owner] * len(starts), pa.int64()), pa.array(starts, pa.int64())],
+                ["low", "high", "id", "start"],
+            )
+
+
+def _later_strings(strings: DataFrame) -> DataFrame:
+    """The places of strings that also stand at an earlier one."""
+    place = F.struct("id", "start")
+    # Counting and the least place are aggregated within each task first, whatever a string's share.
+    first = strings.groupBy("low", "high").agg(F.min(place).alias("first"), F.count("*").alias("places"))
+    first = store(first.filter("places > 1").drop("places"), "repeated-text")
+    return strings.join(first, ["low", "high"]).filter(place != F.col("first")).select("id", "start", F.lit(1).alias("strings"))
+
+
 def _repeated_strings(ids: np.ndarray, starts: np.ndarray, strings: np.ndarray, contents: list[bytes]) -> pa.RecordBatch:
     """Sort segments into one suffix array and return the stretches that occurred before."""
     array = SuffixArray(contents, LENGTH)
@@ -310,20 +325,26 @@ def remove_repeated_text(docs: DataFrame, id_column: str = "doc_id", text_column
     found = store(places.mapInArrow(_compare_contents, "anchor long, id long, start long, strings int"), "repeated-text")
 
     unsure = found.filter("anchor is not null")
-    crowded = unsure.groupBy("anchor").count().filter(F.col("count") > MOST_SEGMENTS).select("anchor", F.lit(True).alias("split"))
-    wanted = (
-        unsure.join(crowded, "anchor", "left")
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("anchor", "start", "strings", F.coalesce("split", F.lit(False)).alias("split"))).alias("wanted"))
-    )
+    crowded = unsure.groupBy("anchor").count().filter(F.col("count") > MOST_SEGMENTS).select("anchor")
+    crowded = store(crowded, "repeated-text")
     packed = source.mapInArrow(_pack, "id long, packed binary")
-    segments = packed.join(wanted, "id").mapInArrow(
+
+    def texts_with(segments: DataFrame) -> DataFrame:
+        wanted = segments.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("wanted"))
+        return packed.join(wanted, "id")
+
+    segments = texts_with(unsure.join(crowded, "anchor", "left_anti")).mapInArrow(
         _cut_segments, "anchor long, id long, start long, strings int, bytes binary"
     )
     segments = segments.repartition(partitions, "anchor").sortWithinPartitions("anchor")
     compared = store(segments.mapInArrow(_sort_segments, "id long, start long, strings int"), "repeated-text")
 
     repeated = found.filter("anchor is null").select("id", "start", "strings").union(compared)
+    if not crowded.isEmpty():
+        strings = texts_with(unsure.join(crowded, "anchor", "left_semi")).mapInArrow(
+            _digest_strings, "low long, high long, id long, start long"
+        )
+        repeated = repeated.union(_later_strings(store(strings, "repeated-text")))
     stretches = repeated.groupBy("id").agg(F.collect_list(F.struct("start", "strings")).alias("stretches"))
     return packed.join(stretches, "id", "left").mapInArrow(
         _remove, "id long, n_bytes long, n_removed long, n_spans long, kept binary"

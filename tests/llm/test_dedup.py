@@ -105,7 +105,7 @@ def _without_repeats(rows):
 
 @pytest.mark.parametrize("most_segments", [20_000, 2])
 def test_repeated_text(spark, monkeypatch, most_segments):
-    """With a low limit, strings around common anchors are compared one by one."""
+    """With a low limit, strings around common anchors are compared by digest."""
     monkeypatch.setattr(repeated_text, "MOST_SEGMENTS", most_segments)
     passage = sentences(30, 25)
     rows = odd_rows() + [(50 + i, f"{sentences(60 + i, 20)} {passage} {i}é\0", "en", "a", "r", "i") for i in range(12)]
@@ -119,6 +119,30 @@ def test_repeated_text(spark, monkeypatch, most_segments):
             assert (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == expected[r["id"]]
 
 
+def test_places_of_a_common_line_are_not_gathered(spark, monkeypatch):
+    """A line that stands in other surroundings each time is removed without sorting all of its places together."""
+    monkeypatch.setattr(repeated_text, "MOST_SEGMENTS", 5)
+    sort = repeated_text._sort_segments
+
+    def bounded(batches):
+        def watched():
+            rows = Counter()
+            for batch in batches:
+                rows.update(batch.column(0).to_pylist())
+                assert max(rows.values(), default=0) <= 5
+                yield batch
+
+        yield from sort(watched())
+
+    monkeypatch.setattr(repeated_text, "_sort_segments", bounded)
+    line = sentences(31, 25)[:120]
+    rows = [(i, f"{sentences(100 + i, 30)}{line}{sentences(200 + i, 30)}") for i in range(40)]
+    got = remove_repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = _without_repeats(rows)
+    assert {r["id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == expected
+    assert [r["n_removed"] >= 120 for r in sorted(got)] == [False] + [True] * 39
+
+
 def test_suffix_array_order():
     draw = random.Random(5)
     for _ in range(100):
