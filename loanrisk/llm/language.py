@@ -48,11 +48,14 @@ def learn_languages(
     text_column: str = "text",
     language_column: str = "lang",
     sample: int = SAMPLE_PER_LANGUAGE,
+    excerpt_chars: int = EXCERPT_CHARS,
 ) -> LanguageModel:
     """Build one dictionary per language from excerpts of its texts.
 
     At most `sample` texts of a language, spread evenly by a hash of the id,
-    contribute an excerpt each, up to DICTIONARY_BYTES together.  Rows whose
+    contribute an excerpt each, from a hashed place in the text so that common
+    openings do not fill the dictionary.  An excerpt has at most `excerpt_chars`
+    characters, and the excerpts share DICTIONARY_BYTES evenly.  Rows whose
     text or language is null, or whose text has no letter, teach nothing.
     """
     text = F.col("text")
@@ -64,16 +67,25 @@ def learn_languages(
     chosen = (
         rows.groupBy("language", F.pmod("hash", F.lit(sample)).alias("part")).agg(F.min("hash").alias("hash")).drop("part")
     )
+    places = F.greatest(F.length("text") - excerpt_chars, F.lit(0)) + 1
+    start = (F.pmod(F.xxhash64("hash", F.lit("excerpt")), places) + 1).cast("int")
     excerpts = (
-        rows.select("language", "hash", F.substring("text", 1, EXCERPT_CHARS).alias("text"))
+        rows.select("language", "hash", text.substr(start, F.lit(excerpt_chars)).alias("text"))
         .join(F.broadcast(chosen), ["language", "hash"])
         .dropDuplicates(["language", "hash"])
     )
-    dictionaries: dict[str, bytes] = {}
+    contents: dict[str, list[bytes]] = {}
     for row in sorted(excerpts.collect(), key=lambda r: (r["language"], r["hash"])):
-        so_far = dictionaries.get(row["language"], b"")
-        dictionaries[row["language"]] = (so_far + row["text"].lower().encode() + b"\n")[:DICTIONARY_BYTES]
-    return LanguageModel(dictionaries)
+        contents.setdefault(row["language"], []).append(row["text"].lower().encode() + b"\n")
+    return LanguageModel({language: _share_dictionary(found) for language, found in contents.items()})
+
+
+def _share_dictionary(contents: list[bytes]) -> bytes:
+    """Join equal shares of the contents; what short ones leave goes to the longer ones."""
+    shared = b""
+    for k, content in enumerate(sorted(contents, key=len)):
+        shared += content[: (DICTIONARY_BYTES - len(shared)) // (len(contents) - k)]
+    return shared
 
 
 def identify_language(text: Column, model: LanguageModel) -> Column:

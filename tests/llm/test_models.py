@@ -86,6 +86,19 @@ def test_languages_held_out(spark):
     assert {r[0]["language"] for r in docs.limit(5).select(identify_language(F.col("text"), nothing)).collect()} == {"und"}
 
 
+def test_common_openings_do_not_hide_the_language(spark):
+    draw = random.Random(8)
+    opening = " ".join(f"notice{i}" for i in range(200))
+    letters = {"aa": "abcdefghij", "bb": "efghijklmn"}
+    words = {c: ["".join(draw.choices(letters[c], k=draw.randint(3, 9))) for _ in range(300)] for c in letters}
+    rows = [(i, f"{opening} " + " ".join(draw.choices(words[c], k=1500)), c) for i in range(60) for c in words]
+    model = learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    texts = [(c, " ".join(draw.choices(words[c], k=20))) for c in words for _ in range(50)]
+    found = identify_language(F.col("text"), model)["language"].alias("found")
+    got = spark.createDataFrame(texts, "lang string, text string").select("lang", found).collect()
+    assert np.mean([r["lang"] == r["found"] for r in got]) > 0.95
+
+
 def test_long_texts_keep_their_margin(spark):
     """A text of some megabytes is as clearly in its language as a short one."""
     draw = random.Random(6)
