@@ -18,7 +18,10 @@ from loanrisk.llm.near_dedup import near_duplicates
 from loanrisk.llm.personal_data import KINDS, describe_spans, find_personal_data
 from loanrisk.llm.quality import learn_quality, quality_score
 from loanrisk.llm.repeated_text import remove_repeated_text
+from loanrisk.llm.shingle_join import similar_sets
+from loanrisk.llm.spelling import spelling_variants
 from loanrisk.llm.url_filter import Rule, judge_urls, url_host
+from loanrisk.llm.whitening import whiten
 
 URL_RULES = [
     Rule("allow", "com"),
@@ -140,3 +143,18 @@ def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding and component: its place along the four strongest directions."""
+    return whiten(_table(spark, tables_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: the group of texts that it shares 80 percent of its shingles with."""
+    return similar_sets(_table(spark, tables_dir, "documents")).withColumnRenamed("id", "doc_id")
+
+
+def word_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per frequent word: the more common spelling that it should take, if any."""
+    return spelling_variants(_table(spark, tables_dir, "documents"))
