@@ -42,6 +42,11 @@ def _spare(size):
     return size - least_overlap(size)
 
 
+def _common(size):
+    """How many of the shown shingles a set of this size shares with any partner of at least its size."""
+    return 3 * _spare(size) // 4 + 1
+
+
 def _sums(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values, dtype=np.uint64)])
     return pa.array((sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64))
@@ -50,9 +55,9 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def _read_sets(batches: Iterator[pa.RecordBatch], name: str, whole: bool) -> Iterator[pa.RecordBatch]:
     """Each text's set: its size, two hashes that name it, and its shingles in order.
 
-    Unless `whole`, only the first 2 * spare + 1.  A partner lacks at most the spare
-    ones, and the smallest common shingles are among the first of both sets, so the
-    two share more of these than the smaller set can spare.
+    Unless `whole`, only the first ones: all that a partner may lack, and `_common` more.
+    The smallest common shingles are among the first of both sets, so two partners
+    share as many of these as `_common` gives for the smaller set.
     """
     for batch in batches:
         for found in words(batch.column(1)):
@@ -60,7 +65,7 @@ def _read_sets(batches: Iterator[pa.RecordBatch], name: str, whole: bool) -> Ite
             sizes = np.diff(bounds)
             low = _sums(sets * np.uint64(0xD6E8FEB86659FD93) ^ (sets >> np.uint64(29)), bounds)
             high = _sums((sets ^ np.uint64(0x5851F42D4C957F2D)) * (sets | np.uint64(1)), bounds)
-            shown = sizes if whole else np.minimum(2 * _spare(sizes) + 1, sizes)
+            shown = sizes if whole else np.minimum(_spare(sizes) + _common(sizes), sizes)
             place = np.arange(len(sets)) - np.repeat(bounds[:-1], sizes)
             values = sets[place < np.repeat(shown, sizes)].view(np.int64)
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(shown)]), pa.int32()), pa.array(values))
@@ -180,7 +185,8 @@ def _groups(shown: DataFrame) -> DataFrame:
     """
     common = store(shown.groupBy("shingle").agg(F.count("*").alias("sets")).filter("sets > 1"), "shingle-join")
     smallest_partner = f"({SIMILARITY_PERCENT} * n_shingles + 99) div 100"
-    fewest = F.expr(f"{smallest_partner} - ({SIMILARITY_PERCENT} * ({smallest_partner}) + 99) div 100 + 1")
+    spare = f"({smallest_partner} - ({SIMILARITY_PERCENT} * ({smallest_partner}) + 99) div 100)"
+    fewest = F.expr(f"3 * {spare} div 4 + 1")
     own = Window.partitionBy("node")
     ranked = shown.join(common, "shingle").select(
         "node",
@@ -245,22 +251,20 @@ def similar_sets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     repeat an id are each judged by their own text, and a null id is never the smallest.
     """
     source = docs.select(docs[f"`{id_column}`"].cast("long").alias("id"), docs[f"`{text_column}`"].alias("text"))
-    summary = store(source.mapInArrow(_summaries, _SUMMARY), "shingle-join")
-    named = summary.filter("n_shingles > 0")
     key = ["set_low", "set_high", "n_shingles"]
-    # Equal sets are one node, shown by a row with the smallest id.
-    nodes = named.groupBy(*key).agg(F.min("id").alias("first_id"))
+    # Equal sets are one node.
+    named = source.mapInArrow(_summaries, _SUMMARY).filter("n_shingles > 0")
+    nodes = named.groupBy(*key).agg(F.min("id").alias("first_id"), F.first("shown").alias("shown"))
     nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()), "shingle-join")
+    shown = nodes.select("node", "n_shingles", F.explode("shown").alias("shingle"))
+    nodes = nodes.drop("shown")
 
-    def of_nodes(rows: DataFrame, chosen: DataFrame) -> DataFrame:
-        return rows.join(chosen, key).filter(F.col("id").eqNullSafe(F.col("first_id")))
-
-    shown = of_nodes(named, nodes).select("node", "n_shingles", F.explode("shown").alias("shingle"))
     members = nodes.join(_groups(shown), "node")
     totals = members.groupBy("group").agg(_blocks_needed(F.sum("n_shingles")).alias("blocks"))
     members = store(members.join(totals, "group"), "shingle-join")
     texts = source.join(members.select("first_id").distinct(), F.col("id").eqNullSafe(F.col("first_id")), "left_semi")
-    sets = store(of_nodes(texts.mapInArrow(_whole_sets, _SETS), members).drop("id", "first_id"), "shingle-join")
+    found = texts.mapInArrow(_whole_sets, _SETS).join(members, key).filter(F.col("id").eqNullSafe(F.col("first_id")))
+    sets = store(found.drop("id", "first_id"), "shingle-join")
 
     # Two ways of dealing a large group to blocks join most of what belongs together.
     deals = F.when(F.col("blocks") == 1, F.array(F.lit(0).cast("long"))).otherwise(
@@ -274,6 +278,6 @@ def similar_sets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     components = nodes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = components.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = components.join(smallest, "component").select(*key, "component_id")
-    return summary.select("id", *key).join(found, key, "left").select(
+    return source.mapInArrow(_summaries, _SUMMARY).select("id", *key).join(found, key, "left").select(
         "id", "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
