@@ -188,7 +188,8 @@ def _groups(shown: DataFrame) -> DataFrame:
     spare = f"({smallest_partner} - ({SIMILARITY_PERCENT} * ({smallest_partner}) + 99) div 100)"
     fewest = F.expr(f"3 * {spare} div 4 + 1")
     own = Window.partitionBy("node")
-    ranked = shown.join(common, "shingle").select(
+    # Both sides grow with the corpus, so none is broadcast, however small it starts.
+    ranked = shown.join(common.hint("merge"), "shingle").select(
         "node",
         "shingle",
         F.row_number().over(own.orderBy("sets", "shingle")).alias("rank"),
