@@ -23,7 +23,8 @@ LEVEL = 6
 PIECE_BYTES = DICTIONARY_BYTES
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+# Letters, and number signs like a superscript two, which only str.isalpha tells apart.
+_SIGN = re.compile(r"[^\W\d_]")
 
 
 @dataclass(frozen=True)
@@ -80,6 +81,10 @@ def learn_languages(
     return LanguageModel({language: _share_dictionary(found) for language, found in contents.items()})
 
 
+def _has_letter(text: str) -> bool:
+    return any(sign[0].isalpha() for sign in _SIGN.finditer(text))
+
+
 def _share_dictionary(contents: list[bytes]) -> bytes:
     """Join equal shares of the contents; what short ones leave goes to the longer ones."""
     shared = b""
@@ -104,7 +109,7 @@ def identify_language(text: Column, model: LanguageModel) -> Column:
         languages, margins = [], []
         for value in texts:
             content = value.as_py()
-            if not compressors or content is None or not _LETTER.search(content):
+            if not compressors or content is None or not _has_letter(content):
                 languages.append(UNKNOWN)
                 margins.append(0.0)
                 continue

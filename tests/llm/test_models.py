@@ -78,7 +78,7 @@ def test_languages_held_out(spark):
         rows.append((i, text, language, None, "r", "i"))
     docs = spark.createDataFrame(rows, SCHEMA)
     model = learn_languages(docs.filter("doc_id < 150"))
-    odd = spark.createDataFrame([(900, None, None, None, "r", "i"), (901, "123 !?", None, None, "r", "i"), (902, "", None, None, "r", "i")], SCHEMA)
+    odd = spark.createDataFrame([(900, None, None, None, "r", "i"), (901, "123 !? ² ½", None, None, "r", "i"), (902, "", None, None, "r", "i")], SCHEMA)
     got = docs.union(odd).select("doc_id", "lang", identify_language(F.col("text"), model).alias("f")).collect()
     assert np.mean([r["f"]["language"] == r["lang"] for r in got if 150 <= r["doc_id"] < 900]) > 0.98
     assert {tuple(r["f"]) for r in got if r["doc_id"] >= 900} == {("und", 0.0)}
