@@ -257,7 +257,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     sketches = unique.select("id", "n_shingles", "signature", "sample")
     pairs = store(_search_buckets(_pair_halves(entries).join(sketches, "id")).distinct(), "near-dedup")
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    # Stored, the ids have a known size: while they are few, Spark sends them to the texts.
+    involved = store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-dedup")
     sets = store(source.join(involved, "id", "left_semi").mapInArrow(_shingle_lists, "id long, shingles array<long>"), "near-dedup")
     compared = (
         pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a")
