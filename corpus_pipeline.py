@@ -37,6 +37,8 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
     dropped = near_duplicates(docs).filter("not kept").select(F.col("id").alias("doc_id")).distinct()
+    # Stored, the ids have a known size: while they are few, Spark sends them to the texts.
+    dropped = store(dropped, "pipeline-dropped")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
@@ -51,12 +53,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Read each source as often as its weight asks.
 
     Adds `reading` (1 for the first time a document is read) and `finish`, by
-    which the first readings are ordered in the mix.
+    which the first readings are ordered in the mix.  They replace columns of
+    `docs` that have these names.
     """
     taken = mix(docs).filter("repeats > 0").select("id", "digest", "repeats", "finish").dropDuplicates(["id", "digest"])
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("text") == F.col("digest"))
+    taken = store(taken, "pipeline-taken")
+    same = F.col("row.doc_id").eqNullSafe(F.col("id")) & (F.xxhash64("row.text") == F.col("digest"))
     readings = F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("reading")
-    return docs.join(taken, same).select(*[docs[f"`{c}`"] for c in docs.columns], "finish", readings)
+    kept = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("finish", "reading")]
+    return docs.select(F.struct("*").alias("row")).join(taken, same).select(*kept, "finish", readings)
 
 
 STAGES = [
