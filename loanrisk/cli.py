@@ -52,9 +52,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     spark = spark or SparkSession.builder.appName(f"loanrisk-{args.job}").getOrCreate()
     if args.job == "features":
-        build_features(spark, read_input(spark, args.origination, "origination", args.format), args.out)
+        records = read_input(spark, args.origination, "origination", args.format, f"{args.out}/ingested")
+        build_features(spark, records, args.out)
     elif args.job == "labels":
-        build_labels(spark, read_input(spark, args.performance, "performance", args.format), args.out)
+        # The labels fill their whole folder, so the ingested lines lie beside it.
+        records = read_input(spark, args.performance, "performance", args.format, f"{args.out.rstrip('/')}-ingested")
+        build_labels(spark, records, args.out)
     elif args.job == "train":
         result = train_and_evaluate(spark, args.features, args.labels, args.out)
         result.report.orderBy("label", "prediction").show()

@@ -93,6 +93,10 @@ FEATURE_NAMES: list[str] = [
     "harp_indicator",
 ]
 
+# What the feature job and the label job read of a record, by field name.
+FEATURE_FIELDS: list[str] = [ORIGINATION_FIELDS[p][0] for p in FEATURE_POSITIONS]
+LABEL_FIELDS: list[str] = [LOAN_KEY, "current_loan_delinquency_status", "zero_balance_code"]
+
 # Predictors of the model: every feature but the key, sorted by name.  This is
 # also the order of the fitted coefficients.
 PREDICTORS: list[str] = sorted(n for n in FEATURE_NAMES if n != LOAN_KEY)

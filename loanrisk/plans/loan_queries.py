@@ -5,20 +5,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from loanrisk.layout import LOAN_KEY
+from loanrisk.layout import LOAN_KEY, ORIGINATION_FIELDS
 from loanrisk.operators import profile, segments
 from loanrisk.functions.codes import label_from_counts
 from loanrisk.operators.join import join_features_labels as join_rows
 from loanrisk.operators.dedup import latest_per_loan_month
+from loanrisk.operators.history import default_curves
 from loanrisk.operators.labels import default_labels, loan_flag_counts
 from loanrisk.operators.model import model_inputs
+from loanrisk.operators.ranking import information_values
 from loanrisk.operators.split import split_sides
+from loanrisk.operators.validate import filter_valid_loans
 from loanrisk.plans.features import feature_table, features_by_vintage
 from loanrisk.plans.sql_parts import (
     FEATURE_CTES,
     FLAG_SQL,
     JOINED_CTE,
+    KEPT_CTE,
     LABELS_CTE,
     LATEST_TIE_BREAK,
     SPLIT_CTE,
@@ -249,3 +254,55 @@ def latest_record_label_changes(spark: SparkSession, tables_dir: str) -> DataFra
     return joined.where(F.col("label_all") != F.col("label_latest")).select(
         LOAN_KEY, "label_all", "label_latest", "n_rows", "n_months"
     )
+
+
+VINTAGE_DEFAULT_CURVES_SQL = f"""WITH members AS (
+  SELECT DISTINCT CAST(first_payment_date // 100 AS INTEGER) AS vintage, loan_sequence_number
+  FROM loan_origination
+  WHERE loan_sequence_number IN (SELECT loan_sequence_number FROM monthly_performance)),
+first_flags AS (
+  SELECT loan_sequence_number, min(loan_age) AS age FROM monthly_performance WHERE {FLAG_SQL} = 1
+  GROUP BY loan_sequence_number),
+ages AS (
+  SELECT DISTINCT vintage, loan_age FROM members JOIN monthly_performance USING (loan_sequence_number))
+SELECT a.vintage, a.loan_age, count(*) AS n_loans, count(f.age) AS n_defaulted, count(f.age) / count(*) AS default_share
+FROM ages a JOIN members m ON m.vintage = a.vintage
+LEFT JOIN first_flags f ON f.loan_sequence_number = m.loan_sequence_number AND f.age <= a.loan_age
+GROUP BY a.vintage, a.loan_age"""
+
+
+def vintage_default_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each vintage's loans that have shown a default flag by each loan age."""
+    return default_curves(_orig(spark, tables_dir), _perf(spark, tables_dir))
+
+
+# Keys name loans and separate nothing.
+RANKED_FIELDS = [name for name, _ in ORIGINATION_FIELDS if name not in (LOAN_KEY, "pre_harp_loan_sequence_number")]
+
+
+def _field_groups_sql(name: str, dtype: T.DataType) -> str:
+    if isinstance(dtype, T.StringType):
+        return f"SELECT '{name}' AS field, {name} AS part, label FROM records"
+    return f"""SELECT '{name}' AS field, CAST(CASE WHEN {name} IS NOT NULL THEN
+      10 * (rank() OVER (ORDER BY {name} NULLS LAST) - 1) // count({name}) OVER () END AS VARCHAR) AS part, label
+    FROM records"""
+
+
+FIELD_INFORMATION_VALUES_SQL = f"""WITH {KEPT_CTE},
+{LABELS_CTE},
+records AS (SELECT kept.*, label FROM kept JOIN labels USING (loan_sequence_number)),
+parts AS ({" UNION ALL ".join(_field_groups_sql(n, t) for n, t in ORIGINATION_FIELDS if n in RANKED_FIELDS)}),
+groups AS (
+  SELECT field, part, count(*) FILTER (WHERE label = 1) + 0.5::DOUBLE AS d,
+         count(*) FILTER (WHERE label = 0) + 0.5::DOUBLE AS g
+  FROM parts GROUP BY field, part),
+shares AS (
+  SELECT field, d / sum(d) OVER (PARTITION BY field) AS p, g / sum(g) OVER (PARTITION BY field) AS q FROM groups)
+SELECT field, count(*) AS n_groups, sum((p - q) * ln(p / q)) AS information_value FROM shares GROUP BY field"""
+
+
+def candidate_feature_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each origination field separates defaulted loans, to choose new features."""
+    labels = default_labels(_perf(spark, tables_dir))
+    records = join_rows(filter_valid_loans(_orig(spark, tables_dir)), labels)
+    return information_values(records, RANKED_FIELDS)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanrisk.layout import LOAN_KEY
-from loanrisk.operators.grouped_model import fit_per_group
+from loanrisk.operators.grouped_model import backtest_on_next_group, fit_per_group
 from loanrisk.operators.model import fit_logistic as fit_model
 from loanrisk.operators.model import predict
 from loanrisk.plans.features import build_features
@@ -119,3 +119,11 @@ def model_coefficient_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     weights = fit_per_group(spark.read.parquet(path), "vintage")
     earlier = Window.partitionBy("term").orderBy("vintage").rowsBetween(Window.unboundedPreceding, -1)
     return weights.withColumn("previous_weight", F.last("weight", ignorenulls=True).over(earlier))
+
+
+def rolling_vintage_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vintage tested with a model of all earlier ones, to see how the model
+    would have done on new loans."""
+    path = f"{new_run_dir(spark, 'rolling_vintage_backtest')}/rows"
+    joined_rows_by_vintage(spark, tables_dir).write.parquet(path)
+    return backtest_on_next_group(spark.read.parquet(path), "vintage")

@@ -6,12 +6,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.layout import LOAN_KEY, PERFORMANCE_FIELDS, PERFORMANCE_MIN_FIELDS
-from loanrisk.operators import dedup, labels, profile, sketches
+from loanrisk.operators import dedup, history, labels, profile, sketches
 from loanrisk.plans import labels as label_plan
 from loanrisk.plans.sql_parts import FLAG_SQL, LABELS_CTE, LATEST_TIE_BREAK
 from loanrisk.plans.tables import read_table
 from loanrisk.session import new_run_dir
-from loanrisk.sources.tables import by_position
+from loanrisk.sources.tables import by_position, write_table
 
 PERIOD = "monthly_reporting_period"
 STATUS = "current_loan_delinquency_status"
@@ -219,3 +219,41 @@ def approx_hot_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loans holding more than 1% of all monthly records."""
     return sketches.hot_keys(_perf(spark, tables_dir).select(LOAN_KEY), LOAN_KEY, 0.01)
 
+
+LABEL_HISTORY_SQL = f"""WITH records AS (
+  SELECT loan_sequence_number, {FLAG_SQL} AS flag,
+         CAST(year(received_at) * 100 + month(received_at) AS INTEGER) AS month
+  FROM monthly_performance),
+recounts AS (
+  SELECT m.loan_sequence_number, m.month, CAST(CASE WHEN avg(r.flag) >= 0.5 THEN 1 ELSE 0 END AS INTEGER) AS label
+  FROM (SELECT DISTINCT loan_sequence_number, month FROM records) m
+  JOIN records r ON r.loan_sequence_number = m.loan_sequence_number AND r.month <= m.month
+  GROUP BY m.loan_sequence_number, m.month),
+compared AS (
+  SELECT *, lag(label) OVER (PARTITION BY loan_sequence_number ORDER BY month) AS before FROM recounts)
+SELECT loan_sequence_number, label, month AS valid_from,
+  lead(month) OVER (PARTITION BY loan_sequence_number ORDER BY month) AS valid_to
+FROM compared WHERE label IS DISTINCT FROM before"""
+
+
+def label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every loan's label with the months in which it held, stored as a table, so
+    that a past training run can be repeated without later records."""
+    path = write_table(history.label_history(_perf(spark, tables_dir)), new_run_dir(spark, "label_history"))
+    return spark.read.parquet(path)
+
+
+STATUS_TRANSITIONS_SQL = f"""WITH latest AS (
+  SELECT loan_sequence_number, monthly_reporting_period AS period, current_loan_delinquency_status AS status
+  FROM ({LATEST_LOAN_MONTH_SQL})),
+pairs AS (
+  SELECT a.status, b.status AS next_status, count(*) AS n
+  FROM latest a JOIN latest b ON b.loan_sequence_number = a.loan_sequence_number
+    AND b.period = CASE WHEN a.period % 100 = 12 THEN a.period + 89 ELSE a.period + 1 END
+  GROUP BY a.status, b.status)
+SELECT status, next_status, n, n / sum(n) OVER (PARTITION BY status) AS share FROM pairs"""
+
+
+def delinquency_transition_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often loans move from one delinquency status to each other in a month."""
+    return history.transition_rates(_perf(spark, tables_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from loanrisk.layout import LOAN_KEY
 from loanrisk.operators import metrics
 from loanrisk.operators.join import join_features_labels
+from loanrisk.operators.ranking import best_cutoffs
 from loanrisk.operators.scorecards import load_scorecards, score_with_scorecards
 from loanrisk.plans.loan_queries import WITH_JOINED, features_and_labels, joined_rows_by_vintage
 from loanrisk.plans.sql_parts import (
@@ -124,3 +125,37 @@ def scorecard_by_vintage_accuracy(spark: SparkSession, tables_dir: str) -> DataF
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
         F.avg((F.col("label") == 0).cast("double")).alias("all_zero_accuracy"),
     )
+
+
+SCORECARD_CUTOFFS_SQL = f"""{WITH_JOINED},
+{SCORECARD_WEIGHTS_CTE},
+scored AS (SELECT c.scorecard_id, f.label, {SCORE_EXPR} AS score FROM joined f CROSS JOIN cards c),
+ranks AS (
+  SELECT *, rank() OVER (PARTITION BY scorecard_id ORDER BY score)
+            + (count(*) OVER (PARTITION BY scorecard_id, score) - 1) / 2 AS rank
+  FROM scored),
+totals AS (
+  SELECT scorecard_id, sum(label) AS bad, count(*) - sum(label) AS good,
+         (sum(CASE WHEN label = 1 THEN rank END) - sum(label) * (sum(label) + 1) / 2)
+           / nullif(sum(label) * (count(*) - sum(label)), 0) AS auc
+  FROM ranks GROUP BY scorecard_id),
+above AS (
+  SELECT DISTINCT scorecard_id, score,
+         coalesce(sum(label) OVER higher, 0) AS bad_above, coalesce(sum(1 - label) OVER higher, 0) AS good_above
+  FROM scored
+  WINDOW higher AS (PARTITION BY scorecard_id ORDER BY score DESC
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP)),
+chosen AS (
+  SELECT *, row_number() OVER (PARTITION BY scorecard_id ORDER BY bad_above * good - good_above * bad DESC, score DESC) AS place
+  FROM above JOIN totals USING (scorecard_id) WHERE bad > 0 AND good > 0)
+SELECT c.scorecard_id, t.auc, b.score AS cutoff, b.bad_above / b.bad AS recall, b.good_above / b.good AS false_positive_rate
+FROM cards c LEFT JOIN totals t USING (scorecard_id)
+LEFT JOIN chosen b ON b.scorecard_id = c.scorecard_id AND b.place = 1"""
+
+
+def scorecard_cutoff_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each scorecard ranks defaulted loans, and its best cut-off."""
+    cards = _cards(spark, tables_dir)
+    found = best_cutoffs(_scored_joined(spark, tables_dir), "scorecard_id")
+    names = spark.createDataFrame([(c.scorecard_id,) for c in cards], "scorecard_id string")
+    return names.join(found, "scorecard_id", "left")

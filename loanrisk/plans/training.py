@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.layout import (
+    FEATURE_FIELDS,
+    LABEL_FIELDS,
     ORIGINATION_FIELDS,
     ORIGINATION_MIN_FIELDS,
     PERFORMANCE_FIELDS,
@@ -27,7 +29,7 @@ from loanrisk.operators.split import SplitPoint, find_split_point
 from loanrisk.plans.features import build_features
 from loanrisk.plans.labels import build_labels
 from loanrisk.sources.tables import by_position, read_features, scan_parquet
-from loanrisk.sources.text import read_records
+from loanrisk.sources.text import ingest_origination_files, ingest_performance_files
 
 
 @dataclass
@@ -99,18 +101,68 @@ def train_and_evaluate(
     return Evaluation(spark.read.parquet(f"{out_dir}/metrics"), fit, split)
 
 
-def read_input(spark: SparkSession, path: str, kind: str, input_format: str) -> DataFrame:
-    """Origination or performance records from Parquet tables stored in file
-    order, or from pipe-delimited text, named and typed by field position."""
-    fields = ORIGINATION_FIELDS if kind == "origination" else PERFORMANCE_FIELDS
-    minimum = ORIGINATION_MIN_FIELDS if kind == "origination" else PERFORMANCE_MIN_FIELDS
+def read_input(
+    spark: SparkSession, path: str, kind: str, input_format: str, ingest_dir: str
+) -> DataFrame:
+    """Origination or performance records, named and typed by field position.
+
+    The input is Parquet stored in file order or pipe-delimited text.  Text is
+    ingested into `ingest_dir`, which keeps the fields that the feature and label
+    jobs use, and every unusable line with the reason.
+    """
+    origination = kind == "origination"
     if input_format == "parquet":
+        fields = ORIGINATION_FIELDS if origination else PERFORMANCE_FIELDS
+        minimum = ORIGINATION_MIN_FIELDS if origination else PERFORMANCE_MIN_FIELDS
         return by_position(scan_parquet(spark, path), fields, minimum)
     if input_format == "text":
-        return read_records(spark, path, fields)
+        ingest = ingest_origination_files if origination else ingest_performance_files
+        return ingest(spark, path, ingest_dir, FEATURE_FIELDS if origination else LABEL_FIELDS).records(spark)
     raise ValueError(f"unknown input format {input_format!r}")
 
 
+def build_tables(
+    spark: SparkSession,
+    origination_path: str,
+    performance_path: str,
+    output_dir: str,
+    input_format: str = "parquet",
+) -> tuple[str, str]:
+    """Store the feature table and the labels; returns their paths.
+
+    The two jobs are submitted from separate threads so the scheduler runs them
+    side by side.
+    """
+
+    def features() -> str:
+        records = read_input(spark, origination_path, "origination", input_format, f"{output_dir}/ingested/origination")
+        return build_features(spark, records, f"{output_dir}/features").features_path
+
+    def labels() -> str:
+        records = read_input(spark, performance_path, "performance", input_format, f"{output_dir}/ingested/performance")
+        return build_labels(spark, records, f"{output_dir}/labels")
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        jobs = [pool.submit(features), pool.submit(labels)]
+        return jobs[0].result(), jobs[1].result()
+
+
+def training_table(
+    spark: SparkSession,
+    origination_path: str,
+    performance_path: str,
+    output_dir: str,
+    input_format: str = "text",
+) -> DataFrame:
+    """The feature rows of all labelled loans with their label, from raw files.
+
+    Only the fields in use are judged: others may hold anything, and lines may be
+    wider than the layout.  Unusable lines are kept under `output_dir/ingested`.
+    """
+    features_path, labels_path = build_tables(spark, origination_path, performance_path, output_dir, input_format)
+    return join_features_labels(read_features(spark, features_path), scan_parquet(spark, labels_path))
+
+
 def underwriting_workflow(
     spark: SparkSession,
     origination_path: str,
@@ -121,17 +173,8 @@ def underwriting_workflow(
     """Build features and labels independently, store both, then train and
     evaluate on the stored tables.
 
-    The two build jobs are submitted from separate threads so the scheduler
-    runs them side by side; training starts only after both tables are
-    complete.  Every output under `output_dir` is replaced on a rerun.
+    Training starts only after both tables are complete.  Every output under
+    `output_dir` is replaced on a rerun.
     """
-    origination = read_input(spark, origination_path, "origination", input_format)
-    performance = read_input(spark, performance_path, "performance", input_format)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        features_job = pool.submit(build_features, spark, origination, f"{output_dir}/features")
-        labels_job = pool.submit(build_labels, spark, performance, f"{output_dir}/labels")
-        feature_outputs = features_job.result()
-        labels_path = labels_job.result()
-    return train_and_evaluate(
-        spark, feature_outputs.features_path, labels_path, f"{output_dir}/model"
-    )
+    features_path, labels_path = build_tables(spark, origination_path, performance_path, output_dir, input_format)
+    return train_and_evaluate(spark, features_path, labels_path, f"{output_dir}/model")

@@ -8,6 +8,7 @@ Nothing is trimmed and nothing is quoted.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -105,52 +106,45 @@ class Ingested:
 
 
 def parse_with_checks(
-    lines: DataFrame, fields: list[tuple[str, T.DataType]], min_fields: int
+    lines: DataFrame,
+    fields: list[tuple[str, T.DataType]],
+    min_fields: int,
+    used: Collection[str] | None = None,
 ) -> DataFrame:
     """Typed records plus a `reason` for lines to quarantine.
 
     A line is quarantined when it has fewer than `min_fields` fields or when a
-    non-empty numeric or timestamp field does not parse.
+    non-empty numeric or timestamp field does not parse.  With `used`, only the
+    fields named there are typed and judged, and a line must also have a loan key.
     """
     n_fields = F.size(F.col(_FIELDS))
-    typed = [_typed(_field(i), t).alias(name) for i, (name, t) in enumerate(fields)]
+    placed = [(i, name, t) for i, (name, t) in enumerate(fields) if used is None or name in used]
+    typed = [_typed(_field(i), t).alias(name) for i, name, t in placed]
     bad_parse = [
         F.when(_field(i).isNotNull() & _typed(_field(i), t).isNull(), F.lit(name))
-        for i, (name, t) in enumerate(fields)
+        for i, name, t in placed
         if not isinstance(t, T.StringType)
     ]
     unparseable = F.nullif(F.concat_ws(",", *bad_parse), F.lit(""))
     reason = F.when(
         n_fields < min_fields, F.concat(F.lit("too_few_fields:"), n_fields.cast("string"))
     ).when(unparseable.isNotNull(), F.concat(F.lit("unparseable:"), unparseable))
+    if used is not None:
+        key = [name for name, _ in fields].index(LOAN_KEY)
+        reason = F.coalesce(reason, F.when(_field(key).isNull(), F.lit("no_loan_key")))
     return lines.select(*typed, F.col("line"), n_fields.alias("n_fields"), reason.alias("reason"))
 
 
-def read_records(
-    spark: SparkSession,
-    path: str | list[str],
-    fields: list[tuple[str, T.DataType]],
-) -> DataFrame:
-    """Typed records of all lines, for jobs that read text directly.
-
-    A field that is missing or does not parse is NULL and costs nothing else of
-    its line; the jobs' own checks then judge the fields that they use.  Lines
-    without a loan key are no records.  The ingest jobs store such faults with
-    their reasons.
-    """
-    typed = [_typed(_field(i), t).alias(name) for i, (name, t) in enumerate(fields)]
-    return read_lines(spark, path).select(*typed).where(F.col(LOAN_KEY).isNotNull())
-
-
 def _ingest(
     spark: SparkSession,
     path: str | list[str],
     out_dir: str,
     fields: list[tuple[str, T.DataType]],
     min_fields: int,
+    used: Collection[str] | None,
 ) -> Ingested:
-    parsed = parse_with_checks(read_lines(spark, path), fields, min_fields)
-    names = [n for n, _ in fields]
+    parsed = parse_with_checks(read_lines(spark, path), fields, min_fields, used)
+    names = [n for n, _ in fields if used is None or n in used]
     bad = F.col("reason").isNotNull()
     # One pass over the text: both outcomes land in one dataset, split by a
     # partition column, so the input is read once and readers prune by outcome.
@@ -170,22 +164,25 @@ def _ingest(
 
 
 def ingest_origination_files(
-    spark: SparkSession, path: str | list[str], out_dir: str
+    spark: SparkSession, path: str | list[str], out_dir: str, used: Collection[str] | None = None
 ) -> Ingested:
     """Type origination lines by field position and store them under `out_dir`.
 
     Lines with fewer than 29 fields, or with a number that does not parse, go
     to the quarantine table with the reason; the rest go to the records table.
+    With `used`, for instance `FEATURE_FIELDS`, only those fields are stored, and
+    whatever the others hold costs no line.
     """
-    return _ingest(spark, path, out_dir, ORIGINATION_FIELDS, ORIGINATION_MIN_FIELDS)
+    return _ingest(spark, path, out_dir, ORIGINATION_FIELDS, ORIGINATION_MIN_FIELDS, used)
 
 
 def ingest_performance_files(
-    spark: SparkSession, path: str | list[str], out_dir: str
+    spark: SparkSession, path: str | list[str], out_dir: str, used: Collection[str] | None = None
 ) -> Ingested:
     """Type monthly performance lines by field position and store them.
 
     Codes stay exact text.  Lines with fewer than 9 fields, or with a number
-    or timestamp that does not parse, are quarantined with the reason.
+    or timestamp that does not parse, are quarantined with the reason.  `used`
+    works as for origination files, for instance with `LABEL_FIELDS`.
     """
-    return _ingest(spark, path, out_dir, PERFORMANCE_FIELDS, PERFORMANCE_MIN_FIELDS)
+    return _ingest(spark, path, out_dir, PERFORMANCE_FIELDS, PERFORMANCE_MIN_FIELDS, used)

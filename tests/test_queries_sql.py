@@ -44,6 +44,8 @@ CASES = [
     (pq.flag_rate_by_period, pq.FLAG_RATE_BY_PERIOD_SQL),
     (pq.delinquency_status_counts, pq.DELINQUENCY_STATUS_PROFILE_SQL),
     (pq.zero_balance_code_counts, pq.ZERO_BALANCE_CODE_PROFILE_SQL),
+    (pq.label_history, pq.LABEL_HISTORY_SQL),
+    (pq.delinquency_transition_rates, pq.STATUS_TRANSITIONS_SQL),
     (lq.join_features_labels, lq.JOINED_FEATURES_LABELS_SQL),
     (lq.select_model_inputs, lq.MODEL_INPUTS_SQL),
     (lq.split_train_test, lq.SPLIT_SIDES_SQL),
@@ -58,12 +60,15 @@ CASES = [
     (lq.rejected_loan_labels, lq.REJECTED_LOAN_LABELS_SQL),
     (lq.default_rate_by_servicer, lq.DEFAULT_SHARE_BY_SERVICER_SQL),
     (lq.latest_record_label_changes, lq.LATEST_RECORD_LABEL_CHANGES_SQL),
+    (lq.vintage_default_curves, lq.VINTAGE_DEFAULT_CURVES_SQL),
+    (lq.candidate_feature_ranking, lq.FIELD_INFORMATION_VALUES_SQL),
     (mq.majority_class_baseline, mq.MAJORITY_CLASS_BASELINE_SQL),
     (sq.score_with_scorecard, sq.SCORECARD_SCORES_SQL),
     (sq.scorecard_confusion_matrix, sq.SCORECARD_CONFUSION_SQL),
     (sq.scorecard_accuracy, sq.SCORECARD_ACCURACY_SQL),
     (sq.scorecard_by_vintage_accuracy, sq.SCORECARD_ACCURACY_BY_VINTAGE_SQL),
     (sq.scorecard_precision_recall, sq.SCORECARD_PRECISION_RECALL_SQL),
+    (sq.scorecard_cutoff_search, sq.SCORECARD_CUTOFFS_SQL),
 ]
 
 

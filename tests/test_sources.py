@@ -70,28 +70,37 @@ def test_versioned_table_commits(spark, tmp_path):
     assert [r["x"] for r in t.read(0).collect()] == [1]
 
 
-def test_text_jobs_keep_every_record(spark, scratch):
-    """Unused or unusual fields cost nothing but themselves; the lines are made up."""
+def test_text_jobs_judge_only_fields_in_use(spark, scratch):
+    """Unused or unusual fields cost nothing; unusable lines are kept aside.  The lines are made up."""
+    from loanrisk.layout import FEATURE_FIELDS, LABEL_FIELDS
     from loanrisk.operators.labels import default_labels
-    from loanrisk.plans.training import read_input
 
     lines = [
         "A|201001|1.0|0|x|||||||||",
-        "A|201002|0.0|0|3||||03||||12.5|extra|more",
-        "B|201001.0|oops|5|1",
+        "A|n/a|n/a|0|3||||03||||12.5|extra|more",
+        "B|oops|oops|5|||||",
+        "B|201001|1.0|5|1",
+        "cut|off",
+        "|201001|1.0|5|||||",
     ]
-    path = f"{scratch}/perf.txt"
-    with open(path, "w") as f:
-        f.write("\n".join([*lines, ""]))
-    records = read_input(spark, path, "performance", "text")
-    assert records.count() == 3
+    path = _write_lines(Path(scratch) / "perf", lines)
+    result = text.ingest_performance_files(spark, path, f"{scratch}/perf-ingested", LABEL_FIELDS)
+    records = result.records(spark)
+    assert records.columns == LABEL_FIELDS and records.count() == 3
     assert sorted(tuple(r) for r in default_labels(records).collect()) == [("A", 1), ("B", 1)]
-
-    fields = ["700.0", "201001", "N", "203001", "1", "000.5", "1", "P", "80", "36.5"] + [""] * 9 + ["C"]
-    with open(f"{scratch}/orig.txt", "w") as f:
-        f.write("|".join(fields) + "\n")
-    row = read_input(spark, f"{scratch}/orig.txt", "origination", "text").first()
-    assert (row["credit_score"], row["mi_pct"], row["original_dti"]) == (700, None, None)
+    aside = sorted((r["line"], r["reason"]) for r in result.quarantine(spark).collect())
+    assert aside == [(lines[3], "too_few_fields:5"), (lines[4], "too_few_fields:2"), (lines[5], "no_loan_key")]
+
+    usable = ["700.0", "n/a", "n/a", "n/a", "1", "n/a", "n/a", "P", "80.0", "36.0"] + ["n/a"] + ["80"] + ["4.125"] + ["n/a"] * 15 + [" "]
+    usable[19], usable[25] = "C", ""
+    broken = [*usable[:9], "36.5", *usable[10:]]
+    path = _write_lines(Path(scratch) / "orig", ["|".join(usable), "|".join([*usable, "more", "x"]), "|".join(broken)])
+    result = text.ingest_origination_files(spark, path, f"{scratch}/orig-ingested", FEATURE_FIELDS)
+    rows = result.records(spark).collect()
+    assert len(rows) == 2 and rows[0] == rows[1]
+    row = rows[0]
+    assert (row["credit_score"], row["original_dti"], row["harp_indicator"], row["super_conforming_flag"]) == (700, 36, " ", None)
+    assert [r["reason"] for r in result.quarantine(spark).collect()] == ["unparseable:original_dti"]
 
 
 def test_arrival_times_keep_their_wall_clock(spark):
