@@ -16,6 +16,10 @@ from pyspark.sql.utils import AnalysisException
 from loanrisk.layout import FEATURE_NAMES, FEATURE_POSITIONS, LOAN_KEY
 
 
+_COMMITS = "version int, source string, removed boolean"
+_HOLDS = "version int, reader string, change int"
+
+
 def scan_parquet(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read a multi-file Parquet dataset (a folder, a file or a list of them)."""
     paths = [path] if isinstance(path, str) else list(path)
@@ -79,35 +83,65 @@ class VersionedTable:
     `commit` writes the next snapshot, then appends its number to the log;
     readers only see committed snapshots.  An interrupted commit leaves an
     unlogged folder that the next commit overwrites.
+
+    `expire` removes old snapshots.  A reader that needs one for longer names itself with
+    `hold` until it calls `release`.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_commits"
+        self.holds_path = f"{self.root}/_holds"
+        self._written: set[int] = set()
 
     def _snapshot_path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
 
-    def _log(self) -> DataFrame | None:
+    def _read_log(self, path: str, schema: str) -> DataFrame | None:
         try:
-            return self.spark.read.schema("version int, source string").parquet(self.log_path)
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
             return None
 
+    def _append(self, path: str, rows: list[tuple], schema: str) -> None:
+        self.spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(path)
+
+    def _log(self) -> DataFrame | None:
+        """One row per snapshot: its `source`, and whether it has been removed."""
+        log = self._read_log(self.log_path, _COMMITS)
+        if log is None:
+            return None
+        return log.groupBy("version").agg(
+            F.min("source").alias("source"), F.max(F.coalesce("removed", F.lit(False))).alias("removed")
+        )
+
     def latest_version(self) -> int | None:
         log = self._log()
         return None if log is None else log.agg(F.max("version")).first()[0]
 
     def version_of(self, source: str) -> int | None:
-        """The version committed with this `source`; None if there is none."""
+        """The version committed with this `source`, removed ones included; None if there is none."""
         log = self._log()
         return None if log is None else log.where(F.col("source") == source).agg(F.min("version")).first()[0]
 
+    def versions(self) -> dict[int, str | None]:
+        """The versions that can be read, oldest first, with their sources."""
+        log = self._log()
+        rows = [] if log is None else log.where(~F.col("removed")).orderBy("version").collect()
+        return {r["version"]: r["source"] for r in rows}
+
     def read(self, version: int | None = None) -> DataFrame | None:
-        """The given or latest committed snapshot; None before the first commit."""
-        v = self.latest_version() if version is None else version
-        return None if v is None else self.spark.read.parquet(self._snapshot_path(v))
+        """The given or latest committed snapshot; None before the first commit.
+
+        Raises `KeyError` for a version that was removed or never committed.
+        """
+        if version is None:
+            version = self.latest_version()
+            return None if version is None else self.spark.read.parquet(self._snapshot_path(version))
+        if version not in self.versions():
+            raise KeyError(f"version {version} of {self.root} can't be read")
+        return self.spark.read.parquet(self._snapshot_path(version))
 
     def commit(self, df: DataFrame, source: str | None = None) -> int:
         """Store `df` as the next snapshot and make it current.
@@ -116,7 +150,64 @@ class VersionedTable:
         """
         current = self.latest_version()
         version = 0 if current is None else current + 1
+        self._written.add(version)
         df.write.mode("overwrite").parquet(self._snapshot_path(version))
-        entry = self.spark.createDataFrame([(version, source)], "version int, source string")
-        entry.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._append(self.log_path, [(version, source, False)], _COMMITS)
         return version
+
+    def hold(self, version: int, reader: str) -> None:
+        """Keep `version` from being removed while `reader` uses it."""
+        self._append(self.holds_path, [(version, reader, 1)], _HOLDS)
+        # The other way round, the version might go between the look and the note.
+        if version not in self.versions():
+            self.release(version, reader)
+            raise KeyError(f"version {version} of {self.root} can't be read")
+
+    def release(self, version: int, reader: str) -> None:
+        self._append(self.holds_path, [(version, reader, -1)], _HOLDS)
+
+    def held_versions(self) -> set[int]:
+        holds = self._read_log(self.holds_path, _HOLDS)
+        if holds is None:
+            return set()
+        open_holds = holds.groupBy("version", "reader").agg(F.sum("change").alias("open")).where("open > 0")
+        return {r["version"] for r in open_holds.select("version").distinct().collect()}
+
+    def expire(self, keep_latest: int = 3) -> list[str]:
+        """Remove all but the latest versions and those held by a reader.
+
+        Versions are first noted as removed, so that no reader starts on one, and then
+        deleted.  A removal that stopped half-way is finished by the next call.  Only
+        folders that this object wrote are deleted.  Those of earlier runs are
+        returned, for whoever manages the storage.
+        """
+        if keep_latest < 1:
+            raise ValueError("the current version has to stay")
+        old = [v for v in list(self.versions())[:-keep_latest] if v not in self.held_versions()]
+        if old:
+            self._append(self.log_path, [(v, None, True) for v in old], _COMMITS)
+        log = self._log()
+        removed = [] if log is None else [r["version"] for r in log.where("removed").orderBy("version").collect()]
+        held = self.held_versions()
+        left = []
+        for version in removed:
+            path = self._snapshot_path(version)
+            if version in held or not self._exists(path):
+                continue
+            if version in self._written:
+                self._delete_snapshot(version)
+            else:
+                left.append(path)
+        return left
+
+    def _file_system(self, path: str):
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return target.getFileSystem(self.spark._jsc.hadoopConfiguration()), target
+
+    def _exists(self, path: str) -> bool:
+        files, target = self._file_system(path)
+        return files.exists(target)
+
+    def _delete_snapshot(self, version: int) -> None:
+        files, target = self._file_system(self._snapshot_path(version))
+        files.delete(target, True)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from loanrisk.layout import FEATURE_NAMES
@@ -70,6 +71,54 @@ def test_versioned_table_commits(spark, tmp_path):
     assert [r["x"] for r in t.read(0).collect()] == [1]
 
 
+def _stored_snapshots(root: Path) -> list[int]:
+    return sorted(int(p.name[1:]) for p in root.glob("v*"))
+
+
+def test_old_versions_expire(spark, tmp_path, monkeypatch):
+    t = tables.VersionedTable(spark, str(tmp_path / "t"))
+    assert t.expire() == []
+    for x in range(7):
+        t.commit(spark.createDataFrame([(x,)], "x int"), f"day-{x}")
+    t.hold(1, "reader")
+    t.hold(2, "reader")
+    t.release(2, "reader")
+
+    delete, deleted = t._delete_snapshot, []
+
+    def stop_after_one(version):
+        if deleted:
+            raise OSError("interrupted")
+        deleted.append(version)
+        delete(version)
+
+    monkeypatch.setattr(t, "_delete_snapshot", stop_after_one)
+    with pytest.raises(OSError, match="interrupted"):
+        t.expire(keep_latest=3)
+    assert _stored_snapshots(tmp_path / "t") == [1, 2, 3, 4, 5, 6]
+    monkeypatch.setattr(t, "_delete_snapshot", delete)
+    for _ in range(2):
+        assert t.expire(keep_latest=3) == []
+        assert _stored_snapshots(tmp_path / "t") == [1, 4, 5, 6]
+        assert t.versions() == {1: "day-1", 4: "day-4", 5: "day-5", 6: "day-6"}
+    assert [r["x"] for r in t.read(1).collect()] == [1]
+    for gone in (0, 2, 9):
+        with pytest.raises(KeyError):
+            t.read(gone)
+        with pytest.raises(KeyError):
+            t.hold(gone, "late reader")
+    # A delivery stays known after its version has gone, so merging it again changes nothing.
+    assert t.version_of("day-2") == 2
+
+    t.release(1, "reader")
+    later = tables.VersionedTable(spark, str(tmp_path / "t"))
+    assert later.expire(keep_latest=1) == [str(tmp_path / "t" / f"v{v:08d}") for v in (1, 4, 5)]
+    assert list(later.versions()) == [6]
+    assert t.expire(keep_latest=1) == []
+    assert _stored_snapshots(tmp_path / "t") == [6]
+    assert t.commit(spark.createDataFrame([(7,)], "x int")) == 7
+
+
 def test_text_jobs_judge_only_fields_in_use(spark, scratch):
     """Unused or unusual fields cost nothing; unusable lines are kept aside.  The lines are made up."""
     from loanrisk.layout import FEATURE_FIELDS, LABEL_FIELDS
