@@ -91,7 +91,7 @@ def _prepare(
     rows = stored.where(F.col(group).isNotNull()).select(
         F.col(group).cast("int").alias(group), *[F.col(p).cast("double") for p in predictors], label
     )
-    missing = F.greatest(*[F.col(p).isNull().cast("int") for p in predictors])
+    missing = F.array_max(F.array(*[F.col(p).isNull().cast("int") for p in predictors]))
     counts = (
         rows.groupBy(group)
         .agg(F.count("*").alias("n"), F.sum(label).alias("defaults"), F.max(missing).alias("gaps"))

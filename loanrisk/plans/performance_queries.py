@@ -220,6 +220,8 @@ def approx_hot_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.hot_keys(_perf(spark, tables_dir).select(LOAN_KEY), LOAN_KEY, 0.01)
 
 
+# --- development over time ----------------------------------------------------
+
 LABEL_HISTORY_SQL = f"""WITH records AS (
   SELECT loan_sequence_number, {FLAG_SQL} AS flag,
          CAST(year(received_at) * 100 + month(received_at) AS INTEGER) AS month

@@ -9,6 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import newton
+
 from loanrisk.layout import PREDICTORS
 from loanrisk.operators import metrics
 from loanrisk.operators import split as split_mod
@@ -49,28 +51,11 @@ def test_split_ignores_order_and_partitioning(spark):
     assert (a.hash, a.key) == (b.hash, b.key)
 
 
-def _newton(X, y, iters=100):
-    n, p = X.shape
-    Xa = np.hstack([np.ones((n, 1)), X])
-    beta = np.zeros(p + 1)
-    pen = np.eye(p + 1)
-    pen[0, 0] = 0.0
-    for _ in range(iters):
-        mu = 1 / (1 + np.exp(-(Xa @ beta)))
-        grad = Xa.T @ (mu - y) + pen @ beta
-        hess = (Xa * (mu * (1 - mu))[:, None]).T @ Xa + pen
-        step = np.linalg.solve(hess, grad)
-        beta -= step
-        if np.max(np.abs(step)) < 1e-13:
-            break
-    return beta
-
-
 def test_fit_matches_newton_solution(spark, small_dir, scratch):
     split = split_joined(spark, joined_rows(spark, small_dir), f"{scratch}/split")
     train = split.train(spark)
     pdf = train.select(*PREDICTORS, "label").toPandas()
-    ref = _newton(pdf[PREDICTORS].to_numpy(float), pdf["label"].to_numpy(float))
+    ref = newton(pdf[PREDICTORS].to_numpy(float), pdf["label"].to_numpy(float))
     fit = fit_logistic(train)
     got = np.array([fit.intercept] + [fit.weights[p] for p in PREDICTORS])
     close = (np.abs(got - ref) <= 1e-6) | (np.abs(got - ref) <= 1e-3 * np.abs(ref))

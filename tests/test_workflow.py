@@ -8,33 +8,18 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from helpers import newton
+
 from loanrisk.layout import PREDICTORS
 from loanrisk.plans import model_queries
 from loanrisk.plans.tables import table_path
 from loanrisk.plans.training import underwriting_workflow
 
 
-def _newton(X, y, iters=100):
-    n, p = X.shape
-    Xa = np.hstack([np.ones((n, 1)), X])
-    beta = np.zeros(p + 1)
-    pen = np.eye(p + 1)
-    pen[0, 0] = 0.0
-    for _ in range(iters):
-        mu = 1 / (1 + np.exp(-(Xa @ beta)))
-        step = np.linalg.solve(
-            (Xa * (mu * (1 - mu))[:, None]).T @ Xa + pen, Xa.T @ (mu - y) + pen @ beta
-        )
-        beta -= step
-        if np.max(np.abs(step)) < 1e-13:
-            break
-    return beta
-
-
 def _brute_force_report(spark, split):
     train = split.train(spark).toPandas()
     test = split.test(spark).toPandas()
-    beta = _newton(train[PREDICTORS].to_numpy(float), train["label"].to_numpy(float))
+    beta = newton(train[PREDICTORS].to_numpy(float), train["label"].to_numpy(float))
     score = beta[0] + test[PREDICTORS].to_numpy(float) @ beta[1:]
     pred = (score > 0).astype(int)
     cells = Counter(zip(test["label"].astype(int), pred))
