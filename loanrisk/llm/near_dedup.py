@@ -254,8 +254,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     unique = named.join(first, ["id", "set_low", "set_high", "n_shingles"])
 
     entries = unique.select(F.explode("buckets").alias("bucket"), "id")
-    sketches = unique.select("id", "n_shingles", "signature", "sample")
-    pairs = store(_search_buckets(_pair_halves(entries).join(sketches, "id")).distinct(), "near-dedup")
+    members = store(_pair_halves(entries), "near-dedup")
+    # Only texts that share a bucket move with their samples.
+    sharing = store(members.select("id").distinct(), "near-dedup")
+    sketches = unique.select("id", "n_shingles", "signature", "sample").join(sharing, "id", "left_semi")
+    pairs = store(_search_buckets(members.join(sketches, "id")).distinct(), "near-dedup")
 
     # Stored, the ids have a known size: while they are few, Spark sends them to the texts.
     involved = store(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-dedup")
