@@ -76,3 +76,39 @@ def score_with_scorecards(
     return out.withColumns(
         {"probability": probability(F.col("score")), "prediction": predicted_class(F.col("score"))}
     )
+
+
+def refusal_reasons(features: DataFrame, cards: Sequence[Scorecard], most: int = 4) -> DataFrame:
+    """Why each scorecard predicts default for a loan: its costliest terms.
+
+    A term's `points` are what the loan's value adds to the score compared with the best
+    value that any of `features` has.  Returns up to `most` terms with points above 0 for
+    every feature row and scorecard that predicts default, ranked from 1; equal points go by
+    term.  `features` is read twice, so it should be a stored table.
+    """
+    names = sorted({name for card in cards for name, _ in card.weights})
+    extremes = features.agg(*[f(n).cast("double").alias(f"{k}_{n}") for n in names for k, f in (("min", F.min), ("max", F.max))]).first()
+    refused = []
+    for card in cards:
+        points = []
+        for name, weight in card.weights:
+            best = extremes[f"{'min' if weight >= 0 else 'max'}_{name}"]
+            if best is not None:
+                cost = F.lit(weight) * F.col(name).cast("double") - F.lit(weight * best)
+                points.append(F.struct((-cost).alias("saved"), F.lit(name).alias("term")))
+        if points:
+            ranked = F.slice(F.array_sort(F.filter(F.array(*points), lambda p: p["saved"] < 0)), 1, most)
+            refused.append(
+                F.struct(F.lit(card.scorecard_id).alias("scorecard_id"), F.when(card.score() > 0, ranked).alias("reasons"))
+            )
+    if not refused:
+        raise ValueError("no scorecards to explain")
+    rows = features.select(LOAN_KEY, F.inline(F.array(*refused)))
+    placed = rows.select(LOAN_KEY, "scorecard_id", F.posexplode("reasons").alias("place", "reason"))
+    return placed.select(
+        LOAN_KEY,
+        "scorecard_id",
+        (F.col("place") + 1).alias("reason_rank"),
+        F.col("reason.term").alias("term"),
+        (-F.col("reason.saved")).alias("points"),
+    )

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanrisk.layout import LOAN_KEY
+from loanrisk.layout import LOAN_KEY, PREDICTORS
+from loanrisk.operators.early_warning import PAYMENT_PREDICTORS, early_warning_table, latest_news
 from loanrisk.operators.grouped_model import backtest_on_next_group, fit_per_group
 from loanrisk.operators.model import fit_logistic as fit_model
 from loanrisk.operators.model import predict
-from loanrisk.plans.features import build_features
+from loanrisk.plans.features import build_features, feature_table
 from loanrisk.plans.labels import build_labels
 from loanrisk.plans.loan_queries import WITH_JOINED, features_and_labels, joined_rows, joined_rows_by_vintage
 from loanrisk.plans.sql_parts import SPLIT_CTE
@@ -127,3 +128,24 @@ def rolling_vintage_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'rolling_vintage_backtest')}/rows"
     joined_rows_by_vintage(spark, tables_dir).write.parquet(path)
     return backtest_on_next_group(spark.read.parquet(path), "vintage")
+
+
+def early_warning_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability that an open loan defaults within the next year, from its application
+    and its payment record, so that a lender can act in time.
+
+    The model learns from months whose following year is known.  Its weights are
+    stored next to the scores.  Raises `SingleClassError` if no such month, or every one, was
+    followed by a default.
+    """
+    out = new_run_dir(spark, "early_warning_scores")
+    perf = read_table(spark, tables_dir, "monthly_performance")
+    features = feature_table(read_table(spark, tables_dir, "loan_origination"))
+    features.join(early_warning_table(perf), LOAN_KEY).write.parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
+    known = rows.where("defaults_within_year IS NOT NULL")
+    fit = fit_model(known, [*PREDICTORS, *PAYMENT_PREDICTORS], "defaults_within_year")
+    fit.to_frame(spark).coalesce(1).write.parquet(f"{out}/model")
+    current = rows.where("defaults_within_year IS NULL").join(latest_news(perf), [LOAN_KEY, "as_of"])
+    predict(current, fit).select(LOAN_KEY, "as_of", "probability").write.parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")

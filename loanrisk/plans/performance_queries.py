@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.layout import LOAN_KEY, PERFORMANCE_FIELDS, PERFORMANCE_MIN_FIELDS
-from loanrisk.operators import dedup, history, labels, profile, sketches
+from loanrisk.operators import dedup, early_warning, history, labels, profile, sketches
+from loanrisk.operators.balances import roll_forward
 from loanrisk.plans import labels as label_plan
 from loanrisk.plans.sql_parts import FLAG_SQL, LABELS_CTE, LATEST_TIE_BREAK
 from loanrisk.plans.tables import read_table
@@ -259,3 +260,66 @@ SELECT status, next_status, n, n / sum(n) OVER (PARTITION BY status) AS share FR
 def delinquency_transition_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often loans move from one delinquency status to each other in a month."""
     return history.transition_rates(_perf(spark, tables_dir))
+
+
+EARLY_WARNING_SQL = f"""WITH records AS (
+  SELECT loan_sequence_number AS loan, monthly_reporting_period // 100 * 12 + monthly_reporting_period % 100 AS month,
+         year(received_at) * 12 + month(received_at) AS arrived, loan_age, {FLAG_SQL} AS flag,
+         coalesce(current_loan_delinquency_status IN ('1', '2'), false) AS behind, zero_balance_code IS NOT NULL AS closed,
+         row_number() OVER (PARTITION BY loan_sequence_number, monthly_reporting_period ORDER BY {LATEST_TIE_BREAK}) AS age
+  FROM monthly_performance),
+news AS (SELECT DISTINCT loan, arrived AS as_of FROM records),
+known AS (
+  SELECT n.as_of, r.*, max(r.month) OVER (PARTITION BY n.loan, n.as_of) AS period
+  FROM news n JOIN records r ON r.loan = n.loan AND r.arrived <= n.as_of
+  QUALIFY row_number() OVER (PARTITION BY n.loan, n.as_of, r.month ORDER BY r.age) = 1),
+counted AS (
+  SELECT loan, as_of, period, count(*) AS n_months, count(*) FILTER (WHERE behind) AS n_behind, sum(flag) AS n_flagged,
+         max(loan_age) FILTER (WHERE month = period) AS loan_age,
+         bool_or(flag = 1 OR closed) FILTER (WHERE month = period) AS ended
+  FROM known WHERE month > period - 12 GROUP BY loan, as_of, period)
+SELECT loan AS loan_sequence_number,
+  CAST((as_of - 1) // 12 * 100 + (as_of - 1) % 12 + 1 AS INTEGER) AS as_of,
+  CAST((period - 1) // 12 * 100 + (period - 1) % 12 + 1 AS INTEGER) AS period,
+  loan_age, n_months, n_behind, n_flagged,
+  CASE WHEN period + 12 <= (SELECT max(month) FROM records) THEN CAST(EXISTS (
+    SELECT 1 FROM records r WHERE r.loan = c.loan AND r.age = 1 AND r.flag = 1
+      AND r.month > c.period AND r.month <= c.period + 12) AS INTEGER) END AS defaults_within_year
+FROM counted c WHERE NOT ended"""
+
+
+def early_warning_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each loan's payment record as known at the time, with what followed, stored to
+    train warning models without knowledge of later data."""
+    path = new_run_dir(spark, "early_warning_table")
+    return spark.read.parquet(write_table(early_warning.early_warning_table(_perf(spark, tables_dir)), path))
+
+
+_MONTHLY_MOVES = """SELECT b.month, sum(b.balance) AS closing,
+  sum(CASE WHEN a.month IS NULL THEN b.balance ELSE 0 END) AS added,
+  sum(CASE WHEN a.month IS NOT NULL AND b.code IS NULL THEN a.balance - b.balance ELSE 0 END) AS repaid,
+  sum(CASE WHEN a.month IS NOT NULL AND b.code IN ('03', '06', '09') THEN a.balance - b.balance ELSE 0 END) AS defaulted,
+  sum(CASE WHEN a.month IS NOT NULL AND b.code NOT IN ('03', '06', '09') THEN a.balance - b.balance ELSE 0 END) AS otherwise_closed
+FROM balances b LEFT JOIN balances a ON a.loan = b.loan AND a.month = b.month - 1 GROUP BY b.month"""
+
+BALANCE_ROLL_FORWARD_SQL = f"""WITH latest AS (
+  SELECT loan_sequence_number AS loan, monthly_reporting_period // 100 * 12 + monthly_reporting_period % 100 AS month,
+         zero_balance_code AS code, CASE WHEN zero_balance_code IS NOT NULL THEN 0 ELSE current_actual_upb END AS own
+  FROM ({LATEST_LOAN_MONTH_SQL})),
+filled AS (SELECT *, last_value(own IGNORE NULLS) OVER (PARTITION BY loan ORDER BY month) AS balance FROM latest),
+balances AS (SELECT * FROM filled WHERE balance IS NOT NULL),
+moves AS ({_MONTHLY_MOVES}),
+left_over AS (
+  SELECT a.month + 1 AS month, sum(a.balance) AS opening, sum(CASE WHEN b.month IS NULL THEN a.balance ELSE 0 END) AS unreported
+  FROM balances a LEFT JOIN balances b ON b.loan = a.loan AND b.month = a.month + 1 GROUP BY a.month),
+months AS (SELECT unnest(generate_series(min(month), max(month))) AS month FROM latest)
+SELECT CAST((month - 1) // 12 * 100 + (month - 1) % 12 + 1 AS INTEGER) AS reporting_month,
+  coalesce(opening, 0) AS opening, coalesce(added, 0) AS added, coalesce(unreported, 0) AS unreported,
+  coalesce(repaid, 0) AS repaid, coalesce(defaulted, 0) AS defaulted, coalesce(otherwise_closed, 0) AS otherwise_closed,
+  coalesce(closing, 0) AS closing
+FROM months LEFT JOIN moves USING (month) LEFT JOIN left_over USING (month)"""
+
+
+def balance_roll_forward(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month by month, what made the portfolio's unpaid balance rise or fall."""
+    return roll_forward(_perf(spark, tables_dir))

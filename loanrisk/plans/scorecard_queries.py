@@ -11,16 +11,20 @@ from loanrisk.operators import metrics
 from loanrisk.operators.join import join_features_labels
 from loanrisk.operators.ranking import best_cutoffs
 from loanrisk.operators.scorecards import load_scorecards, score_with_scorecards
+from loanrisk.operators.scorecards import refusal_reasons as explain_refusals
 from loanrisk.plans.loan_queries import WITH_JOINED, features_and_labels, joined_rows_by_vintage
 from loanrisk.plans.sql_parts import (
     FEATURE_CTES,
     JOINED_CTE,
     LABELS_CTE,
+    PREDICTOR_NAMES,
     SCORE_EXPR,
     SCORECARD_WEIGHTS_CTE,
     VINTAGE_FEATURE_CTES,
 )
 from loanrisk.plans.tables import read_table
+from loanrisk.session import new_run_dir
+from loanrisk.sources.tables import write_table
 
 
 def _cards(spark: SparkSession, tables_dir: str):
@@ -159,3 +163,26 @@ def scorecard_cutoff_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = best_cutoffs(_scored_joined(spark, tables_dir), "scorecard_id")
     names = spark.createDataFrame([(c.scorecard_id,) for c in cards], "scorecard_id string")
     return names.join(found, "scorecard_id", "left")
+
+
+_TERM_POINTS = " UNION ALL ".join(
+    f"SELECT id, loan_sequence_number, scorecard_id, score, '{p}' AS term, w_{p} * {p} AS part FROM scored" for p in PREDICTOR_NAMES
+)
+
+REFUSAL_REASONS_SQL = f"""WITH {FEATURE_CTES},
+{SCORECARD_WEIGHTS_CTE},
+numbered AS (SELECT row_number() OVER () AS id, * FROM features),
+scored AS (SELECT f.*, c.*, {SCORE_EXPR} AS score FROM numbered f CROSS JOIN cards c),
+parts AS ({_TERM_POINTS}),
+points AS (SELECT *, part - min(part) OVER (PARTITION BY scorecard_id, term) AS points FROM parts),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id, scorecard_id ORDER BY points DESC, term) AS place
+  FROM points WHERE points > 0 AND score > 0)
+SELECT loan_sequence_number, scorecard_id, CAST(place AS INTEGER) AS reason_rank, term, points FROM ranked WHERE place <= 4"""
+
+
+def refusal_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main reasons for each refusal, as a lender must explain it to the applicant."""
+    features, _ = features_and_labels(spark, tables_dir)
+    stored = spark.read.parquet(write_table(features, new_run_dir(spark, "refusal_reasons")))
+    return explain_refusals(stored, _cards(spark, tables_dir))

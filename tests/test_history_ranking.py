@@ -11,11 +11,13 @@ from helpers import duck, newton
 from pyspark.sql import functions as F
 
 from loanrisk.layout import PREDICTORS
+from loanrisk.operators.early_warning import PAYMENT_PREDICTORS
 from loanrisk.operators.grouped_model import backtest_on_next_group
 from loanrisk.operators.history import default_curves, label_history, labels_as_of, transition_rates
 from loanrisk.operators.labels import default_labels
 from loanrisk.operators.ranking import best_cutoffs, information_values, sums_before
 from loanrisk.plans import model_queries, performance_queries
+from loanrisk.plans.features import feature_table
 from loanrisk.plans.loan_queries import joined_rows_by_vintage
 
 PERFORMANCE = (
@@ -158,3 +160,35 @@ def test_hot_loans_of_the_table(spark, small_dir):
     counts = duck(small_dir).execute("SELECT loan_sequence_number, count(*) FROM monthly_performance GROUP BY 1").fetchall()
     total = sum(n for _, n in counts)
     assert got == {k: n for k, n in counts if n > 0.01 * total}
+
+
+@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
+def test_balances_roll_forward(spark, request, tables):
+    """Sums depend on the order of adding up in their last digits, so they are compared as numbers."""
+    tables_dir = request.getfixturevalue(tables)
+    got = sorted(tuple(r) for r in performance_queries.balance_roll_forward(spark, tables_dir).collect())
+    expected = sorted(duck(tables_dir).execute(performance_queries.BALANCE_ROLL_FORWARD_SQL).fetchall())
+    assert len(got) == len(expected)
+    for row, other in zip(got, expected, strict=True):
+        assert row == pytest.approx(other, rel=1e-9, abs=1e-4)
+        opening, added, unreported, repaid, defaulted, otherwise_closed, closing = row[1:]
+        assert opening + added - unreported - repaid - defaulted - otherwise_closed == pytest.approx(closing, abs=1e-3)
+
+
+def test_early_warnings_match_a_newton_solution(spark, small_dir):
+    features = spark.read.parquet(f"{small_dir}/loan_origination.parquet")
+    perf = spark.read.parquet(f"{small_dir}/monthly_performance.parquet")
+    table = performance_queries.early_warning_table(spark, small_dir)
+    rows = feature_table(features).join(table, "loan_sequence_number").toPandas()
+    predictors = [*PREDICTORS, *PAYMENT_PREDICTORS]
+    train = rows[rows["defaults_within_year"].notna()]
+    beta = newton(train[predictors].to_numpy(float), train["defaults_within_year"].to_numpy(float))
+    news = {r[0]: r[1] for r in perf.groupBy("loan_sequence_number").agg(F.max("received_at")).collect()}
+    now = rows[rows["defaults_within_year"].isna()]
+    now = now[[news[k].year * 100 + news[k].month == m for k, m in zip(now["loan_sequence_number"], now["as_of"], strict=True)]]
+    chance = 1 / (1 + np.exp(-(beta[0] + now[predictors].to_numpy(float) @ beta[1:])))
+    expected = sorted(zip(now["loan_sequence_number"], now["as_of"], chance, strict=True))
+    got = sorted(tuple(r) for r in model_queries.early_warning_scores(spark, small_dir).collect())
+    assert len(got) == len(expected) > 5
+    assert [r[:2] for r in got] == [r[:2] for r in expected]
+    assert np.allclose([r[2] for r in got], [r[2] for r in expected], rtol=1e-3, atol=1e-6)

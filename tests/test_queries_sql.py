@@ -45,6 +45,7 @@ CASES = [
     (pq.delinquency_status_counts, pq.DELINQUENCY_STATUS_PROFILE_SQL),
     (pq.zero_balance_code_counts, pq.ZERO_BALANCE_CODE_PROFILE_SQL),
     (pq.label_history, pq.LABEL_HISTORY_SQL),
+    (pq.early_warning_table, pq.EARLY_WARNING_SQL),
     (pq.delinquency_transition_rates, pq.STATUS_TRANSITIONS_SQL),
     (lq.join_features_labels, lq.JOINED_FEATURES_LABELS_SQL),
     (lq.select_model_inputs, lq.MODEL_INPUTS_SQL),
@@ -68,6 +69,7 @@ CASES = [
     (sq.scorecard_accuracy, sq.SCORECARD_ACCURACY_SQL),
     (sq.scorecard_by_vintage_accuracy, sq.SCORECARD_ACCURACY_BY_VINTAGE_SQL),
     (sq.scorecard_precision_recall, sq.SCORECARD_PRECISION_RECALL_SQL),
+    (sq.refusal_reasons, sq.REFUSAL_REASONS_SQL),
     (sq.scorecard_cutoff_search, sq.SCORECARD_CUTOFFS_SQL),
 ]
 
