@@ -25,6 +25,8 @@ from loanrisk.llm.words import words
 SIMILARITY_PERCENT = 80
 # Larger groups are searched in blocks of about so many shingles.
 BLOCK_SHINGLES = 250_000
+# Places in the bitmap of ids whose texts are read again: 2 MB.
+MARKS = 1 << 24
 # How many long lists to set aside: a larger weight merges more lists and probes fewer.
 MERGE_WEIGHT = 0.01
 
@@ -79,8 +81,31 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _read_sets(batches, "shown", whole=False)
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return _read_sets(batches, "shingles", whole=True)
+def _whole_sets_of(source: DataFrame, ids: DataFrame) -> DataFrame:
+    """Whole sets of the texts whose id is in `ids` (`first_id`), and of a few others.
+
+    Texts are never shuffled for this.  The ids are hashed to a bitmap of fixed size,
+    and tasks pass over texts whose place in it is empty.  The more ids there are, the more
+    other sets slip through, which the caller's join drops.
+    """
+
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(MARKS)).cast("int").alias("place")
+
+    marks = np.zeros(MARKS, dtype=bool)
+    marks[ids.select(place("first_id")).distinct().toArrow().column(0).to_numpy()] = True
+    packed = source.sparkSession.sparkContext.broadcast(np.packbits(marks))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def wanted() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = batch.column(2).to_numpy()
+                marked = (packed.value[at >> 3] >> (7 - (at & 7))) & 1
+                yield batch.filter(pa.array(marked.astype(bool)))
+
+        return _read_sets(wanted(), "shingles", whole=True)
+
+    return source.select("id", "text", place("id")).mapInArrow(read, _SETS)
 
 
 class ListIndex:
@@ -263,8 +288,7 @@ def similar_sets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     members = nodes.join(_groups(shown), "node")
     totals = members.groupBy("group").agg(_blocks_needed(F.sum("n_shingles")).alias("blocks"))
     members = store(members.join(totals, "group"), "shingle-join")
-    texts = source.join(members.select("first_id").distinct(), F.col("id").eqNullSafe(F.col("first_id")), "left_semi")
-    found = texts.mapInArrow(_whole_sets, _SETS).join(members, key).filter(F.col("id").eqNullSafe(F.col("first_id")))
+    found = _whole_sets_of(source, members).join(members, key).filter(F.col("id").eqNullSafe(F.col("first_id")))
     sets = store(found.drop("id", "first_id"), "shingle-join")
 
     # Two ways of dealing a large group to blocks join most of what belongs together.
