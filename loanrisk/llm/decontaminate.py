@@ -2,8 +2,9 @@
 
 Every shard of training text gets a suffix array over its words.  All suffixes
 of the benchmark items are looked up in it together by binary search, one word
-deeper each step, which gives their longest verbatim matches and where these
-lie.
+deeper each step up to the length of a window.  Where whole windows match, the
+matching stretches are ranked by twice as many words each step, which gives the
+longest verbatim matches.
 """
 
 from __future__ import annotations
@@ -85,19 +86,20 @@ class WordSuffixes:
         starts = start[fits]
         starts = starts[unknown[starts + shortest] == unknown[starts]]
         # A word unknown to the items ends every match, so it ends the comparison.
-        self.suffixes = sort_by_depth(starts, self.word)
+        self.deepest = int(items.window.max())
+        self.suffixes = sort_by_depth(starts, self.word, self.deepest)
 
     def word(self, at: np.ndarray, depth: int) -> np.ndarray:
         inside = at + depth < self.text_end[at]
         return np.where(inside, self.ranks[np.minimum(at + depth, len(self.ranks) - 1)], 0)
 
     def search(self, items: Items) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each depth, the item suffixes that match so many words, and their ranges."""
+        """For each depth up to the largest window, the item suffixes that match so many words, and their ranges."""
         width = len(items.vocabulary) + 1
         tests = np.arange(len(items.ranks))
         test_group = np.zeros(len(tests), dtype=np.int64)
         group, depth = np.zeros(len(self.suffixes), dtype=np.int64), 0
-        while len(tests) and len(self.suffixes):
+        while len(tests) and len(self.suffixes) and depth < self.deepest:
             key = group * width + self.word(self.suffixes, depth)
             word = items.word(tests, depth)
             wanted = test_group * width + word
@@ -110,25 +112,84 @@ class WordSuffixes:
             yield depth, tests, low, high
 
 
+def _expand(first: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    return np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+
+
+def _run_ends(places: np.ndarray) -> np.ndarray:
+    """For each of the rising places, the index after the last one that follows without a gap."""
+    last = np.flatnonzero(np.append(np.diff(places) != 1, True))
+    return np.repeat(last + 1, np.diff(last, prepend=-1))
+
+
+def longest_shared(symbols: np.ndarray, run_end: np.ndarray, first_test: int) -> np.ndarray:
+    """For each place before `first_test`, its longest sequence that some place from there on begins too.
+
+    A sequence ends with its run.  Suffixes are ranked by twice as many symbols
+    each time, so long repetitions take few steps.
+    """
+    at = np.arange(len(symbols))
+    most = int((run_end - at)[first_test:].max())
+    ranks = [np.unique(symbols, return_inverse=True)[1] + 1]
+    while 1 << (len(ranks) - 1) < most:
+        later = at + (1 << (len(ranks) - 1))
+        follow = np.where(later < run_end, ranks[-1][np.minimum(later, len(at) - 1)], 0)
+        ranks.append(np.unique(ranks[-1] * (len(at) + 1) + follow, return_inverse=True)[1] + 1)
+    order = np.argsort(ranks[-1], kind="stable")
+    is_test = order >= first_test
+    before = np.maximum.accumulate(np.where(is_test, at, -1))
+    after = np.minimum.accumulate(np.where(is_test, at, len(at))[::-1])[::-1]
+    longest = np.zeros(first_test, dtype=np.int64)
+    for nearest in (before, after):
+        rows = np.flatnonzero(~is_test & (nearest >= 0) & (nearest < len(at)))
+        own, test = order[rows], order[nearest[rows]]
+        shared = np.zeros(len(rows), dtype=np.int64)
+        for step in range(len(ranks) - 1, -1, -1):
+            a, b = own + shared, test + shared
+            left = np.minimum(run_end[own] - a, run_end[test] - b)
+            last = len(at) - 1
+            same = (left > 0) & (ranks[step][np.minimum(a, last)] == ranks[step][np.minimum(b, last)])
+            shared += np.where(same, np.minimum(left, 1 << step), 0)
+        longest[own] = np.maximum(longest[own], shared)
+    return longest
+
+
 def _search(found: Words, items: Items) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(starts, lengths, items) of all occurring windows, and each text's longest match."""
+    """Starts and lengths of all occurring windows, (text, item) pairs as one number, longest matches."""
     longest = np.zeros(found.last - found.first, dtype=np.int64)
-    starts, lengths, names = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    starts, lengths, pairs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     if len(items.ranks) and len(found.hashes):
         array = WordSuffixes(found, items)
         text = found.text_index()
         for depth, tests, low, high in array.search(items):
-            matched = np.zeros(len(array.suffixes) + 1, dtype=np.int64)
-            np.add.at(matched, low, 1)
-            np.add.at(matched, high, -1)
-            longest[text[array.suffixes[np.cumsum(matched[:-1]) > 0]]] = depth
+            if not len(tests):
+                break
+            # Equal item suffixes share a range, so each training suffix is read once.
+            ranges, first, which = np.unique(low, return_index=True, return_inverse=True)
+            count = (high - low)[first]
+            place = array.suffixes[_expand(ranges, count)]
+            longest[text[place]] = depth
+            if depth == array.deepest:
+                by = np.argsort(place)
+                symbols = np.concatenate([np.repeat(ranges, count)[by], low])
+                # Places in different texts or items never follow each other.
+                own, test = place[by] + text[place[by]], tests + items.item[tests]
+                ends = np.concatenate([_run_ends(own), len(own) + _run_ends(test)])
+                np.maximum.at(longest, text[place[by]], depth - 1 + longest_shared(symbols, ends, len(own)))
             whole = items.window[tests] == depth
-            tests, low, count = tests[whole], low[whole], (high - low)[whole]
-            row = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
-            starts.append(array.suffixes[row])
-            lengths.append(np.full(len(row), depth))
-            names.append(np.repeat(items.item[tests], count))
-    return np.concatenate(starts), np.concatenate(lengths), np.concatenate(names), longest
+            wanted = np.unique(which[whole] * len(items.names) + items.item[tests[whole]])
+            used = np.zeros(len(ranges), dtype=bool)
+            used[which[whole]] = True
+            used = np.repeat(used, count)
+            starts.append(place[used])
+            lengths.append(np.full(used.sum(), depth))
+            holders = np.unique(np.repeat(np.arange(len(ranges)), count)[used] * len(longest) + text[place[used]])
+            lo = np.searchsorted(holders // len(longest), wanted // len(items.names), "left")
+            hi = np.searchsorted(holders // len(longest), wanted // len(items.names), "right")
+            holder = holders[_expand(lo, hi - lo)] % len(longest)
+            pairs.append(np.unique(holder * len(items.names) + np.repeat(wanted % len(items.names), hi - lo)))
+    return np.concatenate(starts), np.concatenate(lengths), np.unique(np.concatenate(pairs)), longest
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray) -> list[int]:
@@ -152,17 +213,19 @@ def _merge(results: list[dict], earlier: pa.Array) -> list[dict]:
 def _find(texts: pa.Array, items: Items) -> list[dict]:
     results = []
     for found in words(texts, PUNCTUATION):
-        start, length, item, longest = _search(found, items)
+        start, length, pairs, longest = _search(found, items)
         text = found.text_index()[start] if len(start) else start
         order = np.argsort(text, kind="stable")
-        start, length, item, text = start[order], length[order], item[order], text[order]
-        bounds = np.searchsorted(text, np.arange(found.last - found.first + 1))
+        start, length, text = start[order], length[order], text[order]
+        edges = np.arange(found.last - found.first + 1)
+        bounds, item_bounds = np.searchsorted(text, edges), np.searchsorted(pairs, edges * len(items.names))
         for i, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
             row = {"n_words": int(found.counts[i]), "spans": [], "items": [], "longest": int(longest[i])}
             if hi > lo:
                 begin = start[lo:hi] - found.bounds[i]
                 row["spans"] = _covered(begin, begin + length[lo:hi])
-                row["items"] = sorted({items.names[k] for k in np.unique(item[lo:hi])})
+                held = pairs[item_bounds[i] : item_bounds[i + 1]] % len(items.names)
+                row["items"] = sorted({items.names[k] for k in held})
             results.append(row)
     return results
 

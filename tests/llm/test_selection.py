@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -45,6 +46,46 @@ def test_benchmark_search(spark, block_chars):
         assert r["longest"] >= (10 if len(hit) >= 10 else 0)
 
 
+def _longest_shared(words: list[str], items: list[list[str]]) -> int:
+    best = 0
+    for item in items:
+        length = [0] * (len(item) + 1)
+        for word in words:
+            length = [0] + [length[k] + 1 if word == item[k] else 0 for k in range(len(item))]
+            best = max(best, *length)
+    return best
+
+
+def test_longest_matches_of_repetitive_texts(spark):
+    rng = random.Random(8)
+    pick = lambda most: [rng.choice("aab") for _ in range(rng.randint(10, most))]
+    items = [pick(40) for _ in range(6)] + [["a"] * 33, ["c"] * 12]
+    texts = [pick(60) for _ in range(80)] + [["a"] * 50, ["a"] * 12 + ["c"] * 30, items[0] + ["b"] + items[1]]
+    docs = spark.createDataFrame([(" ".join(t),) for t in texts], "text string").coalesce(1)
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id int, text string")
+    got = docs.select("text", find_benchmark_text(F.col("text"), benchmark)["longest"].alias("longest")).collect()
+    for row in got:
+        expected = _longest_shared(row["text"].split(" "), items)
+        if expected >= 10:
+            assert row["longest"] == expected
+
+
+def test_very_long_matches_take_seconds(spark):
+    """One word a few hundred thousand times, and an item of 100,000 words copied whole."""
+    item = " ".join(f"w{k * 7919 % 50_021}" for k in range(100_000))
+    texts = [(1, "spam " * 200_000), (2, "before " + item + " after"), (3, "spam and more")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, "spam " * 5_000)], "item_id long, text string")
+    began = time.monotonic()
+    found = docs.select("doc_id", find_benchmark_text(F.col("text"), benchmark).alias("f")).select("doc_id", "f.*").collect()
+    assert time.monotonic() - began < 60
+    assert {r["doc_id"]: (r["spans"], r["items"], r["longest"]) for r in found} == {
+        1: ([0, 200_000], ["2"], 5_000),
+        2: ([1, 100_001], ["1"], 100_000),
+        3: ([], [], 0),  # no whole window could begin there
+    }
+
+
 def test_empty_benchmark(spark):
     docs = spark.createDataFrame(odd_rows(), SCHEMA)
     nothing = spark.createDataFrame([], "item_id long, text string")
