@@ -97,16 +97,20 @@ def further_candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tup
     for m in _SPELLED_AT.finditer(text):
         end = m.start() - (text[max(0, m.start() - 1)] == " ")
         name = end
-        while name > max(0, end - 64) and text[name - 1] in _LOCAL:
+        while name > 0 and text[name - 1] in _LOCAL:
             name -= 1
         if name < end and (domain := _SPELLED_DOMAIN.match(text, m.end())):
             found.append((0, name, domain.end()))
     found += [(1, *m.span()) for m in _DEFANGED_IP.finditer(text) if _is_ip(m[0])]
     found += [(2, *m.span()) for m in _GROUPED_CARD.finditer(text) if _is_card(m[0])]
     found += [(3, *m.span()) for m in _NATIONAL_PHONE.finditer(text)]
+    covered = bytearray(len(text))
+    for _, start, end in taken:
+        covered[start:end] = b"\1" * (end - start)
     free = []
     for kind, start, end in found:
-        if all(end <= s or e <= start for _, s, e in [*taken, *free]):
+        if covered.find(1, start, end) < 0:
+            covered[start:end] = b"\1" * (end - start)
             free.append((kind, start, end))
     return free
 

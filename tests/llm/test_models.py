@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.llm.language import identify_language, learn_languages
 from loanrisk.llm.language_model import score_texts
-from loanrisk.llm.personal_data import describe_spans, estimate_reliabilities, find_personal_data
+from loanrisk.llm.personal_data import describe_spans, estimate_reliabilities, find_personal_data, further_candidates
 from loanrisk.llm.quality import learn_quality, quality_score
 
 # Addresses and numbers here are made up for the tests.
@@ -39,6 +40,16 @@ def test_plain_spans_and_additions(spark):
     assert find_personal_data(docs.limit(0)).count() == 0
 
 
+def test_further_spans_of_a_long_text():
+    """Each is compared with its surroundings only, so a directory of numbers takes seconds."""
+    text = "(212) 555-0142, " * 100_000 + "n" * 100 + " (at) mail (dot) org"
+    began = time.monotonic()
+    found = further_candidates(text, [(3, 0, 14)])
+    assert time.monotonic() - began < 20
+    assert len(found) == 100_000
+    assert found[0] == (0, 1_600_000, len(text)) and found[1] == (3, 16, 30)
+
+
 def test_reliabilities_tell_a_good_labeler_from_a_random_one():
     draw = np.random.default_rng(1)
     truth = draw.random(4000) < 0.4
