@@ -75,16 +75,21 @@ def confusion_report(
     label: str = "label",
     prediction: str = "prediction",
     by: Sequence[str] = (),
+    balanced: bool = False,
 ) -> DataFrame:
     """Confusion rows with the group's accuracy repeated on every row.
 
     Accuracy comes from the same four counts, so the report is still a single
-    aggregate.
+    aggregate.  With `balanced` it is `balanced_accuracy`: the mean over both labels of the
+    share predicted correctly, NULL if one label has no rows.
     """
+    name = "balanced_accuracy" if balanced else "accuracy"
     grouped = df.groupBy(*by) if by else df
     counts = grouped.agg(*_cell_sums(label, prediction)).na.fill(0)
     acc = "try_divide(CAST(n00 + n11 AS DOUBLE), n00 + n01 + n10 + n11)"
+    if balanced:
+        acc = "(try_divide(CAST(n00 AS DOUBLE), n00 + n01) + try_divide(CAST(n11 AS DOUBLE), n10 + n11)) / 2"
     cells = ", ".join(f"{a}, {p}, n{a}{p}" for a, p in CELLS)
     return counts.selectExpr(
-        *by, f"{acc} AS accuracy", f"stack(4, {cells}) AS (label, prediction, n)"
-    ).select(*by, "label", "prediction", "n", "accuracy")
+        *by, f"{acc} AS {name}", f"stack(4, {cells}) AS (label, prediction, n)"
+    ).select(*by, "label", "prediction", "n", name)

@@ -67,9 +67,12 @@ def fit_logistic(
     inverse_regularization: float = 1.0,
     max_iter: int = 500,
     tol: float = 1e-11,
+    balanced: bool = False,
 ) -> LogisticFit:
     """Fit the model on the training rows (each row counts once, repeats included).
 
+    With `balanced`, the rows of a class share half of the total weight, so that
+    rare defaults count as much as all other loans.
     Raises `SingleClassError` when the rows hold fewer than two classes.
     """
     class_counts = {
@@ -82,13 +85,18 @@ def fit_logistic(
             f"training rows hold a single class {sorted(class_counts)}; cannot fit a model"
         )
     n_train = sum(class_counts.values())
+    weight = F.lit(1.0)
+    if balanced:
+        for value, count in class_counts.items():
+            weight = F.when(F.col(label) == value, n_train / (len(class_counts) * count)).otherwise(weight)
     assembler = VectorAssembler(inputCols=list(predictors), outputCol="_x", handleInvalid="error")
     data = assembler.transform(
-        train.select(*[F.col(p).cast("double") for p in predictors], F.col(label).cast("double"))
-    ).select("_x", F.col(label).alias("_y"))
+        train.select(*[F.col(p).cast("double") for p in predictors], F.col(label).cast("double"), weight.alias("_weight"))
+    ).select("_x", F.col(label).alias("_y"), "_weight")
     estimator = LogisticRegression(
         featuresCol="_x",
         labelCol="_y",
+        weightCol="_weight",
         family="binomial",
         fitIntercept=True,
         standardization=False,

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from loanrisk.layout import LOAN_KEY, PREDICTORS
 from loanrisk.operators.early_warning import PAYMENT_PREDICTORS, early_warning_table, latest_news
 from loanrisk.operators.grouped_model import backtest_on_next_group, fit_per_group
+from loanrisk.operators.metrics import confusion_report
 from loanrisk.operators.model import fit_logistic as fit_model
 from loanrisk.operators.model import predict
+from loanrisk.operators.rules import grow_rules
 from loanrisk.plans.features import build_features, feature_table
 from loanrisk.plans.labels import build_labels
 from loanrisk.plans.loan_queries import WITH_JOINED, features_and_labels, joined_rows, joined_rows_by_vintage
@@ -68,6 +70,23 @@ def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluate_stored(spark, features.features_path, labels_path, f"{out}/model").report
 
 
+def train_balanced_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Test confusion matrix and balanced accuracy of a model for which both classes weigh
+    equally, so that rare defaults count.  Its weights are stored next to the report."""
+    split, out = _split(spark, tables_dir, "train_balanced_and_evaluate")
+    fit = fit_model(split.train(spark), balanced=True)
+    fit.to_frame(spark).coalesce(1).write.parquet(f"{out}/model")
+    confusion_report(predict(split.test(spark), fit), balanced=True).coalesce(1).write.parquet(f"{out}/metrics")
+    return spark.read.parquet(f"{out}/metrics")
+
+
+def underwriting_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A short tree of readable rules learned on the train side, and how each one
+    separates defaults on the test side."""
+    split, _ = _split(spark, tables_dir, "underwriting_rules")
+    return grow_rules(spark.read.parquet(split.path), split.point.is_test())
+
+
 def underwriting_workflow(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole workflow from the two input tables to the stored report."""
     out = new_run_dir(spark, "underwriting_workflow")

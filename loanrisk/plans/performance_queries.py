@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from loanrisk.layout import LOAN_KEY, PERFORMANCE_FIELDS, PERFORMANCE_MIN_FIELDS
-from loanrisk.operators import dedup, early_warning, history, labels, profile, sketches
+from loanrisk.operators import dedup, early_warning, forecast, history, labels, profile, sketches
 from loanrisk.operators.balances import roll_forward
 from loanrisk.plans import labels as label_plan
 from loanrisk.plans.sql_parts import FLAG_SQL, LABELS_CTE, LATEST_TIE_BREAK
@@ -262,6 +262,12 @@ def delinquency_transition_rates(spark: SparkSession, tables_dir: str) -> DataFr
     return history.transition_rates(_perf(spark, tables_dir))
 
 
+def default_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of today's loans to expect in each delinquency status, defaulted or closed
+    in each of the next twelve months."""
+    return forecast.default_forecast(_perf(spark, tables_dir))
+
+
 EARLY_WARNING_SQL = f"""WITH records AS (
   SELECT loan_sequence_number AS loan, monthly_reporting_period // 100 * 12 + monthly_reporting_period % 100 AS month,
          year(received_at) * 12 + month(received_at) AS arrived, loan_age, {FLAG_SQL} AS flag,

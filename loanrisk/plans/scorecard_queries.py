@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from loanrisk.layout import LOAN_KEY
 from loanrisk.operators import metrics
+from loanrisk.operators.calibration import calibrate
 from loanrisk.operators.join import join_features_labels
 from loanrisk.operators.ranking import best_cutoffs
 from loanrisk.operators.scorecards import load_scorecards, score_with_scorecards
@@ -165,6 +166,12 @@ def scorecard_cutoff_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return names.join(found, "scorecard_id", "left")
 
 
+def calibrate_scorecards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Default probabilities for each scorecard's scores that agree with the defaults
+    observed, for pricing and reserves."""
+    return calibrate(_scored_joined(spark, tables_dir), "scorecard_id")
+
+
 _TERM_POINTS = " UNION ALL ".join(
     f"SELECT id, loan_sequence_number, scorecard_id, score, '{p}' AS term, w_{p} * {p} AS part FROM scored" for p in PREDICTOR_NAMES
 )
