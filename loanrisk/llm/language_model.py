@@ -15,6 +15,7 @@ takes one step.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -136,7 +137,9 @@ def train_softmaxes(texts: DataFrame, bias: np.ndarray, rounds: int = ROUNDS) ->
         share = texts.filter(F.pmod("place", F.lit(rounds)) == number).select("text")
         sums = share.mapInArrow(add_up, "total binary").rdd.map(lambda r: np.frombuffer(r["total"], np.float32))
         zero = np.zeros(4 * BINS * CLASSES, np.float32)
-        weights = improve(weights, sums.treeAggregate(zero, np.add, np.add).reshape(2, 2, BINS, CLASSES))
+        # Deep enough that the driver, like every task, adds up about 16 sums of 8 MB.
+        depth = max(2, math.ceil(math.log(max(sums.getNumPartitions(), 1), 16)))
+        weights = improve(weights, sums.treeAggregate(zero, np.add, np.add, depth).reshape(2, 2, BINS, CLASSES))
     return weights
 
 
