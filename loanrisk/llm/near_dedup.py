@@ -27,6 +27,7 @@ _WHOLE = 2**32 - 1
 PIECE_ROWS = 20_000
 _ROOM = 16
 
+_ROWS_AT_ONCE = 500
 _SUMMARY = "id long, n_shingles long, set_low long, set_high long, signature binary, sample binary, buckets array<long>"
 
 
@@ -173,7 +174,8 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         low, high = zip(*pairs, strict=True) if pairs else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(low, pa.int64()), pa.array(high, pa.int64())], ["a", "b"])
 
-    for batch in batches:
+    # Few rows at once are turned into Python values: each has a sample of up to 4 KB.
+    for batch in (whole.slice(k, _ROWS_AT_ONCE) for whole in batches for k in range(0, len(whole), _ROWS_AT_ONCE)):
         out: list[tuple[int, list[int]]] = []
         for bucket, piece, other, half, member, n_shingles, signature, sample in zip(
             *(c.to_pylist() for c in batch.columns), strict=True
