@@ -24,8 +24,10 @@ PAYMENT_PREDICTORS = ["loan_age", "n_months", "n_behind", "n_flagged"]
 
 def _versions(perf: DataFrame) -> DataFrame:
     """Versions of each loan and reporting month, and the arrival months `since`..`until` in which each was the latest."""
-    arrived = perf.where("received_at IS NOT NULL").withColumn("since", timestamp_month_index("received_at"))
-    latest = latest_per_loan_month(arrived, keys=(LOAN_KEY, PERIOD, "since"))
+    arrived = perf.where(F.col("received_at").isNotNull() & F.col(LOAN_KEY).isNotNull())
+    latest = latest_per_loan_month(
+        arrived.withColumn("since", timestamp_month_index("received_at")), keys=(LOAN_KEY, PERIOD, "since")
+    )
     following = F.lead("since").over(Window.partitionBy(LOAN_KEY, PERIOD).orderBy("since"))
     return latest.select(
         LOAN_KEY,
@@ -47,36 +49,48 @@ def early_warning_table(perf: DataFrame) -> DataFrame:
     `defaults_within_year` tells whether a month of the following year carries a default flag
     in its final version; it is NULL while that year isn't over.  Loans whose latest known month has
     a default flag or a closing code are left out, as are records without an arrival time.
+
+    A version counts from its arrival until a newer one arrives, or until news of a month a year
+    later moves it out of the year.  The counts are running sums of these comings and goings, so
+    the work grows with the versions, not with the months that each of them counts in.
     """
-    versions = _versions(perf)
-    by_arrival = Window.partitionBy(LOAN_KEY).orderBy("as_of")
-    news = versions.groupBy(LOAN_KEY, F.col("since").alias("as_of")).agg(F.max("month").alias("newest"))
-    news = news.select(LOAN_KEY, "as_of", F.max("newest").over(by_arrival).alias("period"))
-    year = news.withColumn("month", F.explode(F.sequence(F.col("period") - (YEAR - 1), F.col("period"))))
-    known = year.join(versions, [LOAN_KEY, "month"]).where("since <= as_of AND (until IS NULL OR as_of < until)")
-    records = known.groupBy(LOAN_KEY, "as_of", "period").agg(
-        F.count("*").alias("n_months"),
-        F.sum("behind").alias("n_behind"),
-        F.sum("flag").alias("n_flagged"),
-        F.max(F.when(F.col("month") == F.col("period"), F.struct("loan_age", "flag", "closed"))).alias("last"),
+    later = Window.partitionBy(LOAN_KEY).orderBy(F.desc("month"))
+    final_default = F.when(F.col("until").isNull() & (F.col("flag") == 1), F.col("month"))
+    versions = _versions(perf).withColumns(
+        {
+            "outdated": F.min("since").over(later.rangeBetween(Window.unboundedPreceding, -YEAR)),
+            "next_default": F.min(final_default).over(later.rangeBetween(Window.unboundedPreceding, -1)),
+        }
     )
-    final = versions.where("until IS NULL").groupBy(LOAN_KEY).agg(
-        F.collect_set(F.when(F.col("flag") == 1, F.col("month"))).alias("defaults")
+    dated = F.col("month").isNotNull().cast("int")
+    counted = {"n_months": dated, "n_behind": dated * F.col("behind"), "n_flagged": dated * F.col("flag")}
+    state = F.struct("month", "since", "loan_age", "flag", "closed", "next_default")
+
+    def change(at, sign, last):
+        return F.struct(at.alias("as_of"), last.alias("last"), *[(sign * n).alias(name) for name, n in counted.items()])
+
+    comes = change(F.col("since"), 1, state)
+    goes = change(F.least("until", "outdated"), -1, F.lit(None))
+    # A version that is outdated on arrival never counts, though it is news.
+    goes = F.when(goes["as_of"] < F.col("since"), goes.withField("as_of", F.col("since"))).otherwise(goes)
+    changes = versions.select(LOAN_KEY, F.inline(F.array(comes, goes))).where("as_of IS NOT NULL")
+    months = changes.groupBy(LOAN_KEY, "as_of").agg(F.max("last").alias("last"), *[F.sum(n).alias(n) for n in counted])
+    so_far = Window.partitionBy(LOAN_KEY).orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
+    # Every month in which a version goes is one in which another comes.
+    known = months.select(
+        LOAN_KEY, "as_of", F.max("last").over(so_far).alias("last"), *[F.sum(n).over(so_far).alias(n) for n in counted]
     )
     end = perf.agg(F.max(period_month_index(PERIOD)).alias("end"))
-    within = F.exists("defaults", lambda m: (m > F.col("period")) & (m <= F.col("period") + YEAR)).cast("int")
+    period = F.col("last.month")
+    within = F.coalesce(F.col("last.next_default") <= period + YEAR, F.lit(False)).cast("int")
     # `end` is a single row.
-    open_loans = records.where("last.flag = 0 AND NOT last.closed").join(final, LOAN_KEY).crossJoin(F.broadcast(end))
-    # Not in the last select: there, `period` inside the lambda would mean the column made by it.
-    return open_loans.withColumn("within", within).select(
+    return known.where("last.month IS NOT NULL AND last.flag = 0 AND NOT last.closed").crossJoin(F.broadcast(end)).select(
         LOAN_KEY,
         month_of_index("as_of").alias("as_of"),
-        month_of_index("period").alias("period"),
+        month_of_index(period).alias("period"),
         F.col("last.loan_age").alias("loan_age"),
-        "n_months",
-        "n_behind",
-        "n_flagged",
-        F.when(F.col("period") + YEAR <= F.col("end"), F.col("within")).alias("defaults_within_year"),
+        *counted,
+        F.when(period + YEAR <= F.col("end"), within).alias("defaults_within_year"),
     )
 
 

@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from loanrisk.operators.early_warning import early_warning_table
 from loanrisk.operators.encode import fit_vocabulary
 from loanrisk.operators.labels import default_labels
 from loanrisk.plans import loan_queries, origination_queries, performance_queries, scorecard_queries
@@ -66,3 +67,11 @@ def test_feature_and_label_jobs(spark, small_dir):
 def test_validation_filters_reach_the_scan(spark, small_dir):
     plan = _plan(origination_queries.filter_valid_loans(spark, small_dir))
     assert "PushedFilters: [IsNotNull(credit_score), IsNotNull(original_dti), GreaterThanOrEqual(credit_score,301)" in plan
+
+
+def test_early_warnings_read_the_records_once(spark, small_dir):
+    perf = spark.read.parquet(f"{small_dir}/monthly_performance.parquet")
+    plan = _plan(early_warning_table(perf))
+    # The other scan finds the last reporting month.
+    assert plan.count("FileScan") == 2
+    assert "SortMergeJoin" not in plan
