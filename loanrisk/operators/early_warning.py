@@ -24,7 +24,10 @@ PAYMENT_PREDICTORS = ["loan_age", "n_months", "n_behind", "n_flagged"]
 
 def _versions(perf: DataFrame) -> DataFrame:
     """Versions of each loan and reporting month, and the arrival months `since`..`until` in which each was the latest."""
-    arrived = perf.where(F.col("received_at").isNotNull() & F.col(LOAN_KEY).isNotNull())
+    # The order of versions that arrived together is settled by the columns up to the closing code.
+    arrived = perf.where(F.col("received_at").isNotNull() & F.col(LOAN_KEY).isNotNull()).drop(
+        "zero_balance_effective_date", "current_interest_rate"
+    )
     latest = latest_per_loan_month(
         arrived.withColumn("since", timestamp_month_index("received_at")), keys=(LOAN_KEY, PERIOD, "since")
     )

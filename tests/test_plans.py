@@ -75,3 +75,8 @@ def test_early_warnings_read_the_records_once(spark, small_dir):
     # The other scan finds the last reporting month.
     assert plan.count("FileScan") == 2
     assert "SortMergeJoin" not in plan
+
+
+def test_early_warnings_move_only_columns_that_matter(spark, small_dir):
+    perf = spark.read.parquet(f"{small_dir}/monthly_performance.parquet")
+    assert "current_interest_rate" not in _plan(early_warning_table(perf))
