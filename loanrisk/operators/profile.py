@@ -144,10 +144,14 @@ def origination_field_profile(orig: DataFrame, sentinels: dict | None = None) ->
 
 def orphan_performance_loans(perf: DataFrame, orig: DataFrame) -> DataFrame:
     """Loans with monthly records but no origination record, with their record
-    count.  Records are counted per loan before the anti-join, so a loan with
-    a huge history reaches the join as one row."""
-    counts = perf.groupBy(LOAN_KEY).agg(F.count(F.lit(1)).alias("n_rows"))
-    return counts.join(orig.select(LOAN_KEY).distinct(), LOAN_KEY, "left_anti")
+    count.  Both tables are counted together: single records never reach a join,
+    and a loan with a huge history is one row per task."""
+    monthly = perf.select(LOAN_KEY, F.lit(1).alias("monthly"), F.lit(0).alias("originated"))
+    loans = orig.where(F.col(LOAN_KEY).isNotNull()).select(LOAN_KEY, F.lit(0).alias("monthly"), F.lit(1).alias("originated"))
+    counts = monthly.unionByName(loans).groupBy(LOAN_KEY).agg(
+        F.sum("monthly").alias("n_rows"), F.max("originated").alias("originated")
+    )
+    return counts.where("originated = 0").select(LOAN_KEY, "n_rows")
 
 
 def loans_without_history(orig: DataFrame, perf: DataFrame) -> DataFrame:

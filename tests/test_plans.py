@@ -80,3 +80,7 @@ def test_early_warnings_read_the_records_once(spark, small_dir):
 def test_early_warnings_move_only_columns_that_matter(spark, small_dir):
     perf = spark.read.parquet(f"{small_dir}/monthly_performance.parquet")
     assert "current_interest_rate" not in _plan(early_warning_table(perf))
+
+
+def test_records_of_orphan_loans_are_counted_without_a_join(spark, small_dir):
+    assert "Join" not in _plan(loan_queries.orphan_performance_loans(spark, small_dir))
