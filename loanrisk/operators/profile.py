@@ -7,7 +7,7 @@ the rows is reduced inside each task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanrisk.functions.codes import is_default_closure, is_delinquent, monthly_default_flag
@@ -99,8 +99,13 @@ def late_row_label_changes(perf: DataFrame, grace_months: int = 3) -> DataFrame:
 
 def exact_duplicate_performance_rows(perf: DataFrame) -> DataFrame:
     """Groups of records equal in every column (NULL equal to NULL) with more
-    than one copy."""
-    groups = perf.groupBy(*perf.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    than one copy.
+
+    Only a loan's month with several records can hold copies.  Most have a single one,
+    and are left out before whole records are compared."""
+    records = F.count(F.lit(1)).over(Window.partitionBy(LOAN_KEY, PERIOD))
+    several = perf.withColumn("_records", records).where("_records > 1")
+    groups = several.groupBy(*perf.columns).agg(F.count(F.lit(1)).alias("n_copies"))
     return groups.where(F.col("n_copies") > 1).select(
         LOAN_KEY, PERIOD, "source_file", "received_at", "n_copies"
     )

@@ -69,6 +69,11 @@ def test_validation_filters_reach_the_scan(spark, small_dir):
     assert "PushedFilters: [IsNotNull(credit_score), IsNotNull(original_dti), GreaterThanOrEqual(credit_score,301)" in plan
 
 
+def _reading_stages(df) -> list[str]:
+    """The part of the plan between each scan and the first exchange after it."""
+    return [part for part in _plan(df).split("Exchange")[1:] if "FileScan" in part]
+
+
 def test_early_warnings_read_the_records_once(spark, small_dir):
     perf = spark.read.parquet(f"{small_dir}/monthly_performance.parquet")
     plan = _plan(early_warning_table(perf))
@@ -84,3 +89,8 @@ def test_early_warnings_move_only_columns_that_matter(spark, small_dir):
 
 def test_records_of_orphan_loans_are_counted_without_a_join(spark, small_dir):
     assert "Join" not in _plan(loan_queries.orphan_performance_loans(spark, small_dir))
+
+
+def test_duplicate_search_collects_no_records_where_they_are_read(spark, small_dir):
+    stages = _reading_stages(performance_queries.exact_duplicate_performance_rows(spark, small_dir))
+    assert stages and not any("Aggregate" in part for part in stages)
