@@ -101,42 +101,21 @@ def current_labels(spark: SparkSession, output: str) -> DataFrame:
 
 @dataclass
 class PeriodCountsWriter:
-    """`foreachBatch` callback adding one micro-batch to the counts per month.
+    """`foreachBatch` callback storing one micro-batch's counts per month and loan.
 
-    The pairs of month and loan seen so far are kept as a table sorted by month,
-    so a batch is compared only with the months it has records of.  Its new
-    pairs and its counts go to folders of their own, which a replay of the
-    batch replaces; it looks only at pairs of earlier batches.
+    A batch isn't compared with earlier ones, so it costs the same however long the
+    stream has run.  Its counts go to a folder of their own, which a replay of the batch
+    replaces.  Readers add the batches up and see each loan once per month.
     """
 
     root: str
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        touched = batch.groupBy(PERIOD, LOAN_KEY).agg(
+        counts = batch.groupBy(PERIOD, LOAN_KEY).agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.sum(monthly_default_flag()).cast("long").alias("n_flagged"),
-        ).persist()
-        months = [r[0] for r in touched.select(PERIOD).distinct().collect()]
-        new = touched.select(PERIOD, LOAN_KEY).where(F.col(LOAN_KEY).isNotNull())
-        if batch_id > 0:
-            seen = spark.read.schema(f"{PERIOD} int, {LOAN_KEY} string, batch int").parquet(f"{self.root}/pairs")
-            seen = seen.where(F.col("batch") < batch_id).where(F.col(PERIOD).isin(months) | F.col(PERIOD).isNull())
-            same = new[PERIOD].eqNullSafe(seen[PERIOD]) & (new[LOAN_KEY] == seen[LOAN_KEY])
-            new = new.join(seen, same, "left_anti")
-        pairs = f"{self.root}/pairs/batch={batch_id}"
-        new.repartitionByRange(PERIOD, LOAN_KEY).sortWithinPartitions(PERIOD).write.mode("overwrite").parquet(pairs)
-        added = spark.read.schema(f"{PERIOD} int, {LOAN_KEY} string").parquet(pairs)
-        none = F.lit(0).cast("long")
-        counts = touched.select(PERIOD, "n_rows", "n_flagged", none.alias("n_loans")).unionByName(
-            added.select(PERIOD, none.alias("n_rows"), none.alias("n_flagged"), F.lit(1).cast("long").alias("n_loans"))
         )
-        _total_per_period(counts).write.mode("overwrite").parquet(f"{self.root}/counts/batch={batch_id}")
-        touched.unpersist()
-
-
-def _total_per_period(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(PERIOD).agg(*[F.sum(c).alias(c) for c in ("n_rows", "n_flagged", "n_loans")])
+        counts.write.mode("overwrite").parquet(f"{self.root}/loan-counts/batch={batch_id}")
 
 
 def run_streaming_period_counts(
@@ -155,12 +134,16 @@ def run_streaming_period_counts(
 
 def current_period_counts(spark: SparkSession, output: str) -> DataFrame:
     """Per reporting month: records, flagged records and distinct loans so far."""
-    schema = f"{PERIOD} int, n_rows bigint, n_flagged bigint, n_loans bigint"
+    schema = f"{PERIOD} int, {LOAN_KEY} string, n_rows bigint, n_flagged bigint"
     try:
-        counts = spark.read.schema(schema).parquet(f"{output}/counts")
+        counts = spark.read.schema(schema).parquet(f"{output}/loan-counts")
     except AnalysisException:
         counts = spark.createDataFrame([], schema)
-    return _total_per_period(counts)
+    sums = [F.sum(c).alias(c) for c in ("n_rows", "n_flagged")]
+    # A small file holds many loans.  Dealt first, and by number, they fill no task's memory.
+    shares = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    per_loan = counts.repartition(shares, PERIOD, LOAN_KEY).groupBy(PERIOD, LOAN_KEY).agg(*sums)
+    return per_loan.groupBy(PERIOD).agg(*sums, F.count(LOAN_KEY).alias("n_loans"))
 
 
 def run_streaming_scores(

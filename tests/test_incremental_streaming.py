@@ -147,6 +147,16 @@ def test_streaming_period_counts(spark, tmp_path):
     assert got == {p: (n, f, len(loans)) for p, (n, f, loans) in exp.items()}
 
 
+def test_a_batch_of_period_counts_needs_no_earlier_batch(spark, tmp_path):
+    out = str(tmp_path / "counts")
+    for batch_id in (5, 6):
+        streaming.PeriodCountsWriter(out)(_frame(spark, RECORDS), batch_id)
+    twice = {r[0]: (r[1], r[3]) for r in streaming.current_period_counts(spark, out).collect()}
+    months = {r["monthly_reporting_period"] for r in _frame(spark, RECORDS).collect()}
+    assert set(twice) == months and sum(n for n, _ in twice.values()) == 2 * len(RECORDS)
+    assert all(loans <= n / 2 for n, loans in twice.values())
+
+
 def test_streaming_labels_with_rocksdb_state(spark, tmp_path):
     from loanrisk.session import cluster_conf
 
