@@ -94,3 +94,8 @@ def test_records_of_orphan_loans_are_counted_without_a_join(spark, small_dir):
 def test_duplicate_search_collects_no_records_where_they_are_read(spark, small_dir):
     stages = _reading_stages(performance_queries.exact_duplicate_performance_rows(spark, small_dir))
     assert stages and not any("Aggregate" in part for part in stages)
+
+
+def test_balances_are_not_sorted_where_they_are_read(spark, small_dir):
+    stages = _reading_stages(performance_queries.balance_roll_forward(spark, small_dir))
+    assert stages and not any("Sort" in part for part in stages)
