@@ -74,6 +74,11 @@ def _reading_stages(df) -> list[str]:
     return [part for part in _plan(df).split("Exchange")[1:] if "FileScan" in part]
 
 
+def test_latest_records_are_not_sorted_where_they_are_read(spark, small_dir):
+    stages = _reading_stages(performance_queries.loan_month_latest(spark, small_dir))
+    assert stages and not any("Sort" in part for part in stages)
+
+
 def test_early_warnings_read_the_records_once(spark, small_dir):
     perf = spark.read.parquet(f"{small_dir}/monthly_performance.parquet")
     plan = _plan(early_warning_table(perf))
