@@ -6,6 +6,8 @@ import re
 
 import pytest
 
+from loanrisk import session
+from loanrisk.operators.dedup import latest_per_loan_month
 from loanrisk.operators.early_warning import early_warning_table
 from loanrisk.operators.encode import fit_vocabulary
 from loanrisk.operators.labels import default_labels
@@ -104,3 +106,12 @@ def test_duplicate_search_collects_no_records_where_they_are_read(spark, small_d
 def test_balances_are_not_sorted_where_they_are_read(spark, small_dir):
     stages = _reading_stages(performance_queries.balance_roll_forward(spark, small_dir))
     assert stages and not any("Sort" in part for part in stages)
+
+
+def test_latest_records_of_a_larger_table_are_dealt_to_more_tasks(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("id % 300 AS loan", "id % 2 AS month", "id AS received")
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 2)
+    latest = latest_per_loan_month(rows, ["loan", "month"], ["received"])
+    assert re.search(r"hashpartitioning\(loan#\w+, month#\w+, 500\)", _plan(latest))
+    expected = {(i % 300, i % 2): i for i in range(1000)}
+    assert {(r["loan"], r["month"]): r["received"] for r in latest.collect()} == expected
