@@ -18,6 +18,7 @@ from pyspark.sql.utils import AnalysisException
 from loanrisk.layout import FEATURE_NAMES, LOAN_KEY
 from loanrisk.functions.codes import label_from_counts
 from loanrisk.operators.labels import labels_from_counts, loan_flag_counts
+from loanrisk.session import deal
 from loanrisk.sources.tables import VersionedTable
 
 COUNT_COLUMNS = ["n_rows", "n_flagged"]
@@ -175,21 +176,21 @@ class IncrementalLabels:
         return todo
 
     def labels(self) -> DataFrame:
-        """Labels from the counts of all committed files."""
+        """Labels from the counts of all committed files.
+
+        The counts are dealt by loan before they are added up, so a task keeps
+        sums for its share of the loans only, not for all loans in what it reads.
+        """
         committed = self.committed_files()
         if not committed:
             return self.spark.createDataFrame(
                 [], f"{LOAN_KEY} string, label int, n_rows bigint, n_flagged bigint"
             )
         schema = f"{LOAN_KEY} string, n_rows bigint, n_flagged bigint"
-        counts = (
-            self.spark.read.schema(schema)
-            .parquet(*[self._folder(n) for n in committed])
-            .groupBy(LOAN_KEY)
-            .agg(
-                F.sum("n_rows").cast("long").alias("n_rows"),
-                F.sum("n_flagged").cast("long").alias("n_flagged"),
-            )
+        by_file = self.spark.read.schema(schema).parquet(*[self._folder(n) for n in committed])
+        counts = deal(by_file, LOAN_KEY).groupBy(LOAN_KEY).agg(
+            F.sum("n_rows").cast("long").alias("n_rows"),
+            F.sum("n_flagged").cast("long").alias("n_flagged"),
         )
         return labels_from_counts(counts)
 

@@ -73,6 +73,14 @@ def test_records_without_a_file_name_are_counted(spark, scratch):
     assert {r[0]: (r[1], r[2], r[3]) for r in job.labels().collect()} == _expected(RECORDS)
 
 
+def test_counts_are_dealt_by_loan_before_they_are_added_up(spark, scratch):
+    job = IncrementalLabels(spark, scratch)
+    job.run(_frame(spark, RECORDS))
+    plan = job.labels()._jdf.queryExecution().executedPlan().toString()
+    # Plans print from the last step to the first.
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(loan_sequence_number")
+
+
 def test_merging_a_delivery_again_changes_nothing(spark, scratch):
     table = VersionedTable(spark, scratch)
     assert upsert_labels(table, _frame(spark, RECORDS[:5]), "may") == 0

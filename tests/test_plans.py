@@ -115,3 +115,12 @@ def test_latest_records_of_a_larger_table_are_dealt_to_more_tasks(spark, monkeyp
     assert re.search(r"hashpartitioning\(loan#\w+, month#\w+, 500\)", _plan(latest))
     expected = {(i % 300, i % 2): i for i in range(1000)}
     assert {(r["loan"], r["month"]): r["received"] for r in latest.collect()} == expected
+
+
+def test_dealt_rows_are_neither_merged_nor_buffered(spark, monkeypatch):
+    monkeypatch.setattr(session, "EASY_ROWS_PER_TASK", 250)
+    # Few rows keep their own partitions, though the session has 8.
+    assert "REPARTITION_BY_NUM" in _plan(session.deal(spark.range(1000), "id"))
+    assert session.deal(spark.range(1000), "id").rdd.getNumPartitions() == 4
+    # More than 200 partitions would make each task buffer what it reads.
+    assert session.deal(spark.range(100_000), "id").rdd.getNumPartitions() == 200
