@@ -8,6 +8,7 @@ sources in proportion to their targets, and the mix ends where the budget does.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,8 +87,16 @@ def mix(
     )
     slots = slots.select("source", "slot", F.coalesce(before, F.lit(0)).alias("earlier"))
     sizes = [(r["source"], r["words"]) for r in rows.groupBy("source").agg(F.sum("size").alias("words")).collect()]
+    # From an Arrow table, Spark makes the rows without Python workers.
+    names, source_sizes, wanted = zip(*source_targets(sizes, weights, budget_share, max_repeats), strict=True) if sizes else ((),) * 3
     targets = spark.createDataFrame(
-        source_targets(sizes, weights, budget_share, max_repeats), "source string, source_size long, target double"
+        pa.table(
+            {
+                "source": pa.array(names, pa.string()),
+                "source_size": pa.array(source_sizes, pa.int64()),
+                "target": pa.array(wanted, pa.float64()),
+            }
+        )
     )
     starts = slots.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
     starts = starts.select("s.source", "slot", "earlier", "source_size", "target")

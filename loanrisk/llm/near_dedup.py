@@ -270,7 +270,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .join(sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
         .select("a", "b", "left", "right")
     )
-    links = compared.mapInArrow(_similar, "a long, b long")
+    # Stored, so that no task runs this and the next Python step at once: each takes a worker, which stays.
+    links = store(compared.mapInArrow(_similar, "a long, b long"), "near-dedup")
     # Rows that repeat an id with different texts tie their classes together.
     components = connected_components(links).select(F.col("node").alias("class_id"), "component")
     grouped = classes.join(components, "class_id", "left").select(

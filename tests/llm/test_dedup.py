@@ -82,6 +82,19 @@ def test_near_duplicates(spark, monkeypatch, piece_rows):
     assert {r["id"]: r["n_shingles"] for r in got}[9] == 1
 
 
+def test_links_are_joined_apart_from_their_verification(spark, monkeypatch):
+    """A task with two Python steps would start, and keep, two workers."""
+    plans = []
+
+    def joined(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return connected_components(links)
+
+    monkeypatch.setattr(near_dedup, "connected_components", joined)
+    assert near_duplicates(spark.createDataFrame(odd_rows(), SCHEMA)).count() == len(odd_rows())
+    assert len(plans) == 1 and "MapInArrow" not in plans[0]
+
+
 def test_components_of_a_long_path(spark):
     edges = [(i, i + 1) for i in range(1, 200)] + [(500, 400), (400, 500), (7, 7)]
     random.Random(3).shuffle(edges)
