ingest_performance_files: parse each field once

Symptom: storing 5.3 million lines took 73 task seconds, most of the job's 1155 CPU seconds per GB.
Evidence: the plan repeated each number's parse in the value and again in its check, and the generated method had 20,000 bytes of code, too long for the JVM to compile.
Fix: split the lines into texts, then values, then checks, so that a check looks at the parsed value; origination files and the training table from raw files use the same code.
Effect: at 1 GB of input CPU 1944 -> 873 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.47 -> 7.47 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 10265 -> 4383 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 44.82 -> 44.82 GB, longest task 51 -> 23 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1850 -> 796 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 7.42 GB, longest task 37 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -119,9 +119,12 @@ def parse_with_checks(
     """
     n_fields = F.size(F.col(_FIELDS))
     placed = [(i, name, t) for i, (name, t) in enumerate(fields) if used is None or name in used]
-    typed = [_typed(_field(i), t).alias(name) for i, name, t in placed]
+    # Texts, values and checks come one after the other.  Within one step, Spark would
+    # parse a value again wherever an expression mentions it.
+    texts = lines.select("*", *[_field(i).alias(f"_text{i}") for i, _, _ in placed])
+    values = texts.select("*", *[_typed(F.col(f"_text{i}"), t).alias(name) for i, name, t in placed])
     bad_parse = [
-        F.when(_field(i).isNotNull() & _typed(_field(i), t).isNull(), F.lit(name))
+        F.when(F.col(f"_text{i}").isNotNull() & F.col(name).isNull(), F.lit(name))
         for i, name, t in placed
         if not isinstance(t, T.StringType)
     ]
@@ -132,7 +135,8 @@ def parse_with_checks(
     if used is not None:
         key = [name for name, _ in fields].index(LOAN_KEY)
         reason = F.coalesce(reason, F.when(_field(key).isNull(), F.lit("no_loan_key")))
-    return lines.select(*typed, F.col("line"), n_fields.alias("n_fields"), reason.alias("reason"))
+    names = [name for _, name, _ in placed]
+    return values.select(*names, "line", n_fields.alias("n_fields"), reason.alias("reason"))
 
 
 def _ingest(

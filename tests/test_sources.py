@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from loanrisk.layout import FEATURE_NAMES
+from loanrisk.layout import FEATURE_NAMES, PERFORMANCE_FIELDS
 from loanrisk.sources import tables, text
 
 
@@ -41,6 +41,31 @@ def test_origination_ingest_quarantines_malformed_lines(spark, tmp_path):
     assert reasons == ["too_few_fields:21", "unparseable:credit_score"]
 
 
+def test_each_field_is_parsed_once(spark, tmp_path):
+    lines = text.read_lines(spark, _write_lines(tmp_path / "perf", ["L1"]))
+    used = ["loan_sequence_number", "current_interest_rate"]
+    parsed = text.parse_with_checks(lines, PERFORMANCE_FIELDS, 9, used)
+    assert parsed._jdf.queryExecution().optimizedPlan().toString().count("as double)") == 1
+
+
+def test_odd_numbers_are_judged_by_field(spark, tmp_path):
+    # Made-up records: month, age and rate are written in unusual or broken ways.
+    odd = {
+        ("201001.0", " 3 ", "5"): ((201001, 3, 5.0), None),
+        ("2.01e5", "", ""): ((201000, None, None), None),
+        ("201001.5", "-0", " "): ((None, 0, None), "unparseable:monthly_reporting_period,current_interest_rate"),
+        ("99999999999", "\x7f3", "NaN"): ((None, None, None), "unparseable:monthly_reporting_period,loan_age"),
+    }
+    lines = [f"L|{month}|||{age}||||||{rate}|||" for month, age, rate in odd]
+    read = text.read_lines(spark, _write_lines(tmp_path / "perf", [*lines, *lines[:1], "x|y", ""]))
+    parsed = text.parse_with_checks(read, PERFORMANCE_FIELDS, 9)
+    rate = F.nanvl("current_interest_rate", F.lit(None))
+    got = [tuple(r) for r in parsed.select("monthly_reporting_period", "loan_age", rate, "reason").collect()]
+    expected = [(*values, reason) for values, reason in odd.values()]
+    short = [(None, None, None, f"too_few_fields:{n}") for n in (2, 1)]
+    assert got == [*expected, *expected[:1], *short]
+
+
 def test_sinks_replace_earlier_output(spark, tmp_path):
     target = str(tmp_path / "labels")
     first = spark.createDataFrame([("A", 1), ("B", 0)], "loan_sequence_number string, label int")
