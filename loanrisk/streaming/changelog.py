@@ -44,55 +44,61 @@ def _latest_snapshot(spark: SparkSession, root: str) -> tuple[int | None, DataFr
     return newest["upto"], spark.read.parquet(f"{root}/snapshots/{newest['folder']}")
 
 
-def read_current(
-    spark: SparkSession, root: str, keys: Sequence[str], schema: str | None = None
-) -> DataFrame:
-    """Latest row per key: the newest snapshot overlaid with later batches."""
-    root = root.rstrip("/")
+def _since_snapshot(spark: SparkSession, root: str) -> tuple[int | None, DataFrame | None, DataFrame | None]:
+    """The batch up to which the newest snapshot reaches, its rows, and the changes after it."""
     upto, snapshot = _latest_snapshot(spark, root)
     try:
         changes = spark.read.parquet(f"{root}/changes")
-        if upto is not None:
-            changes = changes.where(F.col("batch") > upto)
     except AnalysisException:
-        changes = None
-    parts = []
+        return upto, snapshot, None
+    return upto, snapshot, changes if upto is None else changes.where(F.col("batch") > upto)
+
+
+def _latest_rows(upto: int | None, snapshot: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The last row of each key in the snapshot, if there is one, and the changes after it."""
+    log = changes.withColumn("batch", F.col("batch").cast("int"))
     if snapshot is not None:
-        parts.append(snapshot.withColumn("batch", F.lit(upto)))
-    if changes is not None:
-        parts.append(changes.withColumn("batch", F.col("batch").cast("int")))
-    if not parts:
-        if schema is None:
-            raise AnalysisException(f"no changelog at {root}")
-        return spark.createDataFrame([], schema)
-    log = parts[0]
-    for p in parts[1:]:
-        log = log.unionByName(p)
+        log = snapshot.withColumn("batch", F.lit(upto)).unionByName(log)
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = F.max(F.struct(F.col("batch"), *[F.col(c) for c in values])).alias("_r")
     out = log.groupBy(*keys).agg(latest)
     return out.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in values])
 
 
+def read_current(
+    spark: SparkSession, root: str, keys: Sequence[str], schema: str | None = None
+) -> DataFrame:
+    """Latest row per key: the newest snapshot overlaid with later batches.
+
+    A snapshot that no batch has followed is returned as it is stored.
+    """
+    root = root.rstrip("/")
+    upto, snapshot, changes = _since_snapshot(spark, root)
+    if snapshot is not None and (changes is None or changes.isEmpty()):
+        return snapshot
+    if changes is None:
+        if schema is None:
+            raise AnalysisException(f"no changelog at {root}")
+        return spark.createDataFrame([], schema)
+    return _latest_rows(upto, snapshot, changes, keys)
+
+
 def compact(spark: SparkSession, root: str, keys: Sequence[str]) -> int | None:
     """Write the current state as a snapshot up to the last written batch.
 
-    Older folders stay in place (readers skip them); returns the batch id the
-    snapshot covers, or None when there is nothing to compact.
+    Only batches after the previous snapshot are read.  Older folders stay in
+    place (readers skip them); returns the batch id the snapshot covers, or
+    None when there is nothing to compact.
     """
     root = root.rstrip("/")
-    try:
-        last = spark.read.parquet(f"{root}/changes").agg(F.max("batch")).first()[0]
-    except AnalysisException:
+    upto, snapshot, changes = _since_snapshot(spark, root)
+    if changes is None:
         return None
+    last = changes.agg(F.max("batch")).first()[0]
     if last is None:
-        return None
-    upto, _ = _latest_snapshot(spark, root)
-    if upto is not None and upto >= int(last):
         return upto
-    current = read_current(spark, root, keys)
     folder = uuid.uuid4().hex
-    current.write.parquet(f"{root}/snapshots/{folder}")
+    _latest_rows(upto, snapshot, changes, keys).write.parquet(f"{root}/snapshots/{folder}")
     entry = spark.createDataFrame([(int(last), folder)], "upto int, folder string")
     entry.coalesce(1).write.mode("append").parquet(f"{root}/snapshot-log")
     return int(last)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -202,3 +203,20 @@ def test_half_written_snapshot_is_ignored(spark, scratch):
     assert compact(spark, scratch, ["loan"]) == 0
     ChangelogWriter(scratch)(loans.limit(1).selectExpr("loan", "9 AS n"), 1)
     assert sorted(map(tuple, read_current(spark, scratch, ["loan"]).collect())) == [("A", 9), ("B", 2), ("C", 3)]
+
+
+def test_a_snapshot_that_is_up_to_date_is_read_as_stored(spark, scratch):
+    """Without later batches, the rows needn't be grouped again.  A missing key is one like any other."""
+    from loanrisk.streaming.changelog import ChangelogWriter, compact, read_current
+
+    loans = spark.createDataFrame([("A", 1), (None, 2), ("C", None)], "loan string, n int")
+    ChangelogWriter(scratch)(loans, 0)
+    ChangelogWriter(scratch)(loans.where("loan IS NULL").selectExpr("loan", "7 AS n"), 3)
+    before = read_current(spark, scratch, ["loan"])
+    assert [compact(spark, scratch, ["loan"]) for _ in range(2)] == [3, 3]
+    assert len(list(Path(scratch, "snapshots").iterdir())) == 1
+    ChangelogWriter(scratch)(loans.limit(0), 4)
+    after = read_current(spark, scratch, ["loan"])
+    assert after.schema == before.schema
+    assert set(map(tuple, after.collect())) == set(map(tuple, before.collect())) == {("A", 1), (None, 7), ("C", None)}
+    assert "Exchange" not in after._jdf.queryExecution().executedPlan().toString()
