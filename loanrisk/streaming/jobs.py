@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from loanrisk.functions.codes import label_from_counts, monthly_default_flag
 from loanrisk.functions.features import is_valid_loan
 from loanrisk.functions.scoring import predicted_class, probability
-from loanrisk.layout import LOAN_KEY, ORIGINATION_SCHEMA, PERFORMANCE_SCHEMA
+from loanrisk.layout import LABEL_FIELDS, LOAN_KEY, ORIGINATION_SCHEMA, PERFORMANCE_SCHEMA
 from loanrisk.operators.scorecards import Scorecard
 from loanrisk.plans.features import derive_features, encode_features
 from loanrisk.streaming.changelog import ChangelogWriter, compact, read_current
@@ -123,8 +123,10 @@ def run_streaming_period_counts(
 ) -> None:
     """Running record, flag and loan counts per reporting month."""
     records = read_stream(spark, where.source, PERFORMANCE_SCHEMA, max_files_per_trigger)
+    # Spark reads all columns of the stream for a batch, whatever its writer uses.
+    used = records.select(PERIOD, *LABEL_FIELDS)
     query = (
-        records.writeStream.foreachBatch(PeriodCountsWriter(where.output))
+        used.writeStream.foreachBatch(PeriodCountsWriter(where.output))
         .option("checkpointLocation", where.checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -9,7 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from loanrisk.layout import FEATURE_NAMES, PERFORMANCE_SCHEMA
+from loanrisk.layout import FEATURE_NAMES, LABEL_FIELDS, PERFORMANCE_SCHEMA
 from loanrisk.operators.incremental import IncrementalLabels, upsert_features, upsert_labels
 from loanrisk.sources.tables import VersionedTable
 from loanrisk.streaming import jobs as streaming
@@ -156,6 +156,25 @@ def test_streaming_period_counts(spark, tmp_path):
     assert got == {p: (n, f, len(loans)) for p, (n, f, loans) in exp.items()}
 
 
+def test_period_counts_leave_unused_columns_unread(spark, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(streaming.PeriodCountsWriter, "__call__", lambda _, batch, batch_id: seen.append(batch.columns))
+    where = streaming.StreamLocations(str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp"))
+    _stream_files(spark, RECORDS, where.source, [range(len(RECORDS))])
+    streaming.run_streaming_period_counts(spark, where)
+    assert seen == [["monthly_reporting_period", *LABEL_FIELDS]]
+
+
+def test_a_missing_month_or_loan_is_counted_in_the_stream(spark, tmp_path):
+    """Records without a month form one of their own; those without a loan add no loan."""
+    where = streaming.StreamLocations(str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "cp"))
+    odd = [_record(loan, month, "3", None, "f1", None) for loan, month in [("A", None), ("A", None), (None, 201001)]]
+    _stream_files(spark, odd, where.source, [[0, 2], [1]])
+    streaming.run_streaming_period_counts(spark, where, max_files_per_trigger=1)
+    got = set(map(tuple, streaming.current_period_counts(spark, where.output).collect()))
+    assert got == {(None, 2, 2, 1), (201001, 1, 1, 0)}
+
+
 def test_a_batch_of_period_counts_needs_no_earlier_batch(spark, tmp_path):
     out = str(tmp_path / "counts")
     for batch_id in (5, 6):
